@@ -10,16 +10,29 @@ and takes DataFrames, so it can run over catalog tables just as well.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crosstally.functions.expressions import CONVERSION_CATEGORY
+from crosstally.plans import alerts, crm_reports, daily, ingest, validate
 from crosstally.plans import reconcile as rec
-from crosstally.session import run_folder
+from crosstally.plans.daily import Warehouse
+from crosstally.session import run_folder, workspace
+from crosstally.sinks import tables as sink
+from crosstally.sources.schemas import STATISTICS, VIEW_STATUS
 from crosstally.sources.tables import Inputs
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    workspace(spark)
+    return Inputs(spark, data_dir)
+
+
 def reconcile_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild statistics as the long-standing daily job computes it."""
-    t = Inputs(spark, data_dir)
+    t = _inputs(spark, data_dir)
     crm = t.crm
     stats = rec.reconcile(crm, t.google_analytics, t.google_ads, rec.default_as_of(crm))
     return rec.write_statistics(spark, stats, run_folder(spark, "statistics") + "/statistics")
@@ -27,7 +40,211 @@ def reconcile_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_statistics_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild statistics with corrected ad attribution, partitioned by date."""
-    t = Inputs(spark, data_dir)
+    t = _inputs(spark, data_dir)
     stats = rec.reconcile(t.crm, t.google_analytics, t.google_ads, mode="corrected")
     return rec.write_statistics(spark, stats, run_folder(spark, "statistics") + "/statistics",
                                 partition_by_date=True)
+
+
+def discrepancy_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every statistics row outside the ads-versus-CRM band."""
+    t = _inputs(spark, data_dir)
+    crm = t.crm
+    stats = rec.reconcile(crm, t.google_analytics, t.google_ads, rec.default_as_of(crm))
+    path = run_folder(spark, "breaches") + "/discrepancy_breaches"
+    sink.replace_table(alerts.breaches(stats), path)
+    return sink.read_table(spark, path, STATISTICS)
+
+
+def discrepancy_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's digest of breaching site-days, sent to the discrepancy recipients."""
+    t = _inputs(spark, data_dir)
+    crm = t.crm
+    as_of = rec.default_as_of(crm)
+    stats = rec.reconcile(crm, t.google_analytics, t.google_ads, as_of)
+    digest = alerts.digest(alerts.breaches(stats), as_of).checkpoint()
+    empty_volume = alerts.volume_check(crm, as_of).where(F.lit(False))
+    alerts.write_outbox(spark, alerts.outbox(digest, empty_volume, t.alert_recipients, as_of),
+                        run_folder(spark, "outbox") + "/outbox")
+    return digest
+
+
+def volume_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's CRM row count against the day before; message the volume recipients on a drop."""
+    t = _inputs(spark, data_dir)
+    crm = t.crm
+    as_of = rec.default_as_of(crm)
+    volume = alerts.volume_check(crm, as_of).checkpoint()
+    no_digest = alerts.digest(alerts.breaches(
+        spark.createDataFrame([], STATISTICS)), as_of).where(F.lit(False))
+    alerts.write_outbox(spark, alerts.outbox(no_digest, volume, t.alert_recipients, as_of),
+                        run_folder(spark, "outbox") + "/outbox")
+    return volume
+
+
+def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both alerts of the day as outbox messages, one per active recipient."""
+    t = _inputs(spark, data_dir)
+    crm = t.crm
+    as_of = rec.default_as_of(crm)
+    stats = rec.reconcile(crm, t.google_analytics, t.google_ads, as_of)
+    messages = alerts.outbox(alerts.digest(alerts.breaches(stats), as_of),
+                             alerts.volume_check(crm, as_of), t.alert_recipients, as_of)
+    return alerts.write_outbox(spark, messages, run_folder(spark, "outbox") + "/outbox")
+
+
+def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the last hit day's conversion report to a stored report."""
+    t = _inputs(spark, data_dir)
+    hits, views = t.hits, t.report_views
+    as_of = ingest.latest_hit_day(hits) + dt.timedelta(days=1)
+    wh = Warehouse(run_folder(spark, "ingest"))
+    rows = ingest.daily_report(hits, views, as_of)
+    ingest.append_report(spark, rows, wh.google_analytics)
+    day = ingest.hits_in_days(hits, as_of - dt.timedelta(days=1), as_of - dt.timedelta(days=1))
+    ingest.write_status(spark, ingest.view_status(day, views), wh.view_status)
+    return ingest.read_report(spark, wh.google_analytics)
+
+
+def ingest_replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the last hit day twice with day replacement; one copy remains."""
+    t = _inputs(spark, data_dir)
+    hits, views = t.hits, t.report_views
+    as_of = ingest.latest_hit_day(hits) + dt.timedelta(days=1)
+    wh = Warehouse(run_folder(spark, "ingest"))
+    daily.ingest_day(spark, hits, views, as_of, wh)
+    return daily.ingest_day(spark, hits, views, as_of, wh)
+
+
+def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the stored conversion report for every hit day in one run."""
+    t = _inputs(spark, data_dir)
+    return daily.backfill(spark, t.hits, t.report_views, None, None,
+                          Warehouse(run_folder(spark, "backfill")))
+
+
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily pipeline for the day after the last CRM date, run twice."""
+    t = _inputs(spark, data_dir)
+    crm = t.crm
+    as_of = rec.default_as_of(crm)
+    wh = Warehouse(run_folder(spark, "daily"))
+    args = (crm, t.google_analytics, t.google_ads, t.hits, t.report_views, t.alert_recipients, as_of, wh)
+    daily.run_day(spark, *args)
+    return daily.run_day(spark, *args).select("as_of", "rule", "recipient", "subject")
+
+
+def crm_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the CRM export, add hosts, split clean rows from quarantined ones."""
+    wh = Warehouse(run_folder(spark, "crm-load"))
+    return validate.load_crm(spark, _inputs(spark, data_dir).crm, wh.crm, wh.crm_quarantine)
+
+
+def hits_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the raw hits and quarantine those that do not parse."""
+    wh = Warehouse(run_folder(spark, "hits-load"))
+    return validate.load_hits(spark, _inputs(spark, data_dir).hits, wh.hits, wh.hits_quarantine)
+
+
+def analytics_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the stored analytics report and quarantine rows that do not parse."""
+    wh = Warehouse(run_folder(spark, "report-load"))
+    return validate.load_report(spark, _inputs(spark, data_dir).google_analytics,
+                                wh.google_analytics, wh.google_analytics_quarantine)
+
+
+def view_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered view and day: whether usable data arrived; written beside the report."""
+    t = _inputs(spark, data_dir)
+    wh = Warehouse(run_folder(spark, "view-status"))
+    ingest.write_status(spark, ingest.view_status(t.hits, t.report_views), wh.view_status)
+    return sink.read_table(spark, wh.view_status, VIEW_STATUS)
+
+
+def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion events by date, host and traffic source over all registered views."""
+    t = _inputs(spark, data_dir)
+    return ingest.conversion_report(
+        t.hits, t.report_views, dimensions=["date", "hostname", "sourceMedium"],
+        filters={"eventCategory": CONVERSION_CATEGORY})
+
+
+def url_hostnames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct CRM landing-page URL with its host."""
+    return crm_reports.url_hostnames(_inputs(spark, data_dir).crm)
+
+
+def crm_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deal date, how many CRM records landed late and how late."""
+    return crm_reports.late_rows(_inputs(spark, data_dir).crm)
+
+
+def deal_repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per paid site-day, how repeated records inflate the deal count."""
+    return crm_reports.deal_repeat_counts(_inputs(spark, data_dir).crm)
+
+
+def duplicate_click_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click ids claimed by more than one deal."""
+    return crm_reports.duplicate_click_ids(_inputs(spark, data_dir).crm)
+
+
+def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily CRM records per normalised channel with spelling variants."""
+    return crm_reports.channel_mix(_inputs(spark, data_dir).crm)
+
+
+def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of sales stage changes."""
+    return crm_reports.stage_transitions(_inputs(spark, data_dir).crm)
+
+
+def lead_to_deal_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lead-to-deal lag statistics per site."""
+    return crm_reports.lead_to_deal_lag(_inputs(spark, data_dir).crm)
+
+
+def lead_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate lead-to-deal lag percentiles per site."""
+    return crm_reports.lag_quantiles_approx(_inputs(spark, data_dir).crm)
+
+
+def unsent_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per paid site-day, clicked deals never reported back to the ad platform."""
+    return crm_reports.unsent_conversions(_inputs(spark, data_dir).crm)
+
+
+def missing_click_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per paid site-day, the share of records lacking a click id."""
+    return crm_reports.missing_click_share(_inputs(spark, data_dir).crm)
+
+
+def crm_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CRM volume check over every day of history."""
+    return crm_reports.daily_volume(_inputs(spark, data_dir).crm)
+
+
+def site_volume_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site-days whose CRM records dropped below 70% of a busy previous day."""
+    return crm_reports.site_volume_alert(_inputs(spark, data_dir).crm)
+
+
+def dark_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites whose CRM records stopped arriving before the run date."""
+    crm = _inputs(spark, data_dir).crm
+    return crm_reports.dark_sites(crm, rec.default_as_of(crm))
+
+
+def site_volume_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid CRM volume per site-day scored against the previous four weeks."""
+    return crm_reports.volume_zscore(_inputs(spark, data_dir).crm)
+
+
+def seasonal_baseline_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid CRM volume per site-day against its same-weekday baseline."""
+    return crm_reports.seasonal_baseline(_inputs(spark, data_dir).crm)
+
+
+def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct analytics visitors behind CRM records per site and month."""
+    return crm_reports.distinct_visitors_approx(_inputs(spark, data_dir).crm)

@@ -58,6 +58,10 @@ STATISTICS = _schema(
     ("ga_vs_crm", S), ("ads_vs_crm", S), ("deals_without_gclid", L),
 )
 
+VIEW_STATUS = _schema(
+    ("viewId", S), ("date", D), ("hits", L), ("bad_hits", L), ("status", S), ("listed", L),
+)
+
 OUTBOX = _schema(
     ("as_of", D), ("rule", S), ("recipient", S), ("subject", S), ("body", S),
 )
