@@ -15,10 +15,16 @@ PAID_CRM = ("(SELECT * FROM (SELECT *, " + HOST + " AS hostname FROM crm WHERE u
 # All CRM rows with a hostname column.
 HOSTED_CRM = "(SELECT *, " + HOST + " AS hostname FROM crm)"
 
-# Report date text in either stored format, as ``expressions.report_date``.
-REPORT_DATE = ("coalesce(CASE WHEN regexp_full_match(date, '[0-9]{8}') THEN try_strptime(date, '%Y%m%d') END, "
-               "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
-               "THEN try_strptime(date, '%Y-%m-%d') END)::DATE")
+
+
+def report_date(col: str = "date") -> str:
+    """Report date text in either stored format, as ``expressions.report_date``."""
+    return (f"coalesce(CASE WHEN regexp_full_match({col}, '[0-9]{{8}}') THEN try_strptime({col}, '%Y%m%d') END, "
+            f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({col}, '%Y-%m-%d') END)::DATE")
+
+
+REPORT_DATE = report_date()
 
 # Digit-only event count as BIGINT, NULL otherwise.
 DIGITS = "CASE WHEN regexp_full_match(totalEvents, '[0-9]+') THEN TRY_CAST(totalEvents AS BIGINT) END"

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.expressions import CONVERSION_CATEGORY
-from crosstally.plans import alerts, crm_reports, daily, ingest, validate
+from crosstally.plans import ads_reports, alerts, crm_reports, daily, ingest, validate
+from crosstally.plans import statistics_reports as stat_reports
 from crosstally.plans import reconcile as rec
 from crosstally.plans.daily import Warehouse
 from crosstally.session import run_folder, workspace
@@ -248,3 +249,157 @@ def seasonal_baseline_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct analytics visitors behind CRM records per site and month."""
     return crm_reports.distinct_visitors_approx(_inputs(spark, data_dir).crm)
+
+
+def ads_host_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ad row with the one site its ad group leads to."""
+    t = _inputs(spark, data_dir)
+    return ads_reports.ads_host_attribution(t.google_ads, t.google_analytics)
+
+
+def ads_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the glued-key join multiplies conversions, per ad key."""
+    t = _inputs(spark, data_dir)
+    return ads_reports.join_fanout(t.google_ads, t.google_analytics)
+
+
+def ad_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Glued ad keys that stand for more than one ad group."""
+    t = _inputs(spark, data_dir)
+    return ads_reports.key_collisions(t.google_ads, t.google_analytics)
+
+
+def unattributed_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, ad conversions no site can be tied to."""
+    t = _inputs(spark, data_dir)
+    return ads_reports.unattributed(t.google_ads, t.google_analytics)
+
+
+def top_ad_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten ad groups with the most conversions each day."""
+    return ads_reports.top_ad_groups(_inputs(spark, data_dir).google_ads)
+
+
+def ads_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated and conflicting ad-platform rows per day."""
+    return ads_reports.ads_repeated_rows(_inputs(spark, data_dir).google_ads)
+
+
+def campaign_site_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily ad conversions per campaign and attributed site."""
+    t = _inputs(spark, data_dir)
+    return ads_reports.campaign_site_conversions(t.google_ads, t.google_analytics)
+
+
+def fractional_ads_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad conversions split across sites in proportion to their analytics events."""
+    t = _inputs(spark, data_dir)
+    return ads_reports.fractional_attribution(t.google_ads, t.google_analytics)
+
+
+def analytics_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the stored analytics report appended more than once."""
+    return ads_reports.analytics_repeated_rows(_inputs(spark, data_dir).google_analytics)
+
+
+def deal_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analytics conversions per site, day and deal type."""
+    return ads_reports.deal_type_mix(_inputs(spark, data_dir).google_analytics)
+
+
+def host_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site hosts spelled several ways across the three sources."""
+    t = _inputs(spark, data_dir)
+    return ads_reports.host_variants(t.crm, t.google_analytics, t.hits)
+
+
+def view_host_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts per analytics view, with registry listings and silent views."""
+    t = _inputs(spark, data_dir)
+    return ads_reports.view_host_map(t.hits, t.report_views)
+
+
+def hits_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many hits arrive late and how late."""
+    return ads_reports.hits_late_arrivals(_inputs(spark, data_dir).hits)
+
+
+def approx_distinct_hit_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct converting deals per site and day from raw hits."""
+    return ads_reports.distinct_hit_deals_approx(_inputs(spark, data_dir).hits)
+
+
+def heavy_ad_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad groups carrying at least one percent of paid-search hits."""
+    return ads_reports.heavy_ad_keys(_inputs(spark, data_dir).hits)
+
+
+def site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites linked through shared ad groups."""
+    return ads_reports.site_clusters(spark, _inputs(spark, data_dir).google_analytics)
+
+
+def reconcile_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected comparison over every site-day any source has."""
+    t = _inputs(spark, data_dir)
+    return stat_reports.full_outer(t.crm, t.google_analytics, t.google_ads)
+
+
+def weekly_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly per-site totals of the full corrected comparison."""
+    t = _inputs(spark, data_dir)
+    return stat_reports.weekly(stat_reports.full_outer(t.crm, t.google_analytics, t.google_ads))
+
+
+def reconcile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected totals per site-day, per site and over all sites."""
+    t = _inputs(spark, data_dir)
+    return stat_reports.rollup(stat_reports.corrected(t.crm, t.google_analytics, t.google_ads))
+
+
+def site_day_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site-days ranked by each source's deal count."""
+    t = _inputs(spark, data_dir)
+    return stat_reports.rankings(spark, stat_reports.corrected(t.crm, t.google_analytics, t.google_ads))
+
+
+def discrepancy_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive breaching days per site."""
+    t = _inputs(spark, data_dir)
+    return stat_reports.breach_streaks(stat_reports.corrected(t.crm, t.google_analytics, t.google_ads))
+
+
+def rolling_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day trailing CRM and ads totals per site with their gap."""
+    t = _inputs(spark, data_dir)
+    return stat_reports.rolling_gap(stat_reports.corrected(t.crm, t.google_analytics, t.google_ads))
+
+
+def site_day_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One health row per site and day."""
+    t = _inputs(spark, data_dir)
+    return stat_reports.site_day_health(t.crm, t.google_analytics, t.google_ads)
+
+
+def ads_crm_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, CRM deals per ad conversion."""
+    t = _inputs(spark, data_dir)
+    return stat_reports.calibration(stat_reports.corrected(t.crm, t.google_analytics, t.google_ads))
+
+
+def deal_level_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid CRM deals matched to analytics conversions by deal number, per day."""
+    t = _inputs(spark, data_dir)
+    return stat_reports.deal_level_match(t.crm, t.google_analytics)
+
+
+def unmatched_crm_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid deals with a click id that analytics never recorded."""
+    t = _inputs(spark, data_dir)
+    return stat_reports.unmatched_crm_deals(t.crm, t.google_analytics)
+
+
+def feed_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume of every feed with its day-over-day ratio and alert."""
+    t = _inputs(spark, data_dir)
+    return stat_reports.feed_volumes(t.crm, t.google_ads, t.google_analytics, t.hits)
