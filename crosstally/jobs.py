@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.expressions import CONVERSION_CATEGORY
-from crosstally.plans import ads_reports, alerts, crm_reports, daily, ingest, validate
+from crosstally.plans import ads_reports, alerts, crm_reports, daily, deals, ingest, validate
 from crosstally.plans import statistics_reports as stat_reports
 from crosstally.plans import reconcile as rec
 from crosstally.plans.daily import Warehouse
@@ -403,3 +403,39 @@ def feed_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume of every feed with its day-over-day ratio and alert."""
     t = _inputs(spark, data_dir)
     return stat_reports.feed_volumes(t.crm, t.google_ads, t.google_analytics, t.hits)
+
+
+def crm_deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the CRM export into a current deal table, twice; the second merge changes nothing."""
+    wh = Warehouse(run_folder(spark, "deals"))
+    crm = _inputs(spark, data_dir).crm
+    deals.merge_export(spark, crm, wh.deals, wh.deals_state)
+    return deals.merge_export(spark, crm, wh.deals, wh.deals_state)
+
+
+def reconcile_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the daily statistics history for every CRM date, one partition per day."""
+    t = _inputs(spark, data_dir)
+    crm = t.crm
+    first, last = crm.agg(F.min("date"), F.max("date")).first()
+    rows = stat_reports.backfill_statistics(crm, t.google_analytics, t.google_ads, first, last)
+    path = run_folder(spark, "statistics-history") + "/statistics_history"
+    sink.replace_partitions(spark, rows, path, ["date"])
+    return sink.read_table(spark, path, STATISTICS)
+
+
+def statistics_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site-days whose CRM deal count changed between the two default export cutoffs."""
+    crm = _inputs(spark, data_dir).crm
+    return stat_reports.restatements(crm, *stat_reports.default_cutoffs(crm))
+
+
+def reconcile_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected statistics built at the first cutoff, then merged up to the second, twice."""
+    t = _inputs(spark, data_dir)
+    crm = t.crm
+    c1, c2 = stat_reports.default_cutoffs(crm)
+    wh = Warehouse(run_folder(spark, "incremental"))
+    args = (crm, t.google_analytics, t.google_ads, c1, c2, wh.statistics, wh.statistics_cutoff)
+    stat_reports.incremental_update(spark, *args)
+    return stat_reports.incremental_update(spark, *args)

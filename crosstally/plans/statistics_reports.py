@@ -27,7 +27,7 @@ from crosstally.operators import series
 from crosstally.operators.series import with_previous
 from crosstally.plans import alerts
 from crosstally.plans.crm_reports import missing_click_counts
-from crosstally.plans.reconcile import RECONCILE_CORRECTED_SQL, combine, reconcile
+from crosstally.plans.reconcile import RECONCILE_CORRECTED_SQL, RECONCILE_SQL, combine, reconcile
 from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import STATISTICS
 
@@ -186,6 +186,13 @@ def backfill_statistics(crm: DataFrame, ga: DataFrame, ads: DataFrame, first: dt
     return combine(crm_sd, ga_sd, ads_sd)
 
 
+def default_cutoffs(crm: DataFrame, days: int = 14) -> tuple[dt.datetime, dt.datetime]:
+    """Export cutoffs for a late-record review: the start of the last CRM day, and ``days`` later."""
+    last = crm.agg(F.max("date")).first()[0]
+    start = dt.datetime(last.year, last.month, last.day, tzinfo=dt.timezone.utc)
+    return start, start + dt.timedelta(days=days)
+
+
 def restatements(crm: DataFrame, cutoff1: dt.datetime, cutoff2: dt.datetime,
                  channel: str = PAID_CHANNEL) -> DataFrame:
     """Site-days whose CRM deal count changed between two export cutoffs (one scan)."""
@@ -230,14 +237,20 @@ def incremental_update(spark: SparkSession, crm: DataFrame, ga: DataFrame, ads:
     return sink.read_table(spark, stats_path, STATISTICS)
 
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def _read_cutoff(spark: SparkSession, path: str) -> dt.datetime | None:
+    """The stored cutoff, kept as UTC microseconds so no local time zone applies."""
     if sink.existing_schema(spark, path) is None:
         return None
-    return spark.read.parquet(path).agg(F.max("cutoff")).first()[0]
+    micros = spark.read.parquet(path).agg(F.max("cutoff_us")).first()[0]
+    return None if micros is None else _EPOCH + dt.timedelta(microseconds=micros)
 
 
 def _write_cutoff(spark: SparkSession, path: str, cutoff: dt.datetime) -> None:
-    spark.createDataFrame([(cutoff,)], "cutoff timestamp").write.mode("overwrite").parquet(path)
+    micros = (cutoff - _EPOCH) // dt.timedelta(microseconds=1)
+    spark.createDataFrame([(micros,)], "cutoff_us long").write.mode("overwrite").parquet(path)
 
 
 def feed_volumes(crm: DataFrame, ads: DataFrame, ga: DataFrame, hits: DataFrame,
@@ -395,3 +408,24 @@ SELECT feed, date, rows, previous_rows,
        coalesce(CASE WHEN previous_rows <> 0 THEN round(rows / previous_rows * 100, 1) END < 70, false) AS alert
 FROM x
 """
+
+_C1 = "(SELECT CAST(max(date) AS TIMESTAMP) FROM crm)"
+_C2 = "(SELECT CAST(max(date) AS TIMESTAMP) + INTERVAL 14 DAY FROM crm)"
+
+STATISTICS_RESTATEMENTS_SQL = """
+SELECT hostname, date, count(deal_id) FILTER (WHERE timezone('UTC', exported_at) < """ + _C1 + """) AS crm_deals_before,
+       count(deal_id) AS crm_deals_after
+FROM """ + sql.PAID_CRM + """ p
+WHERE timezone('UTC', exported_at) < """ + _C2 + """
+GROUP BY hostname, date
+HAVING count(deal_id) FILTER (WHERE timezone('UTC', exported_at) < """ + _C1 + """) <> count(deal_id)
+"""
+
+RECONCILE_INCREMENTAL_SQL = RECONCILE_CORRECTED_SQL.replace(
+    "FROM crm WHERE utm_source = 'adwords'",
+    "FROM (SELECT * FROM crm WHERE timezone('UTC', exported_at) < " + _C2 + ") WHERE utm_source = 'adwords'")
+
+# Rows of each run date d + 1 that are dated d, for every CRM date d, as a DuckDB query.
+RECONCILE_BACKFILL_SQL = RECONCILE_SQL.replace(
+    "FROM google_ads a WHERE a.date = (SELECT max(date) FROM crm)",
+    "FROM google_ads a WHERE a.date BETWEEN (SELECT min(date) FROM crm) AND (SELECT max(date) FROM crm)")
