@@ -24,6 +24,9 @@ from crosstally.session import run_folder, workspace
 from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import STATISTICS, VIEW_STATUS
 from crosstally.sources.tables import Inputs
+from crosstally.streaming import crm_export, hits_report
+from crosstally.streaming import statistics as stream_stats
+from crosstally.streaming.sources import stream_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -439,3 +442,42 @@ def reconcile_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     args = (crm, t.google_analytics, t.google_ads, c1, c2, wh.statistics, wh.statistics_cutoff)
     stat_reports.incremental_update(spark, *args)
     return stat_reports.incremental_update(spark, *args)
+
+
+def hits_stream_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the per-view conversion report current from the hit stream."""
+    t = _inputs(spark, data_dir)
+    return hits_report.stream_report(spark, stream_table(spark, data_dir, "hits"), t.report_views,
+                                     run_folder(spark, "hit-stream"))
+
+
+def crm_stream_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count on-time CRM records per day from the export stream."""
+    _inputs(spark, data_dir)
+    folder = run_folder(spark, "crm-volume-stream")
+    return crm_export.daily_volume_stream(spark, stream_table(spark, data_dir, "crm"),
+                                          f"{folder}/crm_daily_counts", f"{folder}/crm_closed_days",
+                                          f"{folder}/checkpoints/crm_volume")
+
+
+def crm_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each distinct CRM record once to a clean table."""
+    _inputs(spark, data_dir)
+    folder = run_folder(spark, "crm-dedup-stream")
+    return crm_export.dedup_export(spark, stream_table(spark, data_dir, "crm"), f"{folder}/crm_clean",
+                                   f"{folder}/checkpoints/crm_dedup")
+
+
+def volume_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise the CRM volume alert as days close in the export stream."""
+    t = _inputs(spark, data_dir)
+    return crm_export.volume_alert_stream(spark, stream_table(spark, data_dir, "crm"), t.alert_recipients,
+                                          run_folder(spark, "volume-alert-stream"))
+
+
+def reconcile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep corrected statistics current while all three feeds stream in."""
+    _inputs(spark, data_dir)
+    return stream_stats.stream_statistics(
+        spark, stream_table(spark, data_dir, "crm"), stream_table(spark, data_dir, "google_analytics"),
+        stream_table(spark, data_dir, "google_ads"), run_folder(spark, "statistics-stream"))

@@ -17,7 +17,7 @@ def span(df: DataFrame, column: str = "date") -> DataFrame:
 
 
 def with_span(keys: DataFrame, day_span: DataFrame) -> DataFrame:
-    """Attach the one-row span to every key row through a constant equi-join key."""
+    """Attach a one-row frame (such as a span) to every row through a constant equi-join key."""
     return (keys.withColumn("_k", F.lit(1))
             .join(day_span.withColumn("_k", F.lit(1)), "_k").drop("_k"))
 
