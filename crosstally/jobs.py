@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.expressions import CONVERSION_CATEGORY
-from crosstally.plans import ads_reports, alerts, crm_reports, daily, deals, ingest, validate
+from crosstally.plans import ads_reports, alerts, crm_reports, daily, deals, ingest, models, validate
 from crosstally.plans import statistics_reports as stat_reports
 from crosstally.plans import reconcile as rec
 from crosstally.plans.daily import Warehouse
@@ -481,3 +481,21 @@ def reconcile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_stats.stream_statistics(
         spark, stream_table(spark, data_dir, "crm"), stream_table(spark, data_dir, "google_analytics"),
         stream_table(spark, data_dir, "google_ads"), run_folder(spark, "statistics-stream"))
+
+
+def crm_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each site's paid CRM volume for yesterday and flag a shortfall."""
+    crm = _inputs(spark, data_dir).crm
+    return models.volume_forecast(spark, crm, rec.default_as_of(crm))
+
+
+def attribution_em(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad conversions allocated to sites by expectation-maximisation against CRM deals."""
+    t = _inputs(spark, data_dir)
+    return models.em_attribution(spark, t.crm, t.google_analytics, t.google_ads)
+
+
+def gap_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site-days whose ads gap breaks from the site's own learned pattern."""
+    t = _inputs(spark, data_dir)
+    return models.gap_anomalies(stat_reports.corrected(t.crm, t.google_analytics, t.google_ads))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally.session import materialize, run_folder
+
 
 def connected_components(spark: SparkSession, hosts: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every host with the smallest host name of its connected part.
@@ -14,20 +16,23 @@ def connected_components(spark: SparkSession, hosts: DataFrame, edges: DataFrame
     in rounds: each ad group takes the smallest label of its hosts, each
     host the smallest label of its groups, until no label changes. Every
     round is two aggregates and joins over the edge list, and its result is
-    checkpointed to the shared workspace so lineage stays short and a lost
-    executor recomputes only the last round. The number of rounds grows with
+    written to the shared workspace and read back, so plans stay small and a
+    lost executor recomputes only the last round. The number of rounds grows with
     the graph's diameter, not its size.
     """
-    labels = hosts.select("hostname", F.col("hostname").alias("cluster")).checkpoint()
+    folder = run_folder(spark, "components")
+    labels = materialize(hosts.select("hostname", F.col("hostname").alias("cluster")), f"{folder}/labels_0")
+    rounds = 0
     while True:
+        rounds += 1
         group_labels = (edges.join(labels, "hostname")
                         .groupBy("ad_group").agg(F.min("cluster").alias("g_cluster")))
         offered = (edges.join(group_labels, "ad_group")
                    .groupBy("hostname").agg(F.min("g_cluster").alias("offer")))
         updated = (labels.join(offered, "hostname", "left")
                    .select("hostname", F.least("cluster", F.coalesce("offer", "cluster")).alias("cluster"),
-                           (F.coalesce(F.col("offer"), F.col("cluster")) < F.col("cluster")).alias("moved"))
-                   .checkpoint())
+                           (F.coalesce(F.col("offer"), F.col("cluster")) < F.col("cluster")).alias("moved")))
+        updated = materialize(updated, f"{folder}/labels_{rounds}")
         if updated.where("moved").limit(1).count() == 0:
             return updated.select("hostname", "cluster")
         labels = updated.select("hostname", "cluster")

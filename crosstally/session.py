@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: one explicit time zone so dates never shift,
 # adaptive execution for join choice, skew splitting and partition coalescing.
@@ -61,3 +61,14 @@ def workspace(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the workspace for one run of one job."""
     return f"{workspace(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to Parquet at ``path`` and read it back with a fresh plan.
+
+    Iterative jobs use this between rounds: unlike a checkpoint, the read
+    carries no trace of the plan that produced it, so plans stay the same
+    size however many rounds run, and a lost executor only redoes a round.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
