@@ -16,27 +16,41 @@ from crosstally.operators.sizing import bounded_broadcast
 from crosstally.plans import alerts
 from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import CRM, OUTBOX
-from crosstally.streaming.sources import run_to_end, upsert
+from crosstally.streaming.sources import group_key, run_to_end, upsert
 
 # Days after a deal date's end during which its records still count.
 CLOSE_AFTER_DAYS = 2
 
 
-def dedup_export(spark: SparkSession, stream: DataFrame, out_path: str, checkpoint: str,
-                 disorder: str = "1 day") -> DataFrame:
+def dedup_export(spark: SparkSession, stream: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
     """Append each distinct CRM record once to a clean table; return that table.
 
-    Exact repeats share ``exported_at``, so de-duplication state for a
-    record can be dropped once the watermark on ``exported_at`` passes it;
-    ``disorder`` only has to cover how far out of export order files land.
-    The Parquet file sink commits through its own log: a restarted query
-    never writes a batch twice.
+    Records may arrive in any order and any number of times, so nothing is
+    dropped for lateness. Each micro-batch is de-duplicated, then checked
+    against the clean table, reading only the date partitions the batch
+    touches, so the seen-set lives in the table rather than in unbounded
+    stream state. New rows are written under ``(date, batch_id)`` with
+    dynamic partition overwrite, and only earlier batches count as seen:
+    a replayed batch rewrites its own partitions instead of adding rows.
     """
     cols = CRM.fieldNames()
-    deduped = stream.withWatermark("exported_at", disorder).dropDuplicates(cols)
-    query = (deduped.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_path))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(cols).withColumn("_row", group_key(cols))
+        if sink.existing_schema(spark, out_path) is not None:
+            dates = rows.select("date").distinct()
+            seen = (spark.read.parquet(out_path).where(F.col("batch_id") < batch_id)
+                    .join(dates, "date", "left_semi").select(group_key(cols).alias("_row")))
+            rows = rows.join(seen, "_row", "left_anti")
+        new = rows.drop("_row").withColumn("batch_id", F.lit(batch_id).cast("int"))
+        if not new.isEmpty():
+            sink.replace_partitions(spark, new, out_path, ["date", "batch_id"])
+
+    query = (stream.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     run_to_end(query)
+    if sink.existing_schema(spark, out_path) is None:
+        return spark.createDataFrame([], CRM)
     return spark.read.parquet(out_path).select(*cols)
 
 
