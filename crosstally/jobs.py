@@ -249,6 +249,11 @@ def seasonal_baseline_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm_reports.seasonal_baseline(_inputs(spark, data_dir).crm)
 
 
+def missed_paid_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site-day, paid deals the exact channel test misses."""
+    return crm_reports.missed_paid_deals(_inputs(spark, data_dir).crm)
+
+
 def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct analytics visitors behind CRM records per site and month."""
     return crm_reports.distinct_visitors_approx(_inputs(spark, data_dir).crm)

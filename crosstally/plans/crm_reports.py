@@ -224,6 +224,24 @@ def seasonal_baseline(crm: DataFrame, factor: float = 0.7, min_base: float = 10.
         ((baseline >= min_base) & (F.col("rows") < factor * baseline)).alias("alert"))
 
 
+def missed_paid_deals(crm: DataFrame, channel: str = "adwords") -> DataFrame:
+    """Per site-day: paid deals under the exact channel test and under a forgiving one.
+
+    The reconciliation keeps only records whose channel is exactly
+    ``channel``; spelling variants (other case, stray white space) drop out
+    and make the CRM look short. This report shows, per site and day, the
+    deal ids counted both ways and the records the exact test misses.
+    """
+    norm = F.lower(strip_ws("utm_source")) == channel
+    rows = with_host(crm.where(norm)).where(F.col("hostname").isNotNull())
+    exact = F.col("utm_source") == channel
+    return rows.groupBy("hostname", "date").agg(
+        F.count(F.when(exact, F.col("deal_id"))).alias("exact_deals"),
+        F.count("deal_id").alias("normalised_deals"),
+        F.count_if(~exact).alias("missed_records"),
+    )
+
+
 def distinct_visitors_approx(crm: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct analytics client ids per host and month (HyperLogLog++)."""
     rows = with_host(crm).where(F.col("google_client_id").isNotNull() & F.col("hostname").isNotNull())
@@ -359,3 +377,11 @@ SELECT hostname, date, rows, (wk[2] + wk[3]) / 2.0 AS baseline,
        (wk[2] + wk[3]) / 2.0 >= 10 AND rows < 0.7 * ((wk[2] + wk[3]) / 2.0) AS alert
 FROM w WHERE date >= (SELECT min(date) FROM crm) + 28
 """
+
+MISSED_PAID_DEALS_SQL = """
+SELECT hostname, date, count(deal_id) FILTER (WHERE utm_source = 'adwords') AS exact_deals,
+       count(deal_id) AS normalised_deals, count(*) FILTER (WHERE utm_source <> 'adwords') AS missed_records
+FROM """ + sql.HOSTED_CRM + """ c
+WHERE lower(regexp_replace(utm_source, '^\\s+|\\s+$', '', 'g')) = 'adwords' AND hostname IS NOT NULL
+GROUP BY hostname, date
+"""

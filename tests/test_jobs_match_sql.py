@@ -83,13 +83,14 @@ CASES = [
     ("crm_stream_dedup", jobs.crm_stream_dedup, crm_export.CRM_STREAM_DEDUP_SQL),
     ("volume_alert_stream", jobs.volume_alert_stream, crm_export.VOLUME_ALERT_STREAM_SQL),
     ("reconcile_stream", jobs.reconcile_stream, reconcile.RECONCILE_CORRECTED_SQL),
+    ("missed_paid_deals", jobs.missed_paid_deals, crm_reports.MISSED_PAID_DEALS_SQL),
 ]
 
 # The odd folder is run for the jobs most exposed to NULLs and repeats.
 ODD = {"reconcile", "reconcile_corrected", "discrepancy_alert", "daily_ingest", "ingest_backfill",
        "crm_load_validate", "hits_load_validate", "channel_mix", "deal_repeat_counts", "ads_join_fanout",
        "fractional_ads_attribution", "crm_deal_upsert", "hits_stream_report", "crm_stream_dedup",
-       "reconcile_full_outer", "view_host_map", "host_variants"}
+       "reconcile_full_outer", "view_host_map", "host_variants", "missed_paid_deals"}
 
 
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
