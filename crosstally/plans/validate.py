@@ -62,12 +62,13 @@ def split_write(spark: SparkSession, checked: DataFrame, flag: str, clean_cols:
                 clean_path: str, quarantine_path: str) -> None:
     """Write flagged rows to quarantine and the rest, by date, to the clean table.
 
-    The checked rows are materialised once (a reliable checkpoint in the
-    shared workspace) so both writes read the same rows without rescanning.
+    Each write scans the input again rather than staging the checked rows:
+    two column-pruned scans cost less than writing and re-reading a copy of
+    the whole input, and the checks are deterministic, so every row lands in
+    exactly one of the two tables.
     """
-    staged = checked.checkpoint(eager=True)
-    sink.replace_table(staged.where(F.col(flag).isNotNull()), quarantine_path)
-    sink.replace_table(staged.where(F.col(flag).isNull()).select(*clean_cols), clean_path, ["date"])
+    sink.replace_table(checked.where(F.col(flag).isNotNull()), quarantine_path)
+    sink.replace_table(checked.where(F.col(flag).isNull()).select(*clean_cols), clean_path, ["date"])
 
 
 def load_crm(spark: SparkSession, crm: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:

@@ -83,8 +83,7 @@ def daily_volume_stream(spark: SparkSession, stream: DataFrame, counts_path: str
         closed = (series.with_span(counts, seen)
                   .where(F.to_timestamp(F.date_add("date", CLOSE_AFTER_DAYS + 1)) <= F.col("seen"))
                   .select("date", F.col("rows").cast("long").alias("rows")))
-        staged = closed.checkpoint(eager=True)
-        sink.replace_table(staged, closed_path)
+        sink.replace_table(closed, closed_path)
         if on_close is not None:
             on_close(spark.read.parquet(closed_path))
 

@@ -88,8 +88,7 @@ def stream_statistics(spark: SparkSession, crm_stream: DataFrame, ga_stream: Dat
          [*GA_TRIPLE, "hostname"], "bucket", f"{ck}/report_hosts")
     _run(spark, ads_partials(ads_stream), f"{folder}/ads_partials", [*ADS_TRIPLE, "date"], "date",
          f"{ck}/ads")
-    stats = statistics_from_partials(spark, folder).checkpoint(eager=True)
-    sink.replace_table(stats, f"{folder}/statistics", ["date"])
+    sink.replace_table(statistics_from_partials(spark, folder), f"{folder}/statistics", ["date"])
     return sink.read_table(spark, f"{folder}/statistics", STATISTICS)
 
 
