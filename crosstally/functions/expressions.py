@@ -116,6 +116,19 @@ def parse_percent(c: str | Column) -> Column:
     return F.regexp_extract(col_of(c), "^([^%]*)", 1).try_cast("double")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def before_utc_midnight(ts: str | Column, day: str | Column) -> Column:
+    """True when the timestamp lies before midnight UTC starting ``day``."""
+    return F.unix_micros(col_of(ts)) < F.unix_date(col_of(day)).cast("long") * F.lit(MICROS_PER_DAY)
+
+
 def date_lit(day: dt.date) -> Column:
     return F.lit(day).cast("date")
 

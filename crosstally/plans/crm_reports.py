@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crosstally.functions import sql
 from crosstally.functions.expressions import (
-    as_date, date_lit, ratio_percent, strip_ws, url_host, usable_click,
+    as_date, date_lit, ratio_percent, strip_ws, url_host, usable_click, utc_date,
 )
 from crosstally.operators import series
 from crosstally.operators.crm import paid_deals, with_host
@@ -33,7 +33,7 @@ def url_hostnames(crm: DataFrame) -> DataFrame:
 
 def late_rows(crm: DataFrame) -> DataFrame:
     """Per deal date: rows, rows exported more than a day late, and the largest delay."""
-    delay = F.datediff(F.to_date("exported_at"), F.col("date"))
+    delay = F.datediff(utc_date("exported_at"), F.col("date"))
     return crm.groupBy("date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(delay > 1).alias("late_rows"),

@@ -68,7 +68,8 @@ def split_write(spark: SparkSession, checked: DataFrame, flag: str, clean_cols:
     exactly one of the two tables.
     """
     sink.replace_table(checked.where(F.col(flag).isNotNull()), quarantine_path)
-    sink.replace_table(checked.where(F.col(flag).isNull()).select(*clean_cols), clean_path, ["date"])
+    sink.replace_table(checked.where(F.col(flag).isNull()).select(*clean_cols), clean_path, ["date"],
+                       compact=False)
 
 
 def load_crm(spark: SparkSession, crm: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:

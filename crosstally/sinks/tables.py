@@ -48,28 +48,38 @@ def check_schema(spark: SparkSession, path: str, df: DataFrame) -> None:
                              f"table has {current.simpleString()}")
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+def _writer(df: DataFrame, partition_by: list[str] | None, compact: bool):
+    """A writer that, for ``compact`` tables, sends each partition's rows to one task.
+
+    Result tables (statistics, reports, statuses, outboxes) hold a small
+    aggregate per partition value, so one file per partition beats one file
+    per task per partition. Raw-size tables keep the input's parallelism.
+    """
+    if partition_by and compact:
+        df = df.repartition(*partition_by)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    return writer
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  compact: bool = True) -> None:
+    _writer(df, partition_by, compact).mode("overwrite").parquet(path)
 
 
 def append_rows(spark: SparkSession, df: DataFrame, path: str,
-                partition_by: list[str] | None = None) -> None:
+                partition_by: list[str] | None = None, compact: bool = True) -> None:
     check_schema(spark, path, df)
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _writer(df, partition_by, compact).mode("append").parquet(path)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
-                       partition_by: list[str]) -> None:
+                       partition_by: list[str], compact: bool = True) -> None:
     """Replace only the partitions that ``df`` has rows for."""
     check_schema(spark, path, df)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    (_writer(df, partition_by, compact).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.functions.expressions import ratio_percent
+from crosstally.functions.expressions import before_utc_midnight, ratio_percent
 from crosstally.operators import series
 from crosstally.operators.sizing import bounded_broadcast
 from crosstally.plans import alerts
@@ -56,8 +56,7 @@ def dedup_export(spark: SparkSession, stream: DataFrame, out_path: str, checkpoi
 
 def _on_time(stream: DataFrame) -> DataFrame:
     """Records exported before midnight UTC that starts day ``date + 3``."""
-    closes = F.to_timestamp(F.date_add("date", CLOSE_AFTER_DAYS + 1))
-    return stream.where(F.col("exported_at") < closes)
+    return stream.where(before_utc_midnight("exported_at", F.date_add("date", CLOSE_AFTER_DAYS + 1)))
 
 
 def daily_volume_stream(spark: SparkSession, stream: DataFrame, counts_path: str, closed_path: str,
@@ -81,7 +80,7 @@ def daily_volume_stream(spark: SparkSession, stream: DataFrame, counts_path: str
         counts = spark.read.parquet(counts_path)
         seen = counts.agg(F.max("latest_export").alias("seen"))
         closed = (series.with_span(counts, seen)
-                  .where(F.to_timestamp(F.date_add("date", CLOSE_AFTER_DAYS + 1)) <= F.col("seen"))
+                  .where(~before_utc_midnight("seen", F.date_add("date", CLOSE_AFTER_DAYS + 1)))
                   .select("date", F.col("rows").cast("long").alias("rows")))
         sink.replace_table(closed, closed_path)
         if on_close is not None:

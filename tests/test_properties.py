@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosstally import jobs
-from crosstally.plans import ads_reports, daily, deals, ingest, models, reconcile
+from crosstally.plans import ads_reports, crm_reports, daily, deals, ingest, models, reconcile
 from crosstally.plans import statistics_reports as stats_reports
 from crosstally.session import run_folder
 from crosstally.sinks import tables as sink
 from crosstally.sources.tables import Inputs
-from tests.conftest import as_rows
+from crosstally.streaming import crm_export
+from tests.conftest import as_rows, duck
 
 
 def test_statistics_keys_are_unique(spark, odd_dir):
@@ -126,3 +127,14 @@ def test_backfill_day_equals_that_days_run(spark, small_dir):
     folded = stats_reports.backfill_statistics(t.crm, t.google_analytics, t.google_ads, day, day)
     run = reconcile.reconcile(t.crm, t.google_analytics, t.google_ads, day + dt.timedelta(days=1))
     assert as_rows(folded.collect()) == as_rows(run.where(F.col("date") == F.lit(day)).collect())
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    expected = as_rows(duck(odd_dir).execute(crm_reports.CRM_LATE_ROWS_SQL).fetchall())
+    volume = as_rows(duck(odd_dir).execute(crm_export.CRM_STREAM_VOLUME_SQL).fetchall())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert as_rows(jobs.crm_late_rows(spark, odd_dir).collect()) == expected
+        assert as_rows(jobs.crm_stream_volume(spark, odd_dir).collect()) == volume
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
