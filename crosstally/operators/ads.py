@@ -18,10 +18,12 @@ def site_day_ads_glued(ads: DataFrame, ga: DataFrame) -> DataFrame:
     ``(ad_key, hostname, n)`` and each ad row's conversions are weighted by
     ``n``: the same totals with one join row per (ad row, host).
     Unmatched rows keep a NULL host and so never reach a CRM site-day.
+    Ad rows are first summed per (day, key), so a busy ad group arrives at
+    the join as one row per day, however many rows it has.
     """
     hosts = key_host_rows(ga)
-    keyed = ads.select("date", ad_key(*ADS_TRIPLE).alias("ad_key"),
-                       F.coalesce("conversions", F.lit(0.0)).alias("conversions"))
+    keyed = (ads.groupBy("date", ad_key(*ADS_TRIPLE).alias("ad_key"))
+             .agg(F.sum(F.coalesce("conversions", F.lit(0.0))).alias("conversions")))
     joined = keyed.join(hosts, keyed["ad_key"].eqNullSafe(hosts["ad_key"]), "left")
     return (joined.where(F.col("hostname").isNotNull())
             .groupBy("hostname", "date")
@@ -38,7 +40,12 @@ def attribute(ads: DataFrame, ga: DataFrame) -> DataFrame:
 
 
 def site_day_ads(ads: DataFrame, ga: DataFrame) -> DataFrame:
-    """Ad conversions per site and day with one host per ad group."""
-    return (attribute(ads, ga).where(F.col("hostname").isNotNull())
-            .groupBy("hostname", "date")
-            .agg(F.sum(F.coalesce("conversions", F.lit(0.0))).alias("ads_deals")))
+    """Ad conversions per site and day with one host per ad group.
+
+    Ad rows are summed per (ad group, day) before the join with the host
+    table, so the join sees one row per group and day.
+    """
+    per_group = (ads.groupBy(*ADS_TRIPLE, "date")
+                 .agg(F.sum(F.coalesce("conversions", F.lit(0.0))).alias("conversions")))
+    return (per_group.join(triple_hosts(ga), ADS_TRIPLE)
+            .groupBy("hostname", "date").agg(F.sum("conversions").alias("ads_deals")))

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally.operators.sizing import bounded_broadcast
 from crosstally.session import materialize, run_folder
 
+# Most host labels broadcast to the edge join: sites, not rows, so a hot host's
+# edges never gather in one task of a shuffle join.
+MAX_HOSTS = 1_000_000
+
 
 def connected_components(spark: SparkSession, hosts: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every host with the smallest host name of its connected part.
@@ -25,7 +30,7 @@ def connected_components(spark: SparkSession, hosts: DataFrame, edges: DataFrame
     rounds = 0
     while True:
         rounds += 1
-        group_labels = (edges.join(labels, "hostname")
+        group_labels = (edges.join(bounded_broadcast(labels, MAX_HOSTS), "hostname")
                         .groupBy("ad_group").agg(F.min("cluster").alias("g_cluster")))
         offered = (edges.join(group_labels, "ad_group")
                    .groupBy("hostname").agg(F.min("g_cluster").alias("offer")))

@@ -66,13 +66,13 @@ def stream_report(spark: SparkSession, stream: DataFrame, views: DataFrame, fold
         groups = spark.read.parquet(groups_path).join(touched, ["viewId", "date"], "left_semi")
         rows = rebuild_report(groups, views)
         if sink.existing_schema(spark, report_path) is None:
-            merged = rows
-        else:
-            kept = (spark.read.parquet(report_path).select(*rows.columns)
-                    .join(touched.select("date").distinct(), "date", "left_semi")
-                    .join(touched, ["viewId", "date"], "left_anti"))
-            merged = kept.unionByName(rows)
-        sink.replace_partitions(spark, merged.checkpoint(eager=True), report_path, ["date"])
+            sink.replace_table(rows, report_path, ["date"])
+            return
+        kept = (spark.read.parquet(report_path).select(*rows.columns)
+                .join(touched.select("date").distinct(), "date", "left_semi")
+                .join(touched, ["viewId", "date"], "left_anti"))
+        staged = kept.unionByName(rows).checkpoint(eager=True)
+        sink.replace_partitions(spark, staged, report_path, ["date"])
 
     query = (report_groups(stream).writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", f"{folder}/checkpoints/hit_report")
