@@ -36,6 +36,13 @@ def dedup_export(spark: SparkSession, stream: DataFrame, out_path: str, checkpoi
     cols = CRM.fieldNames()
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            append_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(cols).withColumn("_row", group_key(cols))
         if sink.existing_schema(spark, out_path) is not None:
             dates = rows.select("date").distinct()
@@ -74,8 +81,14 @@ def daily_volume_stream(spark: SparkSession, stream: DataFrame, counts_path: str
         F.count(F.lit(1)).alias("rows"), F.max("exported_at").alias("latest_export"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                close_days(batch)
+        finally:
+            batch.unpersist()
+
+    def close_days(batch: DataFrame) -> None:
         upsert(spark, batch.select("date", "rows", "latest_export"), counts_path, ["date"], "date")
         counts = spark.read.parquet(counts_path)
         seen = counts.agg(F.max("latest_export").alias("seen"))

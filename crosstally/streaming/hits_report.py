@@ -31,10 +31,16 @@ REPORT_COLUMNS = ["viewId", "date", *DIMS, "totalEvents"]
 
 
 def report_groups(stream: DataFrame) -> DataFrame:
-    """The streaming aggregate: per view, day and dimensions, events and bad hits."""
+    """The streaming aggregate: per view, day text and dimensions, events and bad hits.
+
+    Groups are keyed by the stored day text; it is parsed once per group
+    when the micro-batch is published, not once per hit. Hits whose day text
+    is not eight digits cannot belong to any day and are left out, as in
+    the daily ingest.
+    """
     paid = ((F.col("eventCategory") == CONVERSION_CATEGORY) & (F.col("sourceMedium") == PAID_MEDIUM))
-    shaped = stream.select(
-        "viewId", compact_date("date").alias("date"), F.coalesce(paid, F.lit(False)).alias("paid"),
+    shaped = stream.where(F.col("date").rlike("^[0-9]{8}$")).select(
+        "viewId", "date", F.coalesce(paid, F.lit(False)).alias("paid"),
         *[F.when(paid, F.col(d)).alias(d) for d in DIMS],
         F.when(paid, digits_to_long("totalEvents")).alias("events"),
         (~is_digits("totalEvents")).alias("bad"))
@@ -59,10 +65,16 @@ def stream_report(spark: SparkSession, stream: DataFrame, views: DataFrame, fold
     groups_path, report_path = f"{folder}/hit_report_groups", f"{folder}/hit_report"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        upsert(spark, batch.select(*GROUP, "totalEvents", "bad_hits"), groups_path, GROUP, "date")
-        touched = batch.select("viewId", "date").distinct()
+        typed = batch.withColumn("date", compact_date("date")).where(F.col("date").isNotNull()).persist()
+        try:
+            if not typed.isEmpty():
+                merge(typed)
+        finally:
+            typed.unpersist()
+
+    def merge(typed: DataFrame) -> None:
+        upsert(spark, typed.select(*GROUP, "totalEvents", "bad_hits"), groups_path, GROUP, "date")
+        touched = typed.select("viewId", "date").distinct()
         groups = spark.read.parquet(groups_path).join(touched, ["viewId", "date"], "left_semi")
         rows = rebuild_report(groups, views)
         if sink.existing_schema(spark, report_path) is None:

@@ -30,8 +30,12 @@ from crosstally.streaming.sources import bucket, run_to_end, upsert
 def _run(spark: SparkSession, agg: DataFrame, path: str, keys: list[str], partition: str,
          checkpoint: str) -> None:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            upsert(spark, batch, path, keys, partition)
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                upsert(spark, batch, path, keys, partition)
+        finally:
+            batch.unpersist()
     query = (agg.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
