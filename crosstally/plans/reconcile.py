@@ -106,6 +106,7 @@ def default_as_of(crm: DataFrame) -> dt.date:
 # The reconciliation as a DuckDB query over the raw tables, with the default
 # run date (the day after the last CRM date). It expands the glued-key join
 # row by row, so it checks the weighted join of the Spark plan.
+# REFERENCE_PARTS_SQL defines its per-site-day parts crm_sd, ga_sd and ads_sd.
 _CRM_SET_SQL = r"""
 crm_set AS (
   SELECT *, nullif(regexp_extract(regexp_replace(url, '^\s+|\s+$', '', 'g'),
@@ -136,7 +137,7 @@ LEFT JOIN ga_sd g ON g.hostname = c.hostname AND g.date = c.date
 LEFT JOIN ads_sd a ON a.hostname = c.hostname AND a.date = c.date
 """
 
-RECONCILE_SQL = "WITH " + _CRM_SET_SQL + """, ads_day AS (
+REFERENCE_PARTS_SQL = "WITH " + _CRM_SET_SQL + """, ads_day AS (
   SELECT a.date, coalesce(a.conversions, 0) AS conv,
          external_customer_id || campaign_id || ad_group_id AS ad_key
   FROM google_ads a WHERE a.date = (SELECT max(date) FROM crm)
@@ -146,7 +147,9 @@ RECONCILE_SQL = "WITH " + _CRM_SET_SQL + """, ads_day AS (
   JOIN (SELECT hostname, adwordsCustomerID || adwordsCampaignID || adwordsAdGroupID AS ad_key FROM ga) g
     ON a.ad_key IS NOT DISTINCT FROM g.ad_key
   WHERE g.hostname IS NOT NULL GROUP BY g.hostname, a.date
-)""" + _STATS_SELECT_SQL
+)"""
+
+RECONCILE_SQL = REFERENCE_PARTS_SQL + _STATS_SELECT_SQL
 
 RECONCILE_CORRECTED_SQL = "WITH " + _CRM_SET_SQL + """, host_counts AS (
   SELECT adwordsCustomerID AS c, adwordsCampaignID AS p, adwordsAdGroupID AS g, hostname, count(*) AS n

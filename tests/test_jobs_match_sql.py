@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pytest
 
-from crosstally import jobs
+from crosstally import jobs, steps
 from crosstally.plans import (
     ads_reports, alerts, crm_reports, deals, ingest, reconcile, statistics_reports, validate,
 )
@@ -84,6 +84,46 @@ CASES = [
     ("volume_alert_stream", jobs.volume_alert_stream, crm_export.VOLUME_ALERT_STREAM_SQL),
     ("reconcile_stream", jobs.reconcile_stream, reconcile.RECONCILE_CORRECTED_SQL),
     ("missed_paid_deals", jobs.missed_paid_deals, crm_reports.MISSED_PAID_DEALS_SQL),
+    ("scan_table", steps.scan_table, steps.SCAN_TABLE_SQL),
+    ("view_registry", steps.view_registry, steps.VIEW_REGISTRY_SQL),
+    ("sink_load", steps.sink_load, steps.SINK_LOAD_SQL),
+    ("sink_append", steps.sink_append, steps.SINK_APPEND_SQL),
+    ("sink_replace", steps.sink_replace, steps.SINK_REPLACE_SQL),
+    ("project_columns", steps.project_columns, steps.PROJECT_COLUMNS_SQL),
+    ("rename_columns", steps.rename_columns, steps.RENAME_COLUMNS_SQL),
+    ("tag_metric", steps.tag_metric, steps.TAG_METRIC_SQL),
+    ("filter_channel", steps.filter_channel, steps.FILTER_CHANNEL_SQL),
+    ("filter_relative_day", steps.filter_relative_day, steps.FILTER_RELATIVE_DAY_SQL),
+    ("filter_date_range", steps.filter_date_range, steps.FILTER_DATE_RANGE_SQL),
+    ("filter_dimensions", steps.filter_dimensions, steps.FILTER_DIMENSIONS_SQL),
+    ("filter_missing_click", steps.filter_missing_click, steps.FILTER_MISSING_CLICK_SQL),
+    ("filter_out_of_band", steps.filter_out_of_band, steps.FILTER_OUT_OF_BAND_SQL),
+    ("filter_volume_drop", steps.filter_volume_drop, steps.FILTER_VOLUME_DROP_SQL),
+    ("fill_not_set", steps.fill_not_set, steps.FILL_NOT_SET_SQL),
+    ("fill_zero", steps.fill_zero, steps.FILL_ZERO_SQL),
+    ("join_ads_hostname", steps.join_ads_hostname, steps.JOIN_ADS_HOSTNAME_SQL),
+    ("join_three_sources", steps.join_three_sources, steps.JOIN_THREE_SOURCES_SQL),
+    ("join_missing_click", steps.join_missing_click, steps.JOIN_MISSING_CLICK_SQL),
+    ("join_day_counts", steps.join_day_counts, steps.JOIN_DAY_COUNTS_SQL),
+    ("agg_crm_deals", steps.agg_crm_deals, steps.AGG_CRM_DEALS_SQL),
+    ("agg_ga_deals", steps.agg_ga_deals, steps.AGG_GA_DEALS_SQL),
+    ("agg_ads_deals", steps.agg_ads_deals, steps.AGG_ADS_DEALS_SQL),
+    ("agg_missing_click", steps.agg_missing_click, steps.AGG_MISSING_CLICK_SQL),
+    ("agg_day_count", steps.agg_day_count, steps.AGG_DAY_COUNT_SQL),
+    ("sort_by_measure", steps.sort_by_measure, steps.SORT_BY_MEASURE_SQL),
+    ("union_views", steps.union_views, steps.UNION_VIEWS_SQL),
+    ("composite_key", steps.composite_key, steps.COMPOSITE_KEY_SQL),
+    ("cast_metric", steps.cast_metric, steps.CAST_METRIC_SQL),
+    ("parse_date", steps.parse_date, steps.PARSE_DATE_SQL),
+    ("format_date", steps.format_date, steps.FORMAT_DATE_SQL),
+    ("timestamp_to_date", steps.timestamp_to_date, steps.TIMESTAMP_TO_DATE_SQL),
+    ("date_offset", steps.date_offset, steps.DATE_OFFSET_SQL),
+    ("gap_percent", steps.gap_percent_values, steps.GAP_PERCENT_SQL),
+    ("ratio_percent", steps.ratio_percent_values, steps.RATIO_PERCENT_SQL),
+    ("format_percent", steps.format_percent_text, steps.FORMAT_PERCENT_SQL),
+    ("parse_percent", steps.parse_percent_values, steps.PARSE_PERCENT_SQL),
+    ("volume_message", steps.volume_message, steps.VOLUME_MESSAGE_SQL),
+    ("discrepancy_digest", jobs.discrepancy_alert, steps.DISCREPANCY_DIGEST_SQL),
 ]
 
 # The odd folder is run for the jobs most exposed to NULLs and repeats.
