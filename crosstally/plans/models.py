@@ -33,17 +33,23 @@ def _features(t: F.Column, dow: F.Column) -> list[F.Column]:
     return [F.lit(1.0), t.cast("double")] + [F.when(dow == k, 1.0).otherwise(0.0) for k in WEEKDAY_INDICATORS]
 
 
-def _solve(stats: pd.DataFrame) -> pd.Series:
-    """Least-squares predictions from per-host normal equations; NaN if not unique."""
-    out = []
-    for xtx, xty, x0 in zip(stats["xtx"], stats["xty"], stats["x0"]):
-        a = np.asarray(xtx, dtype=float).reshape(N_FEATURES, N_FEATURES)
-        b = np.asarray(xty, dtype=float)
-        if np.linalg.matrix_rank(a) < N_FEATURES:
-            out.append(np.nan)
-        else:
-            out.append(float(np.asarray(x0, dtype=float) @ np.linalg.solve(a, b)))
-    return pd.Series(out, dtype="float64")
+def _normal_equation_solver(size: int):
+    """A pandas UDF body solving per-host normal equations of ``size`` unknowns.
+
+    It is built inside a function so it is shipped to the workers by value:
+    executors then need numpy and pandas, not this package.
+    """
+    def solve(stats: pd.DataFrame) -> pd.Series:
+        out = []
+        for xtx, xty, x0 in zip(stats["xtx"], stats["xty"], stats["x0"]):
+            a = np.asarray(xtx, dtype=float).reshape(size, size)
+            b = np.asarray(xty, dtype=float)
+            if np.linalg.matrix_rank(a) < size:
+                out.append(np.nan)
+            else:
+                out.append(float(np.asarray(x0, dtype=float) @ np.linalg.solve(a, b)))
+        return pd.Series(out, dtype="float64")
+    return solve
 
 
 def volume_forecast(spark: SparkSession, crm: DataFrame, as_of: dt.date | str,
@@ -70,7 +76,7 @@ def volume_forecast(spark: SparkSession, crm: DataFrame, as_of: dt.date | str,
     actual = series.where(F.col("date") == date_lit(target)).select(
         "hostname", F.col("rows").alias("actual"),
         F.array(*_features(F.col("t"), F.dayofweek("date"))).alias("x0"))
-    solve = F.pandas_udf(_solve, T.DoubleType())
+    solve = F.pandas_udf(_normal_equation_solver(N_FEATURES), T.DoubleType())
     fitted = actual.join(sums, "hostname", "left")
     predicted = F.when(F.col("n") >= MIN_TRAINING_DAYS,
                        solve(F.struct("xtx", "xty", "x0")))
