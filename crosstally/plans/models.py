@@ -12,6 +12,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,7 +87,7 @@ def volume_forecast(spark: SparkSession, crm: DataFrame, as_of: dt.date | str,
 
 
 def em_attribution(spark: SparkSession, crm: DataFrame, ga: DataFrame, ads: DataFrame,
-                   tolerance: float = 1e-4, max_rounds: int = 50) -> DataFrame:
+                   tolerance: float = 1e-3, max_rounds: int = 50) -> DataFrame:
     """Allocate ad conversions to sites by expectation-maximisation.
 
     Each ad group may lead to several sites (those the analytics report
@@ -97,9 +98,13 @@ def em_attribution(spark: SparkSession, crm: DataFrame, ga: DataFrame, ads: Data
     total over its total conversions. Rounds stop when no share moves by
     more than ``tolerance``; ``max_rounds`` bounds a non-converging run.
     Groups without a site go to a NULL host, so totals are conserved.
-    Every round's shares are written to the shared workspace and read back,
-    which keeps each round's plan small and makes a lost executor redo only
-    the current round.
+
+    The candidate table (ad group, day, site, conversions, CRM deals) is
+    built once. A round is then one shuffle: hash-partitioned by ad group,
+    the per-(group, day) normalisation (a window) and the per-(group, site)
+    sums need no further exchange. Every round's shares are written to the
+    shared workspace and read back, which keeps each round's plan small and
+    makes a lost executor redo only the current round.
     """
     folder = run_folder(spark, "em-attribution")
     typed = typed_report(ga).where(F.col("hostname").isNotNull())
@@ -107,41 +112,41 @@ def em_attribution(spark: SparkSession, crm: DataFrame, ga: DataFrame, ads: Data
         typed = typed.where(F.col(c).isNotNull())
     prior = (typed.groupBy(*GA_TRIPLE, "hostname").agg(F.sum("totalEvents").alias("w"))
              .withColumnsRenamed(dict(zip(GA_TRIPLE, ADS_TRIPLE))))
-    totals = prior.groupBy(*ADS_TRIPLE).agg(F.sum("w").alias("total"))
-    share = (prior.join(totals, ADS_TRIPLE)
-             .select(*ADS_TRIPLE, "hostname",
-                     F.when(F.col("total") > 0, F.col("w") / F.col("total")).otherwise(F.lit(1.0))
-                     .alias("share")))
-    share = materialize(share, f"{folder}/shares_0")
-    conv = materialize(ads.groupBy(*ADS_TRIPLE, "date")
-                       .agg(F.sum(F.coalesce("conversions", F.lit(0.0))).alias("conv")), f"{folder}/conversions")
-    deals = materialize(crm_ops.site_day_deals(crm_ops.paid_deals(crm)).select("hostname", "date", "crm_deals"),
-                        f"{folder}/deals")
-    group_conv = materialize(conv.groupBy(*ADS_TRIPLE).agg(F.sum("conv").alias("g")), f"{folder}/group_totals")
+    group_weight = W.partitionBy(*ADS_TRIPLE)
+    share = materialize(
+        prior.select(*ADS_TRIPLE, "hostname",
+                     F.coalesce(F.col("w") / F.nullif(F.sum("w").over(group_weight), F.lit(0)),
+                                F.lit(1.0) / F.count(F.lit(1)).over(group_weight)).alias("share")),
+        f"{folder}/shares_0")
+    conv = ads.groupBy(*ADS_TRIPLE, "date").agg(F.sum(F.coalesce("conversions", F.lit(0.0))).alias("conv"))
+    deals = crm_ops.site_day_deals(crm_ops.paid_deals(crm)).select("hostname", "date", "crm_deals")
+    base = materialize(
+        conv.join(share.select(*ADS_TRIPLE, "hostname"), ADS_TRIPLE)
+        .join(deals, ["hostname", "date"], "left")
+        .select(*ADS_TRIPLE, "date", "hostname", "conv",
+                F.coalesce(F.col("crm_deals"), F.lit(0)).cast("double").alias("crm"),
+                F.sum("conv").over(group_weight).alias("g")),
+        f"{folder}/candidates")
+    day = W.partitionBy(*ADS_TRIPLE, "date")
 
     def allocate(shares: DataFrame) -> DataFrame:
-        cand = (conv.join(shares, ADS_TRIPLE).join(deals, ["hostname", "date"], "left")
-                .withColumn("score", F.col("share") * F.coalesce(F.col("crm_deals"), F.lit(0))))
-        norm = cand.groupBy(*ADS_TRIPLE, "date").agg(F.sum("score").alias("z"), F.sum("share").alias("s"))
-        return (cand.join(norm, [*ADS_TRIPLE, "date"])
-                .withColumn("alloc", F.col("conv") * F.when(F.col("z") > 0, F.col("score") / F.col("z"))
-                            .otherwise(F.col("share") / F.col("s"))))
+        scored = (base.join(shares, [*ADS_TRIPLE, "hostname"]).repartition(*ADS_TRIPLE)
+                  .withColumn("score", F.col("share") * F.col("crm")))
+        z, s = F.sum("score").over(day), F.sum("share").over(day)
+        return scored.withColumn("alloc", F.col("conv") * F.when(z > 0, F.col("score") / z)
+                                 .otherwise(F.col("share") / s))
 
     for rounds in range(1, max_rounds + 1):
-        alloc = allocate(share)
-        updated = (alloc.groupBy(*ADS_TRIPLE, "hostname").agg(F.sum("alloc").alias("a"))
-                   .join(group_conv, ADS_TRIPLE)
-                   .join(share.withColumnRenamed("share", "old"), [*ADS_TRIPLE, "hostname"])
-                   .select(*ADS_TRIPLE, "hostname",
-                           F.when(F.col("g") > 0, F.col("a") / F.col("g")).otherwise(F.col("old")).alias("share"),
-                           F.abs(F.when(F.col("g") > 0, F.col("a") / F.col("g")).otherwise(F.col("old"))
-                                 - F.col("old")).alias("moved")))
-        updated = materialize(updated, f"{folder}/shares_{rounds}")
+        sums = allocate(share).groupBy(*ADS_TRIPLE, "hostname").agg(
+            F.sum("alloc").alias("a"), F.first("g").alias("g"), F.first("share").alias("old"))
+        new = F.when(F.col("g") > 0, F.col("a") / F.col("g")).otherwise(F.col("old"))
+        updated = materialize(sums.select(*ADS_TRIPLE, "hostname", new.alias("share"),
+                                          F.abs(new - F.col("old")).alias("moved")),
+                              f"{folder}/shares_{rounds}")
         share = updated.select(*ADS_TRIPLE, "hostname", "share")
         if updated.where(F.col("moved") > tolerance).limit(1).count() == 0:
             break
-    alloc = allocate(share)
-    placed = alloc.groupBy("hostname", "date").agg(F.sum("alloc").alias("em_conversions"))
+    placed = allocate(share).groupBy("hostname", "date").agg(F.sum("alloc").alias("em_conversions"))
     orphan = (conv.join(share.select(*ADS_TRIPLE).distinct(), ADS_TRIPLE, "left_anti")
               .groupBy("date").agg(F.sum("conv").alias("em_conversions"))
               .select(F.lit(None).cast("string").alias("hostname"), "date", "em_conversions"))
