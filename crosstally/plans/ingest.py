@@ -27,8 +27,6 @@ from crosstally.sources.schemas import ANALYTICS_REPORT, REPORT_DIMENSIONS
 
 # Most registry rows the view join broadcasts; a registry lists views, not hits.
 MAX_VIEWS = 100_000
-# Most failed (view, day) pairs broadcast to the anti-join; pairs are bounded by views x days.
-MAX_FAILED_PAIRS = 1_000_000
 PAID_FILTERS = {"eventCategory": CONVERSION_CATEGORY, "sourceMedium": PAID_MEDIUM}
 
 
@@ -89,8 +87,9 @@ def conversion_report(hits: DataFrame, views: DataFrame, first: dt.date | None =
     wanted = scoped.where(filter_condition(PAID_FILTERS if filters is None else filters))
     group = ["viewId", "date"] + [d for d in dims if d != "date"]
     partial = wanted.groupBy(*group).agg(F.sum(digits_to_long(metric)).alias(metric))
-    failed = bounded_broadcast(failed_view_days(scoped), MAX_FAILED_PAIRS)
-    usable = partial.join(failed, ["viewId", "date"], "left_anti")
+    # The failed pairs are few (at most views x days); adaptive execution measures
+    # them after their shuffle and broadcasts them, without a separate counting scan.
+    usable = partial.join(failed_view_days(scoped), ["viewId", "date"], "left_anti")
     listed = usable.join(registry(views), "viewId")
     typed = listed.withColumn("date", compact_date("date"))
     if keep_view:
