@@ -54,7 +54,11 @@ def merge_export(spark: SparkSession, crm: DataFrame, table_path: str, state_pat
 
     Only hash buckets holding changed deals are rewritten (dynamic partition
     overwrite); the merged rows are staged in a checkpoint first, because a
-    table cannot be read and overwritten in one job.
+    table cannot be read and overwritten in one job. Each rewritten deal row
+    carries the export time of the merge that wrote it (``merged_until``),
+    and the state file is written last: if a run dies after rewriting some
+    buckets, the rerun sees which buckets already hold this merge and skips
+    them, so no record is counted twice.
     """
     reached = last_merged(spark, state_path)
     fresh = crm if reached is None else crm.where(F.col("exported_at") > F.lit(reached))
@@ -62,13 +66,16 @@ def merge_export(spark: SparkSession, crm: DataFrame, table_path: str, state_pat
     if newest is not None:
         incoming = latest_per_deal(fresh).withColumn("bucket", _bucket())
         if sink.existing_schema(spark, table_path) is None:
-            merged = incoming
+            merged = incoming.withColumn("merged_until", F.lit(newest))
         else:
-            current = spark.read.parquet(table_path).select(*DEAL_COLUMNS, "bucket")
+            current = spark.read.parquet(table_path).select(*DEAL_COLUMNS, "merged_until", "bucket")
+            done = current.where(F.col("merged_until") >= F.lit(newest)).select("bucket").distinct()
+            incoming = incoming.join(done, "bucket", "left_anti")
             touched = incoming.select("bucket").distinct()
-            in_play = current.join(touched, "bucket", "left_semi").drop("bucket")
-            merged = _merge_rows(in_play, incoming.drop("bucket")).withColumn("bucket", _bucket())
-        staged = merged.select(*DEAL_COLUMNS, "bucket").checkpoint(eager=True)
+            in_play = current.join(touched, "bucket", "left_semi").drop("bucket", "merged_until")
+            merged = (_merge_rows(in_play, incoming.drop("bucket"))
+                      .withColumn("bucket", _bucket()).withColumn("merged_until", F.lit(newest)))
+        staged = merged.select(*DEAL_COLUMNS, "merged_until", "bucket").checkpoint(eager=True)
         sink.replace_partitions(spark, staged, table_path, ["bucket"])
         spark.createDataFrame([(newest,)], "merged_until timestamp").write.mode("overwrite").parquet(state_path)
     return spark.read.parquet(table_path).select(*DEAL_COLUMNS)

@@ -16,6 +16,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # MIN/MAX/COUNT over plain columns (the default run dates) come from Parquet footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
     # Stream state (hit report groups, CRM day counts) can outgrow memory; keep it in RocksDB.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

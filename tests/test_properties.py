@@ -138,3 +138,13 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
         assert as_rows(jobs.crm_stream_volume(spark, odd_dir).collect()) == volume
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_deal_merge_rerun_after_a_crash_counts_nothing_twice(spark, odd_dir):
+    crm = Inputs(spark, odd_dir).crm
+    folder = run_folder(spark, "test-deals-crash")
+    expected = as_rows(deals.merge_export(spark, crm, folder + "/t", folder + "/s").collect())
+    # A crash between the table write and the state write: the state is gone, the table is written.
+    crashed = run_folder(spark, "test-deals-crash-state")
+    again = as_rows(deals.merge_export(spark, crm.where(F.lit(True)), folder + "/t", crashed + "/s").collect())
+    assert again == expected
