@@ -1,4 +1,4 @@
-"""DuckDB expression text shared by the reference SQL kept beside each query.
+"""DuckDB expression text shared by the SQL kept beside each query.
 
 These mirror the Spark expressions in ``crosstally.functions.expressions``
 so each query's SQL can state what the query returns over the raw tables.

@@ -32,7 +32,7 @@ def site_day_events(ga_typed: DataFrame) -> DataFrame:
 def key_host_rows(ga: DataFrame) -> DataFrame:
     """Report rows per glued ad key and host, over all dates.
 
-    This is the right side of the reference attribution join, pre-aggregated
+    This is the right side of the legacy attribution join, pre-aggregated
     so each (key, host) appears once with its row count ``n``.
     """
     return (ga.select(ad_key(*GA_TRIPLE).alias("ad_key"), "hostname")

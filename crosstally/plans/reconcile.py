@@ -6,7 +6,7 @@ analytics and ad counts against the CRM, as percent text.
 
 Two attribution modes exist:
 
-* ``reference`` keeps the numbers the long-standing daily job produces: ads
+* ``legacy`` keeps the numbers the long-standing daily job produces: ads
   of yesterday only, ad rows tied to report rows through the glued id key,
   and one copy of an ad row per matching report row.
 * ``corrected`` reads ads of every day, gives each ad group one host and
@@ -34,7 +34,7 @@ from crosstally.operators import crm as crm_ops
 from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import STATISTICS
 
-MODES = ("reference", "corrected")
+MODES = ("legacy", "corrected")
 STAT_COLUMNS = STATISTICS.fieldNames()
 
 
@@ -62,10 +62,10 @@ def combine(crm_sd: DataFrame, ga_sd: DataFrame, ads_sd: DataFrame) -> DataFrame
 
 
 def reconcile(crm: DataFrame, ga: DataFrame, ads: DataFrame, as_of: dt.date | str | None = None,
-              channel: str = PAID_CHANNEL, mode: str = "reference") -> DataFrame:
+              channel: str = PAID_CHANNEL, mode: str = "legacy") -> DataFrame:
     """The statistics table as a DataFrame (not yet written).
 
-    ``as_of`` is the run date; reference mode reads ads of ``as_of - 1``.
+    ``as_of`` is the run date; legacy mode reads ads of ``as_of - 1``.
     Corrected mode does not depend on it.
     """
     if mode not in MODES:
@@ -73,9 +73,9 @@ def reconcile(crm: DataFrame, ga: DataFrame, ads: DataFrame, as_of: dt.date | st
     crm_sd = crm_ops.site_day_deals(crm_ops.paid_deals(crm, channel))
     ga_typed = ga_ops.typed_report(ga)
     ga_sd = ga_ops.site_day_events(ga_typed)
-    if mode == "reference":
+    if mode == "legacy":
         if as_of is None:
-            raise ValueError("reference mode needs as_of")
+            raise ValueError("legacy mode needs as_of")
         day = as_date(as_of) - dt.timedelta(days=1)
         ads_sd = ads_ops.site_day_ads_glued(ads.where(F.col("date") == date_lit(day)), ga)
     else:
@@ -106,7 +106,7 @@ def default_as_of(crm: DataFrame) -> dt.date:
 # The reconciliation as a DuckDB query over the raw tables, with the default
 # run date (the day after the last CRM date). It expands the glued-key join
 # row by row, so it checks the weighted join of the Spark plan.
-# REFERENCE_PARTS_SQL defines its per-site-day parts crm_sd, ga_sd and ads_sd.
+# LEGACY_PARTS_SQL defines its per-site-day parts crm_sd, ga_sd and ads_sd.
 _CRM_SET_SQL = r"""
 crm_set AS (
   SELECT *, nullif(regexp_extract(regexp_replace(url, '^\s+|\s+$', '', 'g'),
@@ -137,7 +137,7 @@ LEFT JOIN ga_sd g ON g.hostname = c.hostname AND g.date = c.date
 LEFT JOIN ads_sd a ON a.hostname = c.hostname AND a.date = c.date
 """
 
-REFERENCE_PARTS_SQL = "WITH " + _CRM_SET_SQL + """, ads_day AS (
+LEGACY_PARTS_SQL = "WITH " + _CRM_SET_SQL + """, ads_day AS (
   SELECT a.date, coalesce(a.conversions, 0) AS conv,
          external_customer_id || campaign_id || ad_group_id AS ad_key
   FROM google_ads a WHERE a.date = (SELECT max(date) FROM crm)
@@ -149,7 +149,7 @@ REFERENCE_PARTS_SQL = "WITH " + _CRM_SET_SQL + """, ads_day AS (
   WHERE g.hostname IS NOT NULL GROUP BY g.hostname, a.date
 )"""
 
-RECONCILE_SQL = REFERENCE_PARTS_SQL + _STATS_SELECT_SQL
+RECONCILE_SQL = LEGACY_PARTS_SQL + _STATS_SELECT_SQL
 
 RECONCILE_CORRECTED_SQL = "WITH " + _CRM_SET_SQL + """, host_counts AS (
   SELECT adwordsCustomerID AS c, adwordsCampaignID AS p, adwordsAdGroupID AS g, hostname, count(*) AS n

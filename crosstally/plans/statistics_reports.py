@@ -171,7 +171,7 @@ def unmatched_crm_deals(crm: DataFrame, ga: DataFrame, channel: str = PAID_CHANN
 
 def backfill_statistics(crm: DataFrame, ga: DataFrame, ads: DataFrame, first: dt.date | str,
                         last: dt.date | str, channel: str = PAID_CHANNEL) -> DataFrame:
-    """The reference statistics of each run date d+1, keeping day d, for d in [first, last].
+    """The legacy statistics of each run date d+1, keeping day d, for d in [first, last].
 
     A run for d+1 takes ads of day d only, and ads rows are attributed to
     their own date, so the rows of day d depend on day d's ads alone. All

@@ -41,7 +41,7 @@ def _yesterday(crm: DataFrame) -> dt.date:
     return rec.default_as_of(crm) - dt.timedelta(days=1)
 
 
-def _reference_parts(t: Inputs):
+def _legacy_parts(t: Inputs):
     crm = t.crm
     as_of = rec.default_as_of(crm)
     crm_sd = crm_ops.site_day_deals(crm_ops.paid_deals(crm))
@@ -183,7 +183,7 @@ def fill_not_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_three_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM site-days with the report and ad totals attached (NULL where absent)."""
-    crm_sd, ga_sd, ads_sd = _reference_parts(_inputs(spark, data_dir))
+    crm_sd, ga_sd, ads_sd = _legacy_parts(_inputs(spark, data_dir))
     return (crm_sd.select("hostname", "date", "crm_deals")
             .join(ga_sd, ["hostname", "date"], "left").join(ads_sd, ["hostname", "date"], "left"))
 
@@ -195,7 +195,7 @@ def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_missing_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM site-days with the count of records lacking a click id (NULL when none)."""
-    crm_sd, _, _ = _reference_parts(_inputs(spark, data_dir))
+    crm_sd, _, _ = _legacy_parts(_inputs(spark, data_dir))
     return crm_sd.select("hostname", "date", "crm_deals", "deals_without_gclid")
 
 
@@ -209,7 +209,7 @@ def join_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_crm_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-NULL deal ids (not distinct) per paid site-day."""
-    crm_sd, _, _ = _reference_parts(_inputs(spark, data_dir))
+    crm_sd, _, _ = _legacy_parts(_inputs(spark, data_dir))
     return crm_sd.select("hostname", "date", "crm_deals")
 
 
@@ -220,7 +220,7 @@ def agg_ga_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_ads_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's ad conversions per site through the glued-key join."""
-    _, _, ads_sd = _reference_parts(_inputs(spark, data_dir))
+    _, _, ads_sd = _legacy_parts(_inputs(spark, data_dir))
     return ads_sd
 
 
@@ -367,15 +367,15 @@ SINK_APPEND_SQL = ("SELECT * FROM (" + validate.ANALYTICS_VALIDATE_SQL + ") UNIO
                    ingest.DAILY_INGEST_SQL + ")")
 FILTER_OUT_OF_BAND_SQL = alerts.DISCREPANCY_BREACHES_SQL
 FILTER_VOLUME_DROP_SQL = "SELECT * FROM (" + crm_reports.CRM_DAILY_VOLUME_SQL + ") WHERE alert"
-JOIN_THREE_SOURCES_SQL = rec.REFERENCE_PARTS_SQL + """
+JOIN_THREE_SOURCES_SQL = rec.LEGACY_PARTS_SQL + """
 SELECT c.hostname, c.date, c.crm_deals, g.ga_deals, a.ads_deals FROM crm_sd c
 LEFT JOIN ga_sd g ON g.hostname = c.hostname AND g.date = c.date
 LEFT JOIN ads_sd a ON a.hostname = c.hostname AND a.date = c.date
 """
 FILL_ZERO_SQL = ("SELECT hostname, date, crm_deals, coalesce(ga_deals, 0) AS ga_deals, "
                  "CAST(coalesce(ads_deals, 0) AS DOUBLE) AS ads_deals FROM (" + JOIN_THREE_SOURCES_SQL + ")")
-JOIN_MISSING_CLICK_SQL = rec.REFERENCE_PARTS_SQL + " SELECT hostname, date, crm_deals, deals_without_gclid FROM crm_sd"
-AGG_ADS_DEALS_SQL = rec.REFERENCE_PARTS_SQL + " SELECT hostname, date, ads_deals FROM ads_sd"
+JOIN_MISSING_CLICK_SQL = rec.LEGACY_PARTS_SQL + " SELECT hostname, date, crm_deals, deals_without_gclid FROM crm_sd"
+AGG_ADS_DEALS_SQL = rec.LEGACY_PARTS_SQL + " SELECT hostname, date, ads_deals FROM ads_sd"
 AGG_GA_DEALS_SQL = RENAME_COLUMNS_SQL
 JOIN_DAY_COUNTS_SQL = "SELECT metric, yesterday, today FROM (" + alerts.VOLUME_ALERT_SQL + ")"
 UNION_VIEWS_SQL = ingest.INGEST_BACKFILL_SQL

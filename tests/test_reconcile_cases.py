@@ -65,8 +65,8 @@ def run(spark, mode):
     return sorted(tuple(r) for r in stats.collect())
 
 
-def test_reference_mode(spark):
-    assert run(spark, "reference") == [
+def test_legacy_mode(spark):
+    assert run(spark, "legacy") == [
         ("a.example.com", D(2024, 3, 1), 1, 1, 0.0, "0.0%", "100.0%", None),
         ("a.example.com", D(2024, 3, 2), 3, 2, 6.0, "33.3%", "-100.0%", 2),
         ("b.example.com", D(2024, 3, 2), 1, 1, 1.5, "0.0%", "-50.0%", None),
@@ -83,7 +83,7 @@ def test_corrected_mode(spark):
     ]
 
 
-def test_reference_breaches_and_digest(spark):
+def test_legacy_breaches_and_digest(spark):
     stats = reconcile.reconcile(crm_rows(spark), ga_rows(spark), ads_rows(spark), D(2024, 3, 3))
     breach = alerts.breaches(stats)
     assert sorted((r.hostname, r.date) for r in breach.collect()) == [
