@@ -342,6 +342,17 @@ def heavy_ad_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads_reports.heavy_ad_keys(_inputs(spark, data_dir).hits)
 
 
+def view_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered view, the last usable day and whether the view has gone quiet."""
+    t = _inputs(spark, data_dir)
+    return ads_reports.view_freshness(t.hits, t.report_views)
+
+
+def ad_host_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an ad group's leading report host changed."""
+    return ads_reports.ad_host_drift(_inputs(spark, data_dir).google_analytics)
+
+
 def site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites linked through shared ad groups."""
     return ads_reports.site_clusters(spark, _inputs(spark, data_dir).google_analytics)

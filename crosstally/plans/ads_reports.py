@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from crosstally.functions import sql
 from crosstally.functions.expressions import (
-    CONVERSION_CATEGORY, NOT_SET, PAID_MEDIUM, ad_key, compact_date, digits_to_long, report_date,
+    CONVERSION_CATEGORY, NOT_SET, PAID_MEDIUM, ad_key, compact_date, digits_to_long, is_digits, report_date,
 )
 from crosstally.operators.ads import attribute
 from crosstally.operators.analytics import ADS_TRIPLE, GA_TRIPLE, typed_report
 from crosstally.operators.crm import with_host
 from crosstally.operators.graph import connected_components
+from crosstally.operators.series import with_span
 from crosstally.sources.schemas import GOOGLE_ADS, GOOGLE_ANALYTICS_RAW
 
 def _conv():
@@ -207,6 +208,48 @@ def heavy_ad_keys(hits: DataFrame, min_share: float = 0.01) -> DataFrame:
             .where(F.col("share") >= min_share))
 
 
+def view_freshness(hits: DataFrame, views: DataFrame, min_silent: int = 2) -> DataFrame:
+    """Per registered view: last day with hits, last usable day, and days since.
+
+    A view day is usable when it has hits and none with an unusable event
+    count. ``days_silent`` counts from the last usable day to the last hit
+    day of any view; a view is ``stale`` when that reaches ``min_silent``
+    or it never had a usable day, so a silently stopped view shows before
+    its report goes empty.
+    """
+    days = (hits.select("viewId", compact_date("date").alias("date"), is_digits("totalEvents").alias("ok"))
+            .where(F.col("date").isNotNull())
+            .groupBy("viewId", "date").agg(F.bool_and("ok").alias("usable")))
+    per_view = days.groupBy("viewId").agg(
+        F.max("date").alias("last_hit_date"),
+        F.max(F.when(F.col("usable"), F.col("date"))).alias("last_usable_date"))
+    latest = days.agg(F.max("date").alias("latest"))
+    listed = views.select("viewId").distinct()
+    silent = F.datediff(F.col("latest"), F.col("last_usable_date")).cast("int")
+    return (with_span(listed.join(per_view, "viewId", "left"), latest)
+            .select("viewId", "last_hit_date", "last_usable_date", silent.alias("days_silent"),
+                    F.coalesce(silent >= min_silent, F.lit(True)).alias("stale")))
+
+
+def ad_host_drift(ga: DataFrame) -> DataFrame:
+    """Days on which an ad group's leading report host changed from its previous day.
+
+    Per ad group and report day the leading host is the one with the most
+    rows (ties to the alphabetically smallest). The window runs per ad group
+    over one row per day, never over raw rows.
+    """
+    rows = ga.select(*GA_TRIPLE, "hostname", report_date("date").alias("date")).where(
+        F.col("hostname").isNotNull() & F.col("date").isNotNull()
+        & F.col(GA_TRIPLE[0]).isNotNull() & F.col(GA_TRIPLE[1]).isNotNull() & F.col(GA_TRIPLE[2]).isNotNull())
+    counts = rows.groupBy(*GA_TRIPLE, "date", "hostname").agg(F.count(F.lit(1)).alias("n"))
+    leading = counts.groupBy(*GA_TRIPLE, "date").agg(
+        F.min_by("hostname", F.struct(-F.col("n"), F.col("hostname"))).alias("hostname"))
+    w = W.partitionBy(*GA_TRIPLE).orderBy("date")
+    return (leading.withColumn("previous_host", F.lag("hostname").over(w))
+            .where(F.col("previous_host").isNotNull() & (F.col("previous_host") != F.col("hostname")))
+            .select(*GA_TRIPLE, "date", "previous_host", "hostname"))
+
+
 def site_clusters(spark: SparkSession, ga: DataFrame) -> DataFrame:
     """Sites linked through shared ad groups, one row per analytics host.
 
@@ -386,3 +429,30 @@ SELECT l.hostname, l.cluster,
        (SELECT count(DISTINCT e.grp) FROM e JOIN lab y ON y.hostname = e.hostname WHERE y.cluster = l.cluster) AS ad_groups
 FROM lab l
 """
+
+VIEW_FRESHNESS_SQL = """
+WITH d AS (SELECT viewId, try_strptime(date, '%Y%m%d')::DATE AS date,
+                  bool_and(coalesce(regexp_full_match(totalEvents, '[0-9]+'), false)) AS usable
+           FROM hits WHERE try_strptime(date, '%Y%m%d') IS NOT NULL GROUP BY ALL),
+v AS (SELECT viewId, max(date) AS last_hit_date, max(date) FILTER (WHERE usable) AS last_usable_date
+      FROM d GROUP BY viewId),
+l AS (SELECT DISTINCT viewId FROM report_views)
+SELECT l.viewId, v.last_hit_date, v.last_usable_date,
+       CAST((SELECT max(date) FROM d) - v.last_usable_date AS INTEGER) AS days_silent,
+       coalesce((SELECT max(date) FROM d) - v.last_usable_date >= 2, true) AS stale
+FROM l LEFT JOIN v ON v.viewId = l.viewId
+"""
+
+AD_HOST_DRIFT_SQL = """
+WITH r AS (SELECT adwordsCustomerID, adwordsCampaignID, adwordsAdGroupID, hostname, """ + sql.REPORT_DATE + """ AS date
+           FROM google_analytics),
+c AS (SELECT adwordsCustomerID, adwordsCampaignID, adwordsAdGroupID, date, hostname, count(*) AS n FROM r
+      WHERE hostname IS NOT NULL AND date IS NOT NULL AND adwordsCustomerID IS NOT NULL
+        AND adwordsCampaignID IS NOT NULL AND adwordsAdGroupID IS NOT NULL GROUP BY ALL),
+lead AS (SELECT adwordsCustomerID, adwordsCampaignID, adwordsAdGroupID, date, arg_min(hostname, (-n, hostname)) AS hostname
+         FROM c GROUP BY ALL),
+w AS (SELECT *, lag(hostname) OVER (PARTITION BY adwordsCustomerID, adwordsCampaignID, adwordsAdGroupID ORDER BY date)
+                AS previous_host FROM lead)
+SELECT adwordsCustomerID, adwordsCampaignID, adwordsAdGroupID, date, previous_host, hostname
+FROM w WHERE previous_host IS NOT NULL AND previous_host <> hostname
+"""

@@ -84,6 +84,8 @@ CASES = [
     ("volume_alert_stream", jobs.volume_alert_stream, crm_export.VOLUME_ALERT_STREAM_SQL),
     ("reconcile_stream", jobs.reconcile_stream, reconcile.RECONCILE_CORRECTED_SQL),
     ("missed_paid_deals", jobs.missed_paid_deals, crm_reports.MISSED_PAID_DEALS_SQL),
+    ("view_freshness", jobs.view_freshness, ads_reports.VIEW_FRESHNESS_SQL),
+    ("ad_host_drift", jobs.ad_host_drift, ads_reports.AD_HOST_DRIFT_SQL),
     ("scan_table", steps.scan_table, steps.SCAN_TABLE_SQL),
     ("view_registry", steps.view_registry, steps.VIEW_REGISTRY_SQL),
     ("sink_load", steps.sink_load, steps.SINK_LOAD_SQL),
