@@ -7,15 +7,17 @@ worked out by hand from the rules in the module docstrings.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from crosstally.functions import expressions as X
-from crosstally.plans import alerts, reconcile
+from crosstally.plans import alerts, crm_reports, reconcile
 from crosstally.sources.schemas import CRM, GOOGLE_ADS, GOOGLE_ANALYTICS_RAW
-from crosstally.sources.tables import conform
+from crosstally.sources.tables import Inputs, conform
+from tests.conftest import data_root
 
 D = dt.date
 
@@ -171,3 +173,24 @@ def test_breach_band(spark, text, crm, ads, breach):
                                       ("20240230", None), ("2024/01/30", None), (None, None)])
 def test_report_date(spark, text, day):
     assert one(spark, X.report_date, text, "string") == day
+
+
+def test_outbox_on_a_day_the_volume_alert_fires(spark):
+    t = Inputs(spark, os.path.join(data_root(), "sf0.01"))
+    drop = crm_reports.daily_volume(t.crm).where("alert").orderBy("date").first()
+    assert drop is not None
+    as_of = drop.date + dt.timedelta(days=1)
+    stats = reconcile.reconcile(t.crm, t.google_analytics, t.google_ads, as_of)
+    volume = alerts.volume_check(t.crm, as_of)
+    assert volume.first().diff == drop.ratio and volume.first().alert
+    rows = alerts.outbox(alerts.digest(alerts.breaches(stats), as_of), volume, t.alert_recipients, as_of).collect()
+    by_rule = {}
+    for r in rows:
+        by_rule.setdefault(r.rule, set()).add(r.recipient)
+        assert r.subject == alerts.SUBJECT and r.as_of == as_of
+    expected = {}
+    for r in t.alert_recipients.where("active").collect():
+        expected.setdefault(r.rule, set()).add(r.recipient.strip().lower())
+    assert by_rule == expected
+    volume_body = [r.body for r in rows if r.rule == "volume"][0]
+    assert f"{drop.ratio:.1f}%" in volume_body
