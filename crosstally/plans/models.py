@@ -155,15 +155,19 @@ def em_attribution(spark: SparkSession, crm: DataFrame, ga: DataFrame, ads: Data
                     F.coalesce("crm_deals", F.lit(0)).cast("long").alias("crm_deals")))
 
 
-def gap_anomalies(stats: DataFrame, threshold: float = 3.5, accuracy: int = 10_000) -> DataFrame:
+def gap_anomalies(stats: DataFrame, threshold: float = 3.5, accuracy: int = 10_000,
+                  lasting_days: int = 2) -> DataFrame:
     """Score each site-day's ads-versus-CRM gap against the site's own history.
 
     The gap is log((ads + 1) / (crm + 1)). Per site, the median and the
     median absolute deviation (MAD) of the gap are learned with mergeable
     quantile sketches; the modified z-score 0.6745 * (gap - median) / MAD
-    marks a site-day as an incident when it reaches ``threshold``. Sites
+    marks a site-day as an anomaly when it reaches ``threshold``. Sites
     whose gap is steady (a standing attribution offset) thus stay quiet,
-    while a break from the site's own pattern is flagged.
+    while a break from the site's own pattern is flagged. ``run_days`` is
+    the length of the run of consecutive anomalous days ending on the day,
+    and ``incident`` marks runs of at least ``lasting_days``: a lasting
+    integration fault rather than one day of noise.
     """
     gap = F.log((F.col("ads_deals") + 1.0) / (F.col("crm_deals") + 1.0))
     scored = stats.select("hostname", "date", "crm_deals", "ads_deals", gap.alias("gap"))
@@ -171,8 +175,16 @@ def gap_anomalies(stats: DataFrame, threshold: float = 3.5, accuracy: int = 10_0
     spread = (scored.join(centre, "hostname")
               .groupBy("hostname").agg(F.percentile_approx(F.abs(F.col("gap") - F.col("median_gap")), 0.5,
                                                             accuracy).alias("mad")))
-    model = centre.join(spread, "hostname")
     z = F.when(F.col("mad") > 0, 0.6745 * (F.col("gap") - F.col("median_gap")) / F.col("mad"))
-    return (scored.join(model, "hostname")
-            .select("hostname", "date", "crm_deals", "ads_deals", "gap", "median_gap", "mad", z.alias("score"),
-                    F.coalesce(F.abs(z) >= threshold, F.lit(False)).alias("incident")))
+    flagged = (scored.join(centre.join(spread, "hostname"), "hostname")
+               .withColumn("score", z)
+               .withColumn("anomaly", F.coalesce(F.abs(F.col("score")) >= threshold, F.lit(False))))
+    by_day = W.partitionBy("hostname").orderBy("date")
+    runs = (flagged.where("anomaly")
+            .withColumn("island", F.date_sub("date", F.row_number().over(by_day).cast("int")))
+            .withColumn("run_days", F.row_number().over(W.partitionBy("hostname", "island").orderBy("date")))
+            .select("hostname", "date", "run_days"))
+    return (flagged.join(runs, ["hostname", "date"], "left")
+            .select("hostname", "date", "crm_deals", "ads_deals", "gap", "median_gap", "mad", "score", "anomaly",
+                    F.coalesce(F.col("run_days"), F.lit(0)).cast("int").alias("run_days"),
+                    (F.coalesce(F.col("run_days"), F.lit(0)) >= lasting_days).alias("incident")))

@@ -79,13 +79,17 @@ def test_forecast_matches_least_squares_by_brute_force(spark, small_dir):
 
 
 def test_gap_anomaly_flags_a_break_from_a_steady_pattern(spark):
-    # Made-up statistics: a site whose ads run steadily at half the CRM deals, then one day far off.
+    # Made-up statistics: a site whose ads run steadily at half the CRM deals, then one day far off
+    # and later two days in a row far off (a lasting fault).
     days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(30)]
     rows = [("steady.example", d, 10, 5.0 + (i % 3) * 0.5) for i, d in enumerate(days)]
     rows[20] = ("steady.example", days[20], 10, 60.0)
+    rows[25] = ("steady.example", days[25], 10, 60.0)
+    rows[26] = ("steady.example", days[26], 10, 60.0)
     stats = spark.createDataFrame(rows, "hostname string, date date, crm_deals long, ads_deals double")
-    flagged = [r.date for r in models.gap_anomalies(stats).where("incident").collect()]
-    assert flagged == [days[20]]
+    scored = models.gap_anomalies(stats)
+    assert sorted(r.date for r in scored.where("anomaly").collect()) == [days[20], days[25], days[26]]
+    assert [r.date for r in scored.where("incident").collect()] == [days[26]]
 
 
 def test_heavy_ad_groups_are_complete(spark, small_dir):
