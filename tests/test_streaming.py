@@ -89,3 +89,14 @@ def test_statistics_stream_matches_batch_for_any_interleaving(spark, odd_dir):
         stream_table(spark, folder, "google_ads", max_files_per_trigger=1),
         run_folder(spark, "test-stat-stream"))
     assert as_rows(got.collect()) == expected
+
+
+def test_hit_report_resumes_without_counting_twice(spark, odd_dir):
+    expected = as_rows(duck(odd_dir).execute(hits_report.HITS_STREAM_REPORT_SQL).fetchall())
+    folder, chunks = split_into_files(odd_dir, "hits", 4, seed=6, first=2)
+    views = Inputs(spark, odd_dir).report_views
+    out = run_folder(spark, "test-hit-resume")
+    hits_report.stream_report(spark, stream_table(spark, folder, "hits", max_files_per_trigger=1), views, out)
+    write_rest(folder, "hits", chunks, 2)
+    got = hits_report.stream_report(spark, stream_table(spark, folder, "hits", max_files_per_trigger=1), views, out)
+    assert as_rows(got.collect()) == expected
