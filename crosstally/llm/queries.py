@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.llm import leaks, packing, quality, repeats, simhash
+from crosstally.llm import language_model, languages, leaks, packing, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,13 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; every tenth by hash is never learned from."""
+    return language_model.score_texts(_table(spark, data_dir, "documents"), folds=10, held_out=0)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; every fourth by hash is never learned from."""
+    return languages.identify_languages(_table(spark, data_dir, "documents"), folds=4, held_out=2)
