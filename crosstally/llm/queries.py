@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.llm import language_model, languages, leaks, packing, quality, repeats, simhash
+from crosstally.llm import language_model, languages, leaks, packing, quality, repeats, simhash, warc
+from crosstally.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +47,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document; every fourth by hash is never learned from."""
     return languages.identify_languages(_table(spark, data_dir, "documents"), folds=4, held_out=2)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from archives that were written as one stream each and then split into members."""
+    folder = run_folder(spark, "warc")
+    written = warc.write_archives(_table(spark, data_dir, "pages"), f"{folder}/streams", least_revisit=0)
+    index = warc.normalise_archives(written, f"{folder}/streams", f"{folder}/members")
+    return warc.read_records(index, f"{folder}/members").drop("payload")
