@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.llm import language_model, languages, leaks, packing, quality, repeats, simhash, warc
+from crosstally.llm import language_model, languages, leaks, neighbours, packing, quality, repeats, simhash, warc
 from crosstally.session import run_folder
 
 
@@ -55,3 +55,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     written = warc.write_archives(_table(spark, data_dir, "pages"), f"{folder}/streams", least_revisit=0)
     index = warc.normalise_archives(written, f"{folder}/streams", f"{folder}/members")
     return warc.read_records(index, f"{folder}/members").drop("payload")
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return neighbours.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), least=0.9)
