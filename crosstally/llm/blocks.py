@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes of a block. A task holds one block and a few arrays of its size.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -25,3 +26,12 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
     blocks = max(1, -(-total // block_bytes))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")), total
+
+
+def pack_hashes(keys: np.ndarray) -> bytes:
+    """Sorted 64-bit hashes as differences, highest bytes first: those are mostly zero and compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).astype(">u8").view("u1").reshape(-1, 8).T.tobytes()
+
+
+def unpack_hashes(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, "u1").reshape(8, -1).T).view(">u8").ravel().cumsum(dtype="u8")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from crosstally.llm.blocks import in_blocks
+from crosstally.llm.blocks import in_blocks, pack_hashes, unpack_hashes
 from crosstally.llm.quality import in_training
 
 # What every word's count is raised by, and how many times the root's estimate counts in a state.
@@ -52,7 +52,7 @@ def _cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
 def _asked(keys: np.ndarray, counts: np.ndarray, buckets: int, block: int, pairs: bool) -> list[tuple]:
     """A row for each bucket: its range of the sorted hashes, with counts."""
     cuts = _cuts(keys, buckets)
-    return [(k, block, pairs, keys[a:b].tobytes(), counts[a:b].astype("i4").tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    return [(k, block, pairs, pack_hashes(keys[a:b]), counts[a:b].astype("i4").tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
@@ -61,7 +61,7 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
 
 def _summed(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """For each hash in ``rows`` the number of its sum, and the sums."""
-    keys = np.frombuffer(b"".join(rows["keys"]), "u8")
+    keys = np.concatenate([unpack_hashes(k) for k in rows["keys"]])
     where = np.unique(keys, return_inverse=True)[1]
     return where, np.bincount(where, np.frombuffer(b"".join(rows.counts), "i4")).astype("i8")
 

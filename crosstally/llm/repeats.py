@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.blocks import in_blocks
+from crosstally.llm.blocks import in_blocks, pack_hashes, unpack_hashes
 from crosstally.llm.suffixes import common_prefixes, suffix_array
 
 # Bytes of a repeated string, and of the grams that bring equal strings together.
@@ -16,8 +16,9 @@ GRAM = 20
 BEFORE = MATCH - GRAM
 SPAN = BEFORE + MATCH
 SLICE = 1 << 20
-# Text bytes for each bucket of gram hashes.
-BUCKET_BYTES = 24 << 20
+# Text bytes for each bucket of gram hashes, and bytes whose suffixes are sorted at a time.
+BUCKET_BYTES = 16 << 20
+SORTED_BYTES = 2 << 20
 NO_ID = np.iinfo("i8").max
 
 RULES = "bucket int, block int, kind int, a binary, b binary, c binary, d binary, e binary"
@@ -71,7 +72,8 @@ class Block:
         self.octets = np.frombuffer(b"".join(texts), "u1")
 
     def find(self) -> None:
-        room = np.repeat(self.ends, self.ends - self.starts) - np.arange(len(self.octets))
+        room = np.repeat(self.ends.astype("i4"), self.ends - self.starts)
+        room -= np.arange(len(room), dtype="i4")
         self.at, hashes = anchors(self.octets, room)
         self.doc = np.searchsorted(self.ends, self.at, "right")
         self.keys, self.key = np.unique(hashes, return_inverse=True)
@@ -81,8 +83,8 @@ class Block:
         return np.searchsorted((self.keys >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24), np.arange(buckets + 1))
 
 
-def _row(bucket: int, block: int, kind: int, *parts: np.ndarray) -> tuple:
-    return (bucket, block, kind, *(p.tobytes() for p in parts), *[b""] * (5 - len(parts)))
+def _row(bucket: int, block: int, kind: int, *parts: np.ndarray | bytes) -> tuple:
+    return (bucket, block, kind, *(p if isinstance(p, bytes) else p.tobytes() for p in parts), *[b""] * (5 - len(parts)))
 
 
 def _joined(parts: pd.Series, kind: str) -> np.ndarray:
@@ -93,17 +95,35 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["bucket", "block", "kind", "a", "b", "c", "d", "e"])
 
 
-def _content_order(spans: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``spans`` ordered by content and document, and for each the smallest document of its content."""
-    words = np.ascontiguousarray(spans).view("<u8")
-    mixed = np.zeros(len(words), "u8")
-    for k in range(words.shape[1]):
-        mixed = (mixed ^ words[:, k]) * np.uint64(0x9E3779B97F4A7C15)
+def _mixed(spans: np.ndarray) -> np.ndarray:
+    """A hash of each row; rows have a multiple of eight bytes."""
+    mixed = np.zeros(len(spans), "u8")
+    for word in np.ascontiguousarray(spans).view("<u8").T:
+        mixed = (mixed ^ word) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(31)
+    return mixed
+
+
+def _comparable(spans: np.ndarray) -> np.ndarray:
+    """Which of different ``spans`` may share ``MATCH`` bytes around their gram with another.
+
+    Such bytes begin 0 to 30 before the gram, so they hold the gram with the 20
+    bytes after it, the 20 before it, or 10 on either side.
+    """
+    kept = np.zeros(len(spans), bool)
+    for at in (BEFORE - 20, BEFORE - 10, BEFORE):
+        _, where, count = np.unique(_mixed(spans[:, at:at + GRAM + 20]), return_inverse=True, return_counts=True)
+        kept |= count[where] > 1
+    return kept
+
+
+def _content_order(spans: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``spans`` ordered by content and document; for each the smallest document of its content, and whether the content is new."""
+    words, mixed = np.ascontiguousarray(spans).view("<u8"), _mixed(spans)
     order = np.lexsort((docs, mixed))
     new = np.append(True, (mixed[order[1:]] != mixed[order[:-1]]) | (words[order[1:]] != words[order[:-1]]).any(1))
     least = docs[order[new.nonzero()[0]]][new.cumsum() - 1]
-    return order, least
+    return order, least, new
 
 
 def _search(spans: np.ndarray, lead: np.ndarray, size: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -168,11 +188,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         np.minimum.at(low, block.key, ids)
         np.maximum.at(high, block.key, ids)
         cuts = block.cuts(buckets)
-        return _frame([_row(k, rows.block.iloc[0], 0, block.keys[a:b], low[a:b] < high[a:b])
+        return _frame([_row(k, rows.block.iloc[0], 0, pack_hashes(block.keys[a:b]), low[a:b] < high[a:b])
                        for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, shared = _joined(rows.a, "u8"), _joined(rows.b, "?").copy()
+        keys, shared = np.concatenate([unpack_hashes(a) for a in rows.a]), _joined(rows.b, "?").copy()
         order = np.argsort(keys)
         twice = keys[order[1:]] == keys[order[:-1]]
         shared[order[1:][twice]] = shared[order[:-1][twice]] = True
@@ -195,7 +215,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         spans[part] *= (column >= lead[part, None]) & (column < (lead[part] + size[part].astype("i4"))[:, None])
         start = (at - BEFORE + lead - block.starts[doc]).astype("i4")
         ids = block.ids[doc]
-        order, least = _content_order(spans, ids)
+        order, least, _ = _content_order(spans, ids)
         copies, order = order[ids[order] > least], order[ids[order] == least]
         number = int(rows.block.iloc[0])
         out = [_row(number % buckets, number, 1, doc[copies].astype("i4"), start[copies], start[copies] + size[copies])]
@@ -204,7 +224,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
                 own = order[a:b]
-                out.append(_row(k, number, 0, spans[own], np.stack([lead[own], size[own]], 1), ids[own], doc[own].astype("i4"), start[own]))
+                out.append(_row(k, number, 0, spans[own], np.stack([lead[own], size[own], block.keys[key[own]].astype("u1")], 1), ids[own], doc[own].astype("i4"), start[own]))
         return _frame(out)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -212,13 +232,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         if not len(rows):
             return done
         spans = _joined(rows.a, "u1").reshape(-1, SPAN)
-        lead, size = _joined(rows.b, "u1").reshape(-1, 2).T.astype("i8")
+        lead, size, part = _joined(rows.b, "u1").reshape(-1, 3).T.astype("i8")
         ids, doc, start = _joined(rows.c, "i8"), _joined(rows.d, "i4"), _joined(rows.e, "i4")
         block = np.repeat(rows.block.to_numpy(), [len(d) // 4 for d in rows.d])
-        order, least = _content_order(spans, ids)
-        copies, own = order[ids[order] > least], order[ids[order] == least]
-        span, first, last = _search(spans[own], lead[own], size[own], ids[own])
-        span = own[span]
+        order, least, new = _content_order(spans, ids)
+        copies, own = order[ids[order] > least], order[new]
+        # Where the smallest document repeats a content, what covers it once covers it each time.
+        again = order[ids[order] == least]
+        times = np.diff(np.append(new[ids[order] == least].nonzero()[0], len(again)))
+        before = np.zeros(len(ids), "i8")
+        before[own] = times.cumsum() - times
+        count = np.zeros(len(ids), "i8")
+        count[own] = times
+        own = own[_comparable(spans[own])]
+        found = [(np.zeros(0, "i8"),) * 3]
+        parts = min(256, 1 + int(size[own].sum()) // SORTED_BYTES)
+        for k in range(parts):  # spans around equal grams are in the same part
+            these = own[part[own] % parts == k]
+            if len(these):
+                span, first, last = _search(spans[these], lead[these], size[these], ids[these])
+                found.append((these[span], first, last))
+        span, first, last = map(np.concatenate, zip(*found))
+        each = count[span]
+        at = np.repeat(before[span] - (each.cumsum() - each), each) + np.arange(each.sum())
+        span, first, last = again[at], np.repeat(first, each), np.repeat(last, each)
         to = np.append(block[copies], block[span])
         by = np.argsort(to, kind="stable")
         found = [np.append(doc[copies], doc[span])[by], np.append(start[copies], start[span] + first)[by].astype("i4"),
@@ -233,7 +270,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         change = np.zeros(len(block.octets) + 1, "i4")
         np.add.at(change, block.starts[doc] + _joined(found.b, "i4"), 1)
         np.add.at(change, block.starts[doc] + _joined(found.c, "i4"), -1)
-        gone = change[:-1].cumsum() > 0
+        gone = change[:-1].cumsum(dtype="i4") > 0
         out = []
         for k, (a, b) in enumerate(zip(block.starts, block.ends)):
             turns = np.diff(np.concatenate([[0], gone[a:b].view("i1"), [0]])).nonzero()[0].reshape(-1, 2)
