@@ -6,10 +6,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Stands for a null id in pandas, which would turn a column with nulls into inexact floats.
+NO_ID = (1 << 63) - 1
 # Text bytes of a block. A task holds one block and a few arrays of its size.
 BLOCK_BYTES = 8 << 20
 
 
+def filled(name: str) -> F.Column:
+    return F.coalesce(F.col(name).cast("long"), F.lit(NO_ID)).alias(name)
+
+
+def unfilled(name: str) -> F.Column:
+    return F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """UTF-8 bytes of all texts."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -20,11 +30,11 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
 
     A row's block follows from its content alone, so later passes over the
     documents meet the same blocks again, also after a lost executor. A null
-    text becomes empty. A text longer than a block still has one block.
+    text becomes empty and a null id ``NO_ID``. A text longer than a block still has one block.
     """
     total = text_bytes(docs)
     blocks = max(1, -(-total // block_bytes))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(filled("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")), total
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from crosstally.llm.blocks import in_blocks, pack_hashes, unpack_hashes
+from crosstally.llm.blocks import in_blocks, pack_hashes, unfilled, unpack_hashes
 from crosstally.llm.quality import in_training
 
 # What every word's count is raised by, and how many times the root's estimate counts in a state.
@@ -112,12 +112,11 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
     Blocks of documents ask for the counts of their own words and pairs, and
     buckets of hashes sum and answer them, so no task holds the whole model.
     """
-    parts, total = in_blocks(docs.withColumn("doc_id", F.col("doc_id").cast("long")))
+    parts, total = in_blocks(docs)
     buckets = max(1, -(-total // BUCKET_BYTES))
-    learned = in_training("doc_id", folds, held_out)
-    train_tokens, different = vocabulary(docs.where(learned), buckets)
+    train_tokens, different = vocabulary(docs.where(in_training(F.col("doc_id"), folds, held_out)), buckets)
     room = train_tokens + ADDED * (different + 1)
-    by_block = parts.withColumn("learned", learned).groupBy("block")
+    by_block = parts.withColumn("learned", in_training(unfilled("doc_id"), folds, held_out)).groupBy("block")
 
     def read(rows: pd.DataFrame) -> tuple[pd.DataFrame, Tokens, np.ndarray, np.ndarray, np.ndarray]:
         """The block's rows and tokens, the hash order of its words, and its pairs: hashes, and each token's."""
@@ -161,4 +160,4 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
 
     answers = by_block.applyInPandas(ask, ASKED).groupBy("bucket").applyInPandas(answer, ASKED)
     return by_block.cogroup(answers.groupBy("block")).applyInPandas(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumn("doc_id", unfilled("doc_id"))

@@ -87,7 +87,7 @@ def identify_languages(docs: DataFrame, folds: int = 4, held_out: int = 2) -> Da
     without letters is ``und`` with score 0, as is every text if nothing could be
     learned. Of equally near languages the first by name is taken.
     """
-    profiles = learn_profiles(docs.where(in_training("doc_id", folds, held_out) & F.col("lang").isNotNull() & F.col("text").isNotNull()))
+    profiles = learn_profiles(docs.where(in_training(F.col("doc_id"), folds, held_out) & F.col("lang").isNotNull() & F.col("text").isNotNull()))
     names = sorted(profiles)
     known = np.unique(np.concatenate([np.zeros(0, "i8"), *profiles.values()]))
     ranks = np.full((len(names), len(known) + 1), PROFILE)
@@ -114,5 +114,5 @@ def identify_languages(docs: DataFrame, folds: int = 4, held_out: int = 2) -> Da
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(lang, pa.string()), pa.array(score, pa.float64())],
                                   ["doc_id", "held_out", "lang_pred", "score"])
 
-    return (docs.select(F.col("doc_id").cast("long"), (~in_training("doc_id", folds, held_out)).alias("held_out"), "text")
+    return (docs.select(F.col("doc_id").cast("long"), (~in_training(F.col("doc_id"), folds, held_out)).alias("held_out"), "text")
             .mapInArrow(batches, "doc_id long, held_out boolean, lang_pred string, score double"))

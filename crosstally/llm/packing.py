@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.llm.blocks import filled, unfilled
 from crosstally.session import materialize, run_folder
 
 CAPACITY = 2048
@@ -212,8 +213,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
         rows["offset"] = rows.groupby("sequence_id").length.cumsum() - rows.length
         return rows.drop(columns="group")
 
-    part = pieces.where(F.col("length") < capacity).withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
+    part = pieces.where(F.col("length") < capacity).withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))).withColumn("doc_id", filled("doc_id"))
     packed = part.groupBy("group").applyInPandas(
-        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+        place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long").withColumn("doc_id", unfilled("doc_id"))
     full = pieces.where(F.col("length") == capacity)
     return packed.unionByName(full.withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}))

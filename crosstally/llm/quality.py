@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.llm.blocks import filled, unfilled
 from crosstally.session import materialize, run_folder
 
-# Labelled rows the model is fitted on at most: those with the smallest hashes of their id.
+# About how many labelled rows the model is fitted on at most, chosen by a hash of their id.
 SAMPLE_ROWS = 50_000
 KEEP_SCORE = 0.3
 BINS = 32
@@ -151,19 +152,20 @@ def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
 def learn(found: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> AdditiveModel:
     """Fit to the features ``found`` of documents with a ``quality`` label.
 
-    At most ``sample_rows`` rows are used, chosen by a hash of their id. Null
+    About ``sample_rows`` rows are used at most, chosen by a hash of their id. Null
     labels are left out; repeated label rows count once.
     """
     marked = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where("quality in (0, 1)").distinct()
-    rows = (found.join(marked, "doc_id").select("x", "quality", F.xxhash64("doc_id").alias("h"), "doc_id")
-            .orderBy("h", "doc_id", "quality").limit(sample_rows).select("x", "quality").toPandas())
+    share = min(1.0, sample_rows / max(1, marked.count()))
+    rows = (found.join(marked, "doc_id").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+            .select("x", "quality", "doc_id").toPandas().sort_values(["doc_id", "quality"]))
     x = np.array(rows.x.tolist(), float).reshape(-1, len(FEATURES))
     return fit(x, rows.quality.to_numpy(float))
 
 
-def in_training(doc_id: str, folds: int, held_out: int) -> F.Column:
+def in_training(doc_id: F.Column, folds: int, held_out: int) -> F.Column:
     """Whether a row's fold, the CRC-32 of its id's text, is not the held-out one; false for a null id."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds != held_out, F.lit(False))
+    return F.coalesce(F.crc32(doc_id.cast("string")) % folds != held_out, F.lit(False))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
@@ -176,16 +178,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     score of those. Only ``doc_id`` and ``text`` are read.
     """
     found = materialize(document_features(docs), f"{run_folder(docs.sparkSession, 'quality')}/features")
-    model = learn(found.where(in_training("doc_id", folds, held_out)), labels)
+    model = learn(found.where(in_training(F.col("doc_id"), folds, held_out)), labels)
 
     def batches(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in rows:
             if len(batch):
                 yield pd.DataFrame({"doc_id": batch.doc_id, "held_out": batch.held_out, "score": model.score(np.stack(batch.x))})
 
-    scored = found.select("doc_id", (~in_training("doc_id", folds, held_out)).alias("held_out"), "x")
+    scored = found.select(filled("doc_id"), (~in_training(F.col("doc_id"), folds, held_out)).alias("held_out"), "x")
     return (scored.mapInPandas(batches, "doc_id long, held_out boolean, score double")
-            .withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int")))
+            .withColumn("doc_id", unfilled("doc_id")).withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int")))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

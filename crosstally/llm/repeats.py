@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.blocks import in_blocks, pack_hashes, unpack_hashes
+from crosstally.llm.blocks import NO_ID, in_blocks, pack_hashes, unfilled, unpack_hashes
 from crosstally.llm.suffixes import common_prefixes, suffix_array
 
 # Bytes of a repeated string, and of the grams that bring equal strings together.
@@ -19,7 +19,6 @@ SLICE = 1 << 20
 # Text bytes for each bucket of gram hashes, and bytes whose suffixes are sorted at a time.
 BUCKET_BYTES = 16 << 20
 SORTED_BYTES = 2 << 20
-NO_ID = np.iinfo("i8").max
 
 RULES = "bucket int, block int, kind int, a binary, b binary, c binary, d binary, e binary"
 
@@ -64,8 +63,8 @@ class Block:
     """The documents of a block as one byte array, by ascending id, with their anchors."""
 
     def __init__(self, rows: pd.DataFrame):
-        self.rows = rows.assign(id=rows.doc_id.fillna(NO_ID).astype("i8")).sort_values(["id", "text"], ignore_index=True)
-        self.ids = self.rows.id.to_numpy()
+        self.rows = rows.sort_values(["doc_id", "text"], ignore_index=True)
+        self.ids = self.rows.doc_id.to_numpy()
         texts = [t.encode() for t in self.rows.text]
         self.ends = np.cumsum([len(t) for t in texts])
         self.starts = np.append(0, self.ends[:-1])
@@ -176,7 +175,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     3. Each bucket sorts the suffixes of its different spans and finds common
        prefixes of 50 bytes.
     """
-    parts, total = in_blocks(docs.withColumn("doc_id", F.col("doc_id").cast("long")))
+    parts, total = in_blocks(docs)
     buckets = max(1, -(-total // BUCKET_BYTES))
     by_block = parts.groupBy("block")
 
@@ -283,7 +282,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     pieces = by_block.cogroup(answers.groupBy("block")).applyInPandas(cut_out, RULES)
     found = pieces.groupBy("bucket").applyInPandas(compare, RULES)
     return by_block.cogroup(found.groupBy("block")).applyInPandas(
-        remove, "doc_id long, text string, n_bytes long, n_removed long, n_spans long, spans array<array<long>>, kept binary")
+        remove, "doc_id long, text string, n_bytes long, n_removed long, n_spans long, spans array<array<long>>, kept binary").withColumn("doc_id", unfilled("doc_id"))
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.llm.blocks import NO_ID, filled
 from crosstally.session import materialize, run_folder
 
 # Bytes of an archive before the next one is begun, and bytes copied at a time.
@@ -95,12 +96,12 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0) -> Dat
               .where("n > 1").drop("n"))
     first = F.when(F.col("first") < F.col("page_id"), F.col("first"))
     rows = (rows.join(copied, "sha1", "left").withColumn("first", first)
-            .select("page_id", "url", F.when(F.col("first").isNull(), F.col("html")).alias("html"), "sha1", "size", F.col("first").cast("string")))
+            .select(filled("page_id"), "url", F.when(F.col("first").isNull(), F.col("html")).alias("html"), "sha1", "size", F.col("first").cast("string")))
 
     def write(found: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = _place(folder)
         store.create_dir(path)
-        records = (record(None if pd.isna(r.page_id) else int(r.page_id), r.url, (r.html or "").encode(), r.size,
+        records = (record(None if r.page_id == NO_ID else r.page_id, r.url, (r.html or "").encode(), r.size,
                           base64.b32encode(bytes.fromhex(r.sha1)).decode(), None if r.first is None else int(r.first))
                    for batch in found for r in batch.itertuples())
         number, following = 0, next(records, None)
