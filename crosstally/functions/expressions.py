@@ -38,7 +38,7 @@ def url_host(url: str | Column) -> Column:
 
 def is_digits(c: str | Column) -> Column:
     """True when the text is one or more ASCII digits; False for NULL."""
-    return F.coalesce(col_of(c).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(col_of(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def digits_to_long(c: str | Column) -> Column:
@@ -52,14 +52,14 @@ def strict_long(c: str | Column, what: str) -> Column:
     c = col_of(c)
     text = strip_ws(c)
     return F.when(c.isNull(), F.lit(None).cast("long")).when(
-        text.rlike("^[+-]?[0-9]+$"), text.cast("long")
+        text.rlike(r"^[+-]?[0-9]+\z"), text.cast("long")
     ).otherwise(F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), c)).cast("long"))
 
 
 def compact_date(c: str | Column) -> Column:
     """Date from 'yyyyMMdd' text; NULL unless it is a valid calendar date."""
     c = col_of(c)
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def report_date(c: str | Column) -> Column:
@@ -67,7 +67,7 @@ def report_date(c: str | Column) -> Column:
     c = col_of(c)
     return F.coalesce(
         compact_date(c),
-        F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd")),
+        F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd")),
     )
 
 

@@ -105,8 +105,8 @@ def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(run_folder(spark, "ingest"))
     rows = ingest.daily_report(hits, views, as_of)
     ingest.append_report(spark, rows, wh.google_analytics)
-    day = ingest.hits_in_days(hits, as_of - dt.timedelta(days=1), as_of - dt.timedelta(days=1))
-    ingest.write_status(spark, ingest.view_status(day, views), wh.view_status)
+    day = as_of - dt.timedelta(days=1)
+    ingest.write_status(spark, ingest.view_status(ingest.hits_in_days(hits, day, day), views, day), wh.view_status)
     return ingest.read_report(spark, wh.google_analytics)
 
 

@@ -136,8 +136,8 @@ def outbox(digest_row: DataFrame, volume_row: DataFrame, recipients: DataFrame,
 
 
 def write_outbox(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
-    """Replace the run date's messages in the outbox and return them as stored."""
-    sink.replace_partitions(spark, messages.select(*OUTBOX.fieldNames()), path, ["as_of"])
+    """Replace the run date's messages of the same rules in the outbox and return all stored ones."""
+    sink.replace_partitions(spark, messages.select(*OUTBOX.fieldNames()), path, ["as_of", "rule"])
     return sink.read_table(spark, path, OUTBOX)
 
 

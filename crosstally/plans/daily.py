@@ -59,7 +59,7 @@ def ingest_day(spark: SparkSession, hits: DataFrame, views: DataFrame, as_of: dt
     rows = ingest.daily_report(hits, views, as_of)
     ingest.replace_report_days(spark, rows, wh.google_analytics)
     day_hits = ingest.hits_in_days(hits, day, day)
-    ingest.write_status(spark, ingest.view_status(day_hits, views), wh.view_status)
+    ingest.write_status(spark, ingest.view_status(day_hits, views, day), wh.view_status)
     return ingest.read_report(spark, wh.google_analytics).where(F.col("date") == date_lit(day))
 
 

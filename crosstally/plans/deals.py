@@ -57,8 +57,8 @@ def merge_export(spark: SparkSession, crm: DataFrame, table_path: str, state_pat
     table cannot be read and overwritten in one job. Each rewritten deal row
     carries the export time of the merge that wrote it (``merged_until``),
     and the state file is written last: if a run dies after rewriting some
-    buckets, the rerun sees which buckets already hold this merge and skips
-    them, so no record is counted twice.
+    buckets, the next run merges into each bucket only what was exported after
+    the bucket's own last merge, so no record is counted twice.
     """
     reached = last_merged(spark, state_path)
     fresh = crm if reached is None else crm.where(F.col("exported_at") > F.lit(reached))
@@ -69,8 +69,10 @@ def merge_export(spark: SparkSession, crm: DataFrame, table_path: str, state_pat
             merged = incoming.withColumn("merged_until", F.lit(newest))
         else:
             current = spark.read.parquet(table_path).select(*DEAL_COLUMNS, "merged_until", "bucket")
-            done = current.where(F.col("merged_until") >= F.lit(newest)).select("bucket").distinct()
-            incoming = incoming.join(done, "bucket", "left_anti")
+            reached_by = current.groupBy("bucket").agg(F.max("merged_until").alias("until"))
+            unseen = (fresh.withColumn("bucket", _bucket()).join(reached_by, "bucket", "left")
+                      .where(F.col("until").isNull() | (F.col("exported_at") > F.col("until"))))
+            incoming = latest_per_deal(unseen).withColumn("bucket", _bucket())
             touched = incoming.select("bucket").distinct()
             in_play = current.join(touched, "bucket", "left_semi").drop("bucket", "merged_until")
             merged = (_merge_rows(in_play, incoming.drop("bucket"))

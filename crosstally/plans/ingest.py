@@ -70,33 +70,34 @@ def registry(views: DataFrame) -> DataFrame:
 
 
 def conversion_report(hits: DataFrame, views: DataFrame, first: dt.date | None = None,
-                      last: dt.date | None = None, dimensions: list[str] | None = None,
+                      last: dt.date | None = None, dimensions: str | list[str] | None = None,
                       filters: dict[str, str] | Column | None = None, keep_view: bool = False,
-                      metric: str = "totalEvents") -> DataFrame:
-    """Summed events by dimensions, for registered views and a day range.
+                      metrics: str | list[str] = "totalEvents") -> DataFrame:
+    """Summed metrics by dimensions (one name or a list of either), for registered views and a day range.
 
     A view listed k times in the registry contributes its rows k times;
-    unlisted views give nothing. Repeated dimension names collapse. With
+    unlisted views give nothing, nor do hits of impossible days. Repeated dimension names collapse. With
     ``keep_view`` the rows stay per view; otherwise views are dropped and
     equal rows of different views all stay (``dimensions`` defaults to the
     eight report dimensions) or are summed (an explicit dimension list).
     """
+    dimensions, metrics = ([x] if isinstance(x, str) else x for x in (dimensions, metrics))
     dims = list(dict.fromkeys(dimensions or REPORT_DIMENSIONS))
     per_row = dimensions is None
     scoped = hits_in_days(hits, first, last)
     wanted = scoped.where(filter_condition(PAID_FILTERS if filters is None else filters))
     group = ["viewId", "date"] + [d for d in dims if d != "date"]
-    partial = wanted.groupBy(*group).agg(F.sum(digits_to_long(metric)).alias(metric))
+    partial = wanted.groupBy(*group).agg(*(F.sum(digits_to_long(m)).alias(m) for m in metrics))
     # The failed pairs are few (at most views x days); adaptive execution measures
     # them after their shuffle and broadcasts them, without a separate counting scan.
     usable = partial.join(failed_view_days(scoped), ["viewId", "date"], "left_anti")
     listed = usable.join(registry(views), "viewId")
-    typed = listed.withColumn("date", compact_date("date"))
+    typed = listed.withColumn("date", compact_date("date")).where(F.col("date").isNotNull())
     if keep_view:
-        return typed.select("viewId", *dims, F.col(metric).cast("long").alias(metric))
+        return typed.select("viewId", *dims, *metrics)
     if per_row:
-        return typed.select(*dims, F.col(metric).cast("long").alias(metric))
-    return typed.groupBy(*dims).agg(F.sum(metric).cast("long").alias(metric))
+        return typed.select(*dims, *metrics)
+    return typed.groupBy(*dims).agg(*(F.sum(m).alias(m) for m in metrics))
 
 
 def daily_report(hits: DataFrame, views: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -113,17 +114,18 @@ def backfill_report(hits: DataFrame, views: DataFrame, first: dt.date | str | No
     return conversion_report(hits, views, first, last).select(*ANALYTICS_REPORT.fieldNames())
 
 
-def view_status(hits: DataFrame, views: DataFrame) -> DataFrame:
+def view_status(hits: DataFrame, views: DataFrame, day: dt.date | None = None) -> DataFrame:
     """Per registered view and calendar day: hits, bad hits, status, listing count.
 
-    Days run from the smallest to the largest hit date. The grid is built by
-    exploding each registered view's day range, not by a cross join.
+    Days run from the smallest to the largest hit date; with ``day`` only that
+    day counts, and a view without hits on it is empty.
     """
     typed = hits.select("viewId", compact_date("date").alias("date"),
                         (~is_digits("totalEvents")).alias("bad"))
     counts = typed.groupBy("viewId", "date").agg(
         F.count(F.lit(1)).alias("hits"), F.count_if("bad").alias("bad_hits"))
-    span = typed.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    first, last = (F.min("date"), F.max("date")) if day is None else (F.lit(day), F.lit(day))
+    span = counts.agg(first.alias("first"), last.alias("last"))
     listed = views.groupBy("viewId").agg(F.count(F.lit(1)).alias("listed"))
     grid = (listed.withColumn("k", F.lit(1)).join(span.withColumn("k", F.lit(1)), "k")
             .where(F.col("first").isNotNull())

@@ -74,9 +74,11 @@ def volume_forecast(spark: SparkSession, crm: DataFrame, as_of: dt.date | str,
         F.count(F.lit(1)).alias("n"),
         F.array(*[F.sum(xi * xj) for xi in x for xj in x]).alias("xtx"),
         F.array(*[F.sum(xi * y) for xi in x]).alias("xty"))
-    actual = series.where(F.col("date") == date_lit(target)).select(
-        "hostname", F.col("rows").alias("actual"),
-        F.array(*_features(F.col("t"), F.dayofweek("date"))).alias("x0"))
+    # Every site has a row for yesterday, also when the export has none: then the actual count is 0.
+    actual = series.groupBy("hostname", "first").agg(
+        F.coalesce(F.sum(F.when(F.col("date") == date_lit(target), F.col("rows"))), F.lit(0)).alias("actual")).select(
+        "hostname", "actual",
+        F.array(*_features(F.datediff(date_lit(target), "first"), F.dayofweek(date_lit(target)))).alias("x0"))
     solve = F.pandas_udf(_normal_equation_solver(N_FEATURES), T.DoubleType())
     fitted = actual.join(sums, "hostname", "left")
     predicted = F.when(F.col("n") >= MIN_TRAINING_DAYS,

@@ -48,37 +48,35 @@ def check_schema(spark: SparkSession, path: str, df: DataFrame) -> None:
                              f"table has {current.simpleString()}")
 
 
-def _writer(df: DataFrame, partition_by: list[str] | None, compact: bool):
-    """A writer that, for ``compact`` tables, sends each partition's rows to one task.
+def _writer(df: DataFrame, partition_by: list[str] | None):
+    """A writer that gathers each partition's rows in files of a good size.
 
-    Result tables (statistics, reports, statuses, outboxes) hold a small
-    aggregate per partition value, so one file per partition beats one file
-    per task per partition. Raw-size tables keep the input's parallelism.
+    Adaptive execution splits a partition value with many rows over several
+    tasks and writes one with few rows as a single file.
     """
-    if partition_by and compact:
-        df = df.repartition(*partition_by)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  compact: bool = True) -> None:
-    _writer(df, partition_by, compact).mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    _writer(df, partition_by).mode("overwrite").parquet(path)
 
 
 def append_rows(spark: SparkSession, df: DataFrame, path: str,
-                partition_by: list[str] | None = None, compact: bool = True) -> None:
+                partition_by: list[str] | None = None) -> None:
     check_schema(spark, path, df)
-    _writer(df, partition_by, compact).mode("append").parquet(path)
+    _writer(df, partition_by).mode("append").parquet(path)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
-                       partition_by: list[str], compact: bool = True) -> None:
+                       partition_by: list[str]) -> None:
     """Replace only the partitions that ``df`` has rows for."""
     check_schema(spark, path, df)
-    (_writer(df, partition_by, compact).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .parquet(path))
 
 

@@ -33,8 +33,8 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def group_key(keys: list[str]) -> F.Column:
-    """One exact, NULL-aware text key for a group of columns."""
-    return F.to_json(F.struct(*keys))
+    """One exact, NULL-aware text key for a group of columns, timestamps to the microsecond."""
+    return F.to_json(F.struct(*keys), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition: str) -> None:
