@@ -47,13 +47,16 @@ def digits_to_long(c: str | Column) -> Column:
     return F.when(is_digits(c), c.try_cast("long"))
 
 
+def if_integer(c: str | Column, value: str | Column, what: str) -> Column:
+    """``value`` where the text ``c`` is an integer or NULL; the query fails on any other text."""
+    c = col_of(c)
+    return F.when(c.isNull() | strip_ws(c).rlike(r"^[+-]?[0-9]+\z"), col_of(value)).otherwise(
+        F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), c)))
+
+
 def strict_long(c: str | Column, what: str) -> Column:
     """Integer text as a 64-bit integer; the query fails on any other text."""
-    c = col_of(c)
-    text = strip_ws(c)
-    return F.when(c.isNull(), F.lit(None).cast("long")).when(
-        text.rlike(r"^[+-]?[0-9]+\z"), text.cast("long")
-    ).otherwise(F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), c)).cast("long"))
+    return if_integer(c, strip_ws(c).cast("long"), what)
 
 
 def compact_date(c: str | Column) -> Column:

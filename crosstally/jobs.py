@@ -20,7 +20,7 @@ from crosstally.plans import ads_reports, alerts, crm_reports, daily, deals, ing
 from crosstally.plans import statistics_reports as stat_reports
 from crosstally.plans import reconcile as rec
 from crosstally.plans.daily import Warehouse
-from crosstally.session import run_folder, workspace
+from crosstally.session import materialize, run_folder, workspace
 from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import STATISTICS, VIEW_STATUS
 from crosstally.sources.tables import Inputs
@@ -66,7 +66,8 @@ def discrepancy_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     crm = t.crm
     as_of = rec.default_as_of(crm)
     stats = rec.reconcile(crm, t.google_analytics, t.google_ads, as_of)
-    digest = alerts.digest(alerts.breaches(stats), as_of).checkpoint()
+    breaches = materialize(alerts.breaches(stats), run_folder(spark, "breaches") + "/discrepancy_breaches")
+    digest = alerts.digest(breaches, as_of).checkpoint()
     empty_volume = alerts.volume_check(crm, as_of).where(F.lit(False))
     alerts.write_outbox(spark, alerts.outbox(digest, empty_volume, t.alert_recipients, as_of),
                         run_folder(spark, "outbox") + "/outbox")
@@ -92,7 +93,8 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     crm = t.crm
     as_of = rec.default_as_of(crm)
     stats = rec.reconcile(crm, t.google_analytics, t.google_ads, as_of)
-    messages = alerts.outbox(alerts.digest(alerts.breaches(stats), as_of),
+    breaches = materialize(alerts.breaches(stats), run_folder(spark, "breaches") + "/discrepancy_breaches")
+    messages = alerts.outbox(alerts.digest(breaches, as_of),
                              alerts.volume_check(crm, as_of), t.alert_recipients, as_of)
     return alerts.write_outbox(spark, messages, run_folder(spark, "outbox") + "/outbox")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.expressions import ad_key, report_date, strict_long
+from crosstally.functions.expressions import ad_key, if_integer, report_date, strict_long
 
 GA_TRIPLE = ["adwordsCustomerID", "adwordsCampaignID", "adwordsAdGroupID"]
 ADS_TRIPLE = ["external_customer_id", "campaign_id", "ad_group_id"]
@@ -16,11 +16,16 @@ def typed_report(ga: DataFrame) -> DataFrame:
 
     Dates in either stored format are parsed; counts that are not integers
     stop the query, because a silently dropped count would skew every gap.
+    Site and date depend on that check too, as joins filter out rows without
+    them before their count is read.
     """
+    date = report_date("date") if dict(ga.dtypes)["date"] == "string" else F.col("date")
+    if dict(ga.dtypes)["totalEvents"] != "string":
+        return ga.withColumns({"date": date, "totalEvents": F.col("totalEvents").cast("long")})
     return ga.withColumns({
-        "date": report_date("date") if dict(ga.dtypes)["date"] == "string" else F.col("date"),
-        "totalEvents": strict_long("totalEvents", "totalEvents")
-        if dict(ga.dtypes)["totalEvents"] == "string" else F.col("totalEvents").cast("long"),
+        "date": if_integer("totalEvents", date, "totalEvents"),
+        "hostname": if_integer("totalEvents", "hostname", "totalEvents"),
+        "totalEvents": strict_long("totalEvents", "totalEvents"),
     })
 
 

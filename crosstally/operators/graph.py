@@ -5,13 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.operators.sizing import bounded_broadcast
 from crosstally.session import materialize, run_folder
 
-# Most host labels broadcast to the edge join: sites, not rows, so a hot host's
-# edges never gather in one task of a shuffle join.
-MAX_HOSTS = 1_000_000
-
 
 def connected_components(spark: SparkSession, hosts: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every host with the smallest host name of its connected part.
@@ -19,18 +14,20 @@ def connected_components(spark: SparkSession, hosts: DataFrame, edges: DataFrame
     ``hosts`` has a ``hostname`` column (every node, linked or not);
     ``edges`` has ``hostname`` and ``ad_group``. Labels spread by minimum
     in rounds: each ad group takes the smallest label of its hosts, each
-    host the smallest label of its groups, until no label changes. Every
+    host the smallest label of its groups, until no label changes. The edges are
+    stored once, without repeats. Every
     round is two aggregates and joins over the edge list, and its result is
     written to the shared workspace and read back, so plans stay small and a
     lost executor recomputes only the last round. The number of rounds grows with
     the graph's diameter, not its size.
     """
     folder = run_folder(spark, "components")
+    edges = materialize(edges.select("hostname", "ad_group").distinct(), f"{folder}/edges")
     labels = materialize(hosts.select("hostname", F.col("hostname").alias("cluster")), f"{folder}/labels_0")
     rounds = 0
     while True:
         rounds += 1
-        group_labels = (edges.join(bounded_broadcast(labels, MAX_HOSTS), "hostname")
+        group_labels = (edges.join(labels, "hostname")
                         .groupBy("ad_group").agg(F.min("cluster").alias("g_cluster")))
         offered = (edges.join(group_labels, "ad_group")
                    .groupBy("hostname").agg(F.min("g_cluster").alias("offer")))

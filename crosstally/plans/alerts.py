@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from crosstally.functions.expressions import (
     as_date, date_lit, parse_percent, ratio_percent, strip_ws,
 )
-from crosstally.operators.sizing import bounded_broadcast
 from crosstally.plans.reconcile import RECONCILE_SQL, STAT_COLUMNS
 from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import OUTBOX
@@ -23,8 +22,6 @@ SUBJECT = "CRM & Ads Integration Alerting"
 DIGEST_HEADING = "Integration problems as of "
 VOLUME_TEMPLATE = ("Yesterday's CRM export holds %.1f%% of the previous day's rows; "
                    "check the integration.")
-# Most recipients a rule may have before the outbox join stops broadcasting them.
-MAX_RECIPIENTS = 10_000
 
 
 def breach_flag(stats: DataFrame, tolerance: float = 10.0):
@@ -119,8 +116,7 @@ def outbox(digest_row: DataFrame, volume_row: DataFrame, recipients: DataFrame,
     """One message per active recipient of each rule that has something to say.
 
     The discrepancy digest always goes out; the volume message only when the
-    volume check alerts. Messages join recipients on the rule, with the
-    recipient list broadcast only while its size stays under a fixed bound.
+    volume check alerts.
     """
     as_of = as_date(as_of)
     messages = digest_row.select(F.lit("discrepancy").alias("rule"), "body").unionByName(
@@ -128,8 +124,7 @@ def outbox(digest_row: DataFrame, volume_row: DataFrame, recipients: DataFrame,
             F.lit("volume").alias("rule"),
             F.format_string(VOLUME_TEMPLATE, F.col("diff")).alias("body"))
     )
-    people = bounded_broadcast(active_recipients(recipients), MAX_RECIPIENTS)
-    return messages.join(people, "rule").select(
+    return messages.join(active_recipients(recipients), "rule").select(
         date_lit(as_of).alias("as_of"), "rule", "recipient",
         F.lit(SUBJECT).alias("subject"), "body",
     )

@@ -3,6 +3,7 @@
 Tables under ``warehouse``:
 
 * ``google_analytics``: the stored conversion report, partitioned by date
+* ``report_seed_begun``, ``report_seed_done``: markers of the report's first load
 * ``view_status``: per view and day, whether the report could be built
 * ``statistics``: the reconciliation, replaced as a whole each run
 * ``discrepancy_breaches``: the full breach table of the last run
@@ -20,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.expressions import as_date, date_lit
-from crosstally.plans import alerts, ingest, reconcile, validate
+from crosstally.operators.analytics import typed_report
+from crosstally.plans import alerts, ingest, reconcile
 from crosstally.sinks import tables as sink
-from crosstally.sources.schemas import STATISTICS
+from crosstally.sources.schemas import ANALYTICS_REPORT, STATISTICS
 
 
 class Warehouse:
@@ -40,11 +42,21 @@ class Warehouse:
 def seed_report(spark: SparkSession, ga_raw: DataFrame, wh: Warehouse) -> None:
     """Create the stored report from an existing export, once.
 
-    Rows whose date or count does not parse go to the report quarantine.
-    An existing stored report is left as it is.
+    A count that is not an integer stops the run, as it stops the reconciliation;
+    rows without a readable date are kept without one. An existing stored report
+    is left as it is, unless a run began to seed it and stopped before the end:
+    small marker tables are written before and after the rows.
     """
-    if sink.existing_schema(spark, wh.google_analytics) is None:
-        validate.load_report(spark, ga_raw, wh.google_analytics, wh.google_analytics_quarantine)
+    def exists(path: str) -> bool:
+        return sink.existing_schema(spark, path) is not None
+
+    begun = exists(wh.report_seed_begun)
+    if exists(wh.report_seed_done) or exists(wh.google_analytics) and not begun:
+        return
+    marker = spark.range(1)
+    sink.replace_table(marker, wh.report_seed_begun)
+    sink.replace_table(typed_report(ga_raw).select(*ANALYTICS_REPORT.fieldNames()), wh.google_analytics, ["date"])
+    sink.replace_table(marker, wh.report_seed_done)
 
 
 def ingest_day(spark: SparkSession, hits: DataFrame, views: DataFrame, as_of: dt.date | str,

@@ -19,14 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.expressions import (
-    CONVERSION_CATEGORY, PAID_MEDIUM, as_date, compact_date, day_text, digits_to_long, is_digits,
+    CONVERSION_CATEGORY, PAID_MEDIUM, as_date, compact_date, date_lit, day_text, digits_to_long, is_digits,
 )
-from crosstally.operators.sizing import bounded_broadcast
+from crosstally.session import materialize, run_folder
 from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import ANALYTICS_REPORT, REPORT_DIMENSIONS
 
-# Most registry rows the view join broadcasts; a registry lists views, not hits.
-MAX_VIEWS = 100_000
 PAID_FILTERS = {"eventCategory": CONVERSION_CATEGORY, "sourceMedium": PAID_MEDIUM}
 
 
@@ -65,8 +63,8 @@ def failed_view_days(hits: DataFrame) -> DataFrame:
 
 
 def registry(views: DataFrame) -> DataFrame:
-    """The view registry, duplicates kept, broadcast while it is small."""
-    return bounded_broadcast(views.select("viewId"), MAX_VIEWS)
+    """The view registry, duplicates kept."""
+    return views.select("viewId")
 
 
 def conversion_report(hits: DataFrame, views: DataFrame, first: dt.date | None = None,
@@ -118,18 +116,22 @@ def view_status(hits: DataFrame, views: DataFrame, day: dt.date | None = None) -
     """Per registered view and calendar day: hits, bad hits, status, listing count.
 
     Days run from the smallest to the largest hit date; with ``day`` only that
-    day counts, and a view without hits on it is empty.
+    day counts, and a view without hits on it is empty. The counts per view and day
+    are stored first, so the hits are scanned once.
     """
     typed = hits.select("viewId", compact_date("date").alias("date"),
                         (~is_digits("totalEvents")).alias("bad"))
     counts = typed.groupBy("viewId", "date").agg(
         F.count(F.lit(1)).alias("hits"), F.count_if("bad").alias("bad_hits"))
-    first, last = (F.min("date"), F.max("date")) if day is None else (F.lit(day), F.lit(day))
-    span = counts.agg(first.alias("first"), last.alias("last"))
     listed = views.groupBy("viewId").agg(F.count(F.lit(1)).alias("listed"))
-    grid = (listed.withColumn("k", F.lit(1)).join(span.withColumn("k", F.lit(1)), "k")
-            .where(F.col("first").isNotNull())
-            .select("viewId", "listed", F.explode(F.sequence("first", "last")).alias("date")))
+    if day is None:
+        counts = materialize(counts, f"{run_folder(hits.sparkSession, 'view-status')}/counts")
+        span = counts.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+        grid = (listed.withColumn("k", F.lit(1)).join(span.withColumn("k", F.lit(1)), "k")
+                .where(F.col("first").isNotNull())
+                .select("viewId", "listed", F.explode(F.sequence("first", "last")).alias("date")))
+    else:
+        grid = listed.withColumn("date", date_lit(day))
     out = grid.join(counts, ["viewId", "date"], "left").select(
         "viewId", "date",
         F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),

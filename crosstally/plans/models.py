@@ -98,7 +98,8 @@ def em_attribution(spark: SparkSession, crm: DataFrame, ga: DataFrame, ads: Data
     proportion to share x the site's CRM deals that day (the expected deals
     explained), and each share is re-estimated as the group's allocated
     total over its total conversions. Rounds stop when no share moves by
-    more than ``tolerance``; ``max_rounds`` bounds a non-converging run.
+    more than ``tolerance``, or after ``max_rounds``: then ``converged`` is false
+    in every row.
     Groups without a site go to a NULL host, so totals are conserved.
 
     The candidate table (ad group, day, site, conversions, CRM deals) is
@@ -120,14 +121,14 @@ def em_attribution(spark: SparkSession, crm: DataFrame, ga: DataFrame, ads: Data
                      F.coalesce(F.col("w") / F.nullif(F.sum("w").over(group_weight), F.lit(0)),
                                 F.lit(1.0) / F.count(F.lit(1)).over(group_weight)).alias("share")),
         f"{folder}/shares_0")
-    conv = ads.groupBy(*ADS_TRIPLE, "date").agg(F.sum(F.coalesce("conversions", F.lit(0.0))).alias("conv"))
+    conv = (ads.groupBy(*ADS_TRIPLE, "date").agg(F.sum(F.coalesce("conversions", F.lit(0.0))).alias("conv"))
+            .withColumn("g", F.sum("conv").over(group_weight)))
     deals = crm_ops.site_day_deals(crm_ops.paid_deals(crm)).select("hostname", "date", "crm_deals")
     base = materialize(
         conv.join(share.select(*ADS_TRIPLE, "hostname"), ADS_TRIPLE)
         .join(deals, ["hostname", "date"], "left")
-        .select(*ADS_TRIPLE, "date", "hostname", "conv",
-                F.coalesce(F.col("crm_deals"), F.lit(0)).cast("double").alias("crm"),
-                F.sum("conv").over(group_weight).alias("g")),
+        .select(*ADS_TRIPLE, "date", "hostname", "conv", "g",
+                F.coalesce(F.col("crm_deals"), F.lit(0)).cast("double").alias("crm")),
         f"{folder}/candidates")
     day = W.partitionBy(*ADS_TRIPLE, "date")
 
@@ -138,6 +139,7 @@ def em_attribution(spark: SparkSession, crm: DataFrame, ga: DataFrame, ads: Data
         return scored.withColumn("alloc", F.col("conv") * F.when(z > 0, F.col("score") / z)
                                  .otherwise(F.col("share") / s))
 
+    converged = False
     for rounds in range(1, max_rounds + 1):
         sums = allocate(share).groupBy(*ADS_TRIPLE, "hostname").agg(
             F.sum("alloc").alias("a"), F.first("g").alias("g"), F.first("share").alias("old"))
@@ -146,7 +148,8 @@ def em_attribution(spark: SparkSession, crm: DataFrame, ga: DataFrame, ads: Data
                                           F.abs(new - F.col("old")).alias("moved")),
                               f"{folder}/shares_{rounds}")
         share = updated.select(*ADS_TRIPLE, "hostname", "share")
-        if updated.where(F.col("moved") > tolerance).limit(1).count() == 0:
+        converged = updated.where(F.col("moved") > tolerance).isEmpty()
+        if converged:
             break
     placed = allocate(share).groupBy("hostname", "date").agg(F.sum("alloc").alias("em_conversions"))
     orphan = (conv.join(share.select(*ADS_TRIPLE).distinct(), ADS_TRIPLE, "left_anti")
@@ -154,7 +157,8 @@ def em_attribution(spark: SparkSession, crm: DataFrame, ga: DataFrame, ads: Data
               .select(F.lit(None).cast("string").alias("hostname"), "date", "em_conversions"))
     return (placed.unionByName(orphan).join(deals, ["hostname", "date"], "left")
             .select("hostname", "date", "em_conversions",
-                    F.coalesce("crm_deals", F.lit(0)).cast("long").alias("crm_deals")))
+                    F.coalesce("crm_deals", F.lit(0)).cast("long").alias("crm_deals"),
+                    F.lit(converged).alias("converged")))
 
 
 def gap_anomalies(stats: DataFrame, threshold: float = 3.5, accuracy: int = 10_000,
@@ -164,7 +168,9 @@ def gap_anomalies(stats: DataFrame, threshold: float = 3.5, accuracy: int = 10_0
     The gap is log((ads + 1) / (crm + 1)). Per site, the median and the
     median absolute deviation (MAD) of the gap are learned with mergeable
     quantile sketches; the modified z-score 0.6745 * (gap - median) / MAD
-    marks a site-day as an anomaly when it reaches ``threshold``. Sites
+    marks a site-day as an anomaly when it reaches ``threshold``. Where more
+    than half of a site's gaps are equal, the MAD is 0 and the mean absolute
+    deviation takes its place (gap - median over 1.2533 times it). Sites
     whose gap is steady (a standing attribution offset) thus stay quiet,
     while a break from the site's own pattern is flagged. ``run_days`` is
     the length of the run of consecutive anomalous days ending on the day,
@@ -174,10 +180,11 @@ def gap_anomalies(stats: DataFrame, threshold: float = 3.5, accuracy: int = 10_0
     gap = F.log((F.col("ads_deals") + 1.0) / (F.col("crm_deals") + 1.0))
     scored = stats.select("hostname", "date", "crm_deals", "ads_deals", gap.alias("gap"))
     centre = scored.groupBy("hostname").agg(F.percentile_approx("gap", 0.5, accuracy).alias("median_gap"))
-    spread = (scored.join(centre, "hostname")
-              .groupBy("hostname").agg(F.percentile_approx(F.abs(F.col("gap") - F.col("median_gap")), 0.5,
-                                                            accuracy).alias("mad")))
-    z = F.when(F.col("mad") > 0, 0.6745 * (F.col("gap") - F.col("median_gap")) / F.col("mad"))
+    off = F.col("gap") - F.col("median_gap")
+    spread = scored.join(centre, "hostname").groupBy("hostname").agg(
+        F.percentile_approx(F.abs(off), 0.5, accuracy).alias("mad"), F.avg(F.abs(off)).alias("mean_off"))
+    z = (F.when(F.col("mad") > 0, 0.6745 * off / F.col("mad"))
+         .when(F.col("mean_off") > 0, off / (1.2533 * F.col("mean_off"))))
     flagged = (scored.join(centre.join(spread, "hostname"), "hostname")
                .withColumn("score", z)
                .withColumn("anomaly", F.coalesce(F.abs(F.col("score")) >= threshold, F.lit(False))))

@@ -49,14 +49,15 @@ def workspace(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     It is the session's ``spark.checkpoint.dir``, which a cluster points at
-    storage every executor can reach. Only a local session without that
-    setting gets a fresh temporary folder, so tests run anywhere.
+    storage every executor can reach. Without that setting a cluster uses a folder
+    in its warehouse, and a local session a fresh temporary folder, so tests run anywhere.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="crosstally-")
+        if _is_local(spark):
+            root = tempfile.mkdtemp(prefix="crosstally-")
+        else:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/crosstally-work"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")

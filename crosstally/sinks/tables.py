@@ -8,6 +8,9 @@ Three ways to write, as the jobs need them:
   replaced (dynamic partition overwrite), so a rerun or a restart leaves one
   copy of each day and an empty batch clears nothing.
 
+A table is a folder of Parquet files, given by its path, or a table of the
+session's catalog, given as ``TableName("database.table")``.
+
 Plain Parquet has no transactions: a replace that dies half way leaves a
 partial table, and the rerun repairs it. Tables that need atomic commits
 belong in a table format with a transaction log.
@@ -22,16 +25,24 @@ from pyspark.sql import types as T
 from crosstally.sources.tables import conform
 
 
+class TableName(str):
+    """The name of a catalog table, where a folder's path could be given."""
+
+
 class SchemaMismatch(ValueError):
     """The rows to write do not fit the schema of the existing table."""
 
 
 def existing_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """Schema of the Parquet table at ``path``, or None if there is none."""
+    """Schema of the table at ``path``, or None if there is no such folder or no file in it."""
+    if isinstance(path, TableName):
+        return spark.table(path).schema if spark.catalog.tableExists(path) else None
     try:
         return spark.read.parquet(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _fields(schema: T.StructType) -> dict[str, T.DataType]:
@@ -62,27 +73,44 @@ def _writer(df: DataFrame, partition_by: list[str] | None):
     return writer
 
 
+def _save(writer, path: str) -> None:
+    if isinstance(path, TableName):
+        writer.saveAsTable(path, format="parquet")
+    else:
+        writer.parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    _writer(df, partition_by).mode("overwrite").parquet(path)
+    _save(_writer(df, partition_by).mode("overwrite"), path)
 
 
 def append_rows(spark: SparkSession, df: DataFrame, path: str,
                 partition_by: list[str] | None = None) -> None:
     check_schema(spark, path, df)
-    _writer(df, partition_by).mode("append").parquet(path)
+    _save(_writer(df, partition_by).mode("append"), path)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
                        partition_by: list[str]) -> None:
     """Replace only the partitions that ``df`` has rows for."""
     check_schema(spark, path, df)
-    (_writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .parquet(path))
+    if not isinstance(path, TableName) or existing_schema(spark, path) is None:
+        _save(_writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic"), path)
+        return
+    # Inserts into a catalog table take the overwrite mode from the session alone.
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.hint("rebalance", *partition_by).select(*spark.table(path).columns).write.insertInto(path, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A written table read back in its declared column order."""
-    return conform(spark.read.schema(schema).parquet(path), schema)
+    stored = spark.table(path) if isinstance(path, TableName) else spark.read.schema(schema).parquet(path)
+    return conform(stored, schema)
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:

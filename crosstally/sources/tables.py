@@ -33,8 +33,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table from ``data_dir``, cast to its declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name])
+    """One input table from ``data_dir``, cast to its declared schema; a missing column is an error."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    missing = sorted(set(TABLES[name].fieldNames()) - set(table.columns))
+    if missing:
+        raise ValueError(f"{table_path(data_dir, name)} lacks the columns {', '.join(missing)}")
+    return conform(table, TABLES[name])
 
 
 class Inputs:

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.expressions import before_utc_midnight, ratio_percent
 from crosstally.operators import series
-from crosstally.operators.sizing import bounded_broadcast
 from crosstally.plans import alerts
 from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import CRM, OUTBOX
-from crosstally.streaming.sources import group_key, run_to_end, upsert
+from crosstally.streaming.sources import group_key, in_partitions, run_to_end, upsert
 
 # Days after a deal date's end during which its records still count.
 CLOSE_AFTER_DAYS = 2
@@ -45,9 +44,8 @@ def dedup_export(spark: SparkSession, stream: DataFrame, out_path: str, checkpoi
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(cols).withColumn("_row", group_key(cols))
         if sink.existing_schema(spark, out_path) is not None:
-            dates = rows.select("date").distinct()
-            seen = (spark.read.parquet(out_path).where(F.col("batch_id") < batch_id)
-                    .join(dates, "date", "left_semi").select(group_key(cols).alias("_row")))
+            seen = (in_partitions(spark.read.parquet(out_path), "date", batch).where(F.col("batch_id") < batch_id)
+                    .select(group_key(cols).alias("_row")))
             rows = rows.join(seen, "_row", "left_anti")
         new = rows.drop("_row").withColumn("batch_id", F.lit(batch_id).cast("int"))
         if not new.isEmpty():
@@ -126,8 +124,7 @@ def volume_alert_stream(spark: SparkSession, stream: DataFrame, recipients: Data
     outbox is partitioned by day, so a replayed batch rewrites, never
     duplicates). The returned drops cover every counted day.
     """
-    people = bounded_broadcast(alerts.active_recipients(recipients).where(F.col("rule") == "volume"),
-                               alerts.MAX_RECIPIENTS)
+    people = alerts.active_recipients(recipients).where(F.col("rule") == "volume")
 
     def notify(closed: DataFrame) -> None:
         drops = volume_drops(closed, min_pct)

@@ -1,14 +1,15 @@
 """The paid-search conversion report kept current from the hit stream.
 
-One streaming aggregate holds, per view, day and report dimensions, the
-summed event counts of paid conversions and the number of hits whose count
+Each micro-batch is reduced to groups: per view, day and report dimensions,
+the summed event counts of paid conversions and the number of hits whose count
 is not a whole number. Hits of other categories fold into one group per
 view and day, so a bad hit anywhere still fails its (view, day). No hit is
-dropped for lateness: the state is keyed by the hit's own day.
+dropped for lateness: groups are keyed by the hit's own day.
 
-Each micro-batch upserts its changed groups into a group table and then
-rebuilds the report rows of the (view, day) pairs it touched, so a (view,
-day) that turns bad loses the rows it emitted before.
+The groups go to a table under their day and batch, so the stream itself keeps
+no state, and a batch that is replayed after a stop replaces its own groups. Then
+the report of the days in the batch is rebuilt from all their groups, so a
+(view, day) that turns bad loses the rows it had before.
 """
 
 from __future__ import annotations
@@ -23,29 +24,27 @@ from crosstally.functions.expressions import (
 from crosstally.plans.ingest import INGEST_BACKFILL_SQL, registry
 from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import REPORT_DIMENSIONS
-from crosstally.streaming.sources import run_to_end, upsert
+from crosstally.streaming.sources import in_partitions, run_to_end
 
 DIMS = [d for d in REPORT_DIMENSIONS if d != "date"]
 GROUP = ["viewId", "date", "paid", *DIMS]
 REPORT_COLUMNS = ["viewId", "date", *DIMS, "totalEvents"]
 
 
-def report_groups(stream: DataFrame) -> DataFrame:
-    """The streaming aggregate: per view, day text and dimensions, events and bad hits.
+def report_groups(hits: DataFrame) -> DataFrame:
+    """Per view, day and dimensions, the events and bad hits of a micro-batch.
 
-    Groups are keyed by the stored day text; it is parsed once per group
-    when the micro-batch is published, not once per hit. Hits whose day text
-    is not eight digits cannot belong to any day and are left out, as in
-    the daily ingest.
+    Day text is parsed once per group, not once per hit. Hits of impossible
+    days are left out, as in the daily ingest.
     """
     paid = ((F.col("eventCategory") == CONVERSION_CATEGORY) & (F.col("sourceMedium") == PAID_MEDIUM))
-    shaped = stream.where(F.col("date").rlike("^[0-9]{8}$")).select(
+    shaped = hits.select(
         "viewId", "date", F.coalesce(paid, F.lit(False)).alias("paid"),
         *[F.when(paid, F.col(d)).alias(d) for d in DIMS],
         F.when(paid, digits_to_long("totalEvents")).alias("events"),
         (~is_digits("totalEvents")).alias("bad"))
-    return shaped.groupBy(*GROUP).agg(F.sum("events").alias("totalEvents"),
-                                      F.count_if("bad").alias("bad_hits"))
+    groups = shaped.groupBy(*GROUP).agg(F.sum("events").alias("totalEvents"), F.count_if("bad").alias("bad_hits"))
+    return groups.withColumn("date", compact_date("date")).where(F.col("date").isNotNull())
 
 
 def rebuild_report(groups: DataFrame, views: DataFrame) -> DataFrame:
@@ -55,7 +54,8 @@ def rebuild_report(groups: DataFrame, views: DataFrame) -> DataFrame:
     partition is always rewritten rather than left with stale rows.
     """
     pairs = groups.groupBy("viewId", "date").agg((F.sum("bad_hits") == 0).alias("usable"))
-    return (groups.where(F.col("paid")).join(pairs, ["viewId", "date"])
+    summed = groups.where(F.col("paid")).groupBy(*GROUP).agg(F.sum("totalEvents").alias("totalEvents"))
+    return (summed.join(pairs, ["viewId", "date"])
             .join(registry(views), "viewId")
             .select(*REPORT_COLUMNS[:-1], F.col("totalEvents").cast("long").alias("totalEvents"), "usable"))
 
@@ -65,28 +65,14 @@ def stream_report(spark: SparkSession, stream: DataFrame, views: DataFrame, fold
     groups_path, report_path = f"{folder}/hit_report_groups", f"{folder}/hit_report"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        typed = batch.withColumn("date", compact_date("date")).where(F.col("date").isNotNull()).persist()
-        try:
-            if not typed.isEmpty():
-                merge(typed)
-        finally:
-            typed.unpersist()
-
-    def merge(typed: DataFrame) -> None:
-        upsert(spark, typed.select(*GROUP, "totalEvents", "bad_hits"), groups_path, GROUP, "date")
-        touched = typed.select("viewId", "date").distinct()
-        groups = spark.read.parquet(groups_path).join(touched, ["viewId", "date"], "left_semi")
-        rows = rebuild_report(groups, views)
-        if sink.existing_schema(spark, report_path) is None:
-            sink.replace_table(rows, report_path, ["date"])
-            return
-        kept = (spark.read.parquet(report_path).select(*rows.columns)
-                .join(touched.select("date").distinct(), "date", "left_semi")
-                .join(touched, ["viewId", "date"], "left_anti"))
-        staged = kept.unionByName(rows).checkpoint(eager=True)
-        sink.replace_partitions(spark, staged, report_path, ["date"])
-
-    query = (report_groups(stream).writeStream.outputMode("update").foreachBatch(publish)
+        groups = report_groups(batch).withColumn("batch_id", F.lit(batch_id).cast("int"))
+        sink.replace_partitions(spark, groups, groups_path, ["date", "batch_id"])
+        if sink.existing_schema(spark, groups_path) is not None:
+            stored = spark.read.parquet(groups_path)
+            touched = in_partitions(stored, "date", stored.where(F.col("batch_id") == batch_id))
+            sink.replace_partitions(spark, rebuild_report(touched, views), report_path, ["date"])
+
+    query = (stream.writeStream.foreachBatch(publish)
              .option("checkpointLocation", f"{folder}/checkpoints/hit_report")
              .trigger(availableNow=True).start())
     run_to_end(query)

@@ -66,34 +66,40 @@ def ads_partials(ads_stream: DataFrame) -> DataFrame:
             .agg(F.sum(F.coalesce("conversions", F.lit(0.0))).alias("conversions")))
 
 
-def statistics_from_partials(spark: SparkSession, folder: str) -> DataFrame:
-    crm_sd = (spark.read.parquet(f"{folder}/crm_partials")
-              .select("hostname", "date", "crm_deals",
-                      F.nullif(F.col("no_click"), F.lit(0)).alias("deals_without_gclid")))
-    ga_sd = spark.read.parquet(f"{folder}/report_day_partials")
-    hosts = (spark.read.parquet(f"{folder}/report_host_partials")
-             .groupBy(*GA_TRIPLE).agg(F.min_by("hostname", F.struct(-F.col("n"), F.col("hostname")))
-                                      .alias("hostname"))
+def statistics_from_partials(crm: DataFrame, report_days: DataFrame, report_hosts: DataFrame,
+                             ads: DataFrame) -> DataFrame:
+    """The corrected statistics from what the feeds' partial tables hold."""
+    crm_sd = crm.select("hostname", "date", "crm_deals", F.nullif(F.col("no_click"), F.lit(0)).alias("deals_without_gclid"))
+    hosts = (report_hosts.groupBy(*GA_TRIPLE)
+             .agg(F.min_by("hostname", F.struct(-F.col("n"), F.col("hostname"))).alias("hostname"))
              .withColumnsRenamed(dict(zip(GA_TRIPLE, ADS_TRIPLE))))
-    ads_sd = (spark.read.parquet(f"{folder}/ads_partials").join(hosts, ADS_TRIPLE)
-              .groupBy("hostname", "date").agg(F.sum("conversions").alias("ads_deals")))
-    return combine(crm_sd, ga_sd, ads_sd)
+    ads_sd = ads.join(hosts, ADS_TRIPLE).groupBy("hostname", "date").agg(F.sum("conversions").alias("ads_deals"))
+    return combine(crm_sd, report_days, ads_sd)
 
 
 def stream_statistics(spark: SparkSession, crm_stream: DataFrame, ga_stream: DataFrame,
                       ads_stream: DataFrame, folder: str) -> DataFrame:
-    """Run the three feeds into their partial tables and rebuild statistics."""
-    ck = f"{folder}/checkpoints"
-    _run(spark, crm_partials(crm_stream), f"{folder}/crm_partials", ["hostname", "date"], "date",
-         f"{ck}/crm")
-    _run(spark, report_day_partials(ga_stream), f"{folder}/report_day_partials", ["hostname", "date"],
-         "date", f"{ck}/report_days")
-    _run(spark, report_host_partials(ga_stream), f"{folder}/report_host_partials",
-         [*GA_TRIPLE, "hostname"], "bucket", f"{ck}/report_hosts")
-    _run(spark, ads_partials(ads_stream), f"{folder}/ads_partials", [*ADS_TRIPLE, "date"], "date",
-         f"{ck}/ads")
-    sink.replace_table(statistics_from_partials(spark, folder), f"{folder}/statistics", ["date"])
-    return sink.read_table(spark, f"{folder}/statistics", STATISTICS)
+    """Run the three feeds into their partial tables and update the statistics.
+
+    A feed that has not landed yet counts as empty. Only site-days whose figures
+    changed are written to the stored statistics.
+    """
+    partials = []
+    for name, groups, keys, partition in [
+        ("crm", crm_partials(crm_stream), ["hostname", "date"], "date"),
+        ("report_days", report_day_partials(ga_stream), ["hostname", "date"], "date"),
+        ("report_hosts", report_host_partials(ga_stream), [*GA_TRIPLE, "hostname"], "bucket"),
+        ("ads", ads_partials(ads_stream), [*ADS_TRIPLE, "date"], "date"),
+    ]:
+        path = f"{folder}/partials/{name}"
+        _run(spark, groups, path, keys, partition, f"{folder}/checkpoints/{name}")
+        landed = sink.existing_schema(spark, path) is not None
+        partials.append(spark.read.parquet(path) if landed else sink.empty(spark, groups.schema))
+    stats, path = statistics_from_partials(*partials), f"{folder}/statistics"
+    if sink.existing_schema(spark, path) is not None:
+        stats = stats.subtract(sink.read_table(spark, path, STATISTICS))
+    upsert(spark, stats.checkpoint(), path, ["hostname", "date"], "date")
+    return sink.read_table(spark, path, STATISTICS)
 
 
 # The corrected statistics over the full feeds, as a DuckDB query.

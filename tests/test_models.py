@@ -92,6 +92,28 @@ def test_gap_anomaly_flags_a_break_from_a_steady_pattern(spark):
     assert [r.date for r in scored.where("incident").collect()] == [days[26]]
 
 
+def test_gap_anomaly_scores_a_site_whose_gaps_are_mostly_equal(spark):
+    # Made up: 28 equal days and two days without ads.
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(30)]
+    rows = [("even.example", d, 10, 0.0 if i in (11, 20) else 10.0) for i, d in enumerate(days)]
+    stats = spark.createDataFrame(rows, "hostname string, date date, crm_deals long, ads_deals double")
+    assert sorted(r.date for r in models.gap_anomalies(stats).where("anomaly").collect()) == [days[11], days[20]]
+
+
+def test_attribution_follows_deals_and_says_whether_it_converged(spark, small_dir):
+    # Made up: an ad group leads to two sites, of which only one has deals; another leads to that site alone.
+    t, day = Inputs(spark, small_dir), dt.date(2025, 1, 1)
+    crm = spark.createDataFrame([(str(i), day, "adwords", "https://busy.example/") for i in range(4)],
+                                "deal_id string, date date, utm_source string, url string").withColumn("click_id", F.lit("c"))
+    ga = spark.createDataFrame([("20250101", h, "1", "2", g, "1") for h, g in [("busy.example", "3"), ("idle.example", "3"), ("busy.example", "4")]],
+                               "date string, hostname string, adwordsCustomerID string, adwordsCampaignID string, adwordsAdGroupID string, totalEvents string")
+    ads = spark.createDataFrame([(day, "1", "2", "3", 6.0), (day, "1", "2", "4", 2.0)], t.google_ads.schema)
+    found = {r.hostname: r for r in models.em_attribution(spark, crm, ga, ads).collect()}
+    assert found["busy.example"].em_conversions == 8 and found["idle.example"].em_conversions == 0
+    assert found["busy.example"].converged
+    assert not models.em_attribution(spark, crm, ga, ads, max_rounds=1).first().converged
+
+
 def test_heavy_ad_groups_are_complete(spark, small_dir):
     got = ads_reports.heavy_ad_keys(Inputs(spark, small_dir).hits)
     assert got.where(F.col("share") < 0.01).count() == 0

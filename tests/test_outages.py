@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
-from crosstally.plans import alerts, deals, ingest, models
+from crosstally.operators import analytics
+from crosstally.plans import alerts, daily, deals, ingest, models, reconcile
 from crosstally.sinks import tables as sink
 from crosstally.sources.tables import Inputs
 from crosstally.streaming.sources import group_key
@@ -73,3 +75,41 @@ def test_large_days_get_several_files_and_small_ones_one(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     files = {day: len(glob.glob(f"{tmp_path}/table/day={day}/*.parquet")) for day in ("small", "large")}
     assert files["small"] == 1 and files["large"] > 1
+
+
+def test_a_count_that_is_no_integer_stops_the_reconciliation(spark, small_dir):
+    t = Inputs(spark, small_dir)
+    # Made up: a report row without a site or a readable date, with a deliberately bad count.
+    bad = t.google_analytics.limit(1).withColumns({"hostname": F.lit(None).cast("string"), "date": F.lit("?"), "totalEvents": F.lit("1.5")})
+    report, as_of = t.google_analytics.unionByName(bad), dt.date(2025, 5, 1)
+    for mode in reconcile.MODES:
+        with pytest.raises(Exception, match="not an integer"):
+            reconcile.reconcile(t.crm, report, t.google_ads, as_of, mode=mode).collect()
+
+
+def test_a_half_written_report_is_seeded_again(spark, small_dir, tmp_path):
+    t, wh = Inputs(spark, small_dir), daily.Warehouse(str(tmp_path))
+    sink.replace_table(spark.range(1), wh.report_seed_begun)
+    sink.replace_table(analytics.typed_report(t.google_analytics).limit(3), wh.google_analytics, ["date"])
+    for _ in range(2):
+        daily.seed_report(spark, t.google_analytics, wh)
+        assert ingest.read_report(spark, wh.google_analytics).count() == t.google_analytics.count()
+
+
+def test_tables_can_be_catalog_tables(spark):
+    name = sink.TableName("crosstally_named")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    rows = spark.sql("SELECT 1 AS n, 'a' AS day UNION ALL SELECT 2, 'b'")
+    try:
+        sink.replace_table(rows, name, ["day"])
+        sink.append_rows(spark, rows.where("n = 1"), name, ["day"])
+        sink.replace_partitions(spark, rows.where("n = 2").withColumn("n", F.lit(5)), name, ["day"])
+        assert sorted(map(tuple, sink.read_table(spark, name, rows.schema).collect())) == [(1, "a"), (1, "a"), (5, "b")]
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_an_input_without_a_column_is_refused(spark, small_dir, tmp_path):
+    Inputs(spark, small_dir).crm.drop("click_id").write.parquet(f"{tmp_path}/crm.parquet")
+    with pytest.raises(ValueError, match="click_id"):
+        Inputs(spark, str(tmp_path)).crm

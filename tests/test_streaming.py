@@ -15,7 +15,7 @@ from crosstally.session import run_folder
 from crosstally.sources.tables import Inputs
 from crosstally.streaming import crm_export, hits_report
 from crosstally.streaming import statistics as stream_stats
-from crosstally.streaming.sources import stream_table
+from crosstally.streaming.sources import in_partitions, stream_table
 from tests.conftest import as_rows, duck
 
 
@@ -100,3 +100,27 @@ def test_hit_report_resumes_without_counting_twice(spark, odd_dir):
     write_rest(folder, "hits", chunks, 2)
     got = hits_report.stream_report(spark, stream_table(spark, folder, "hits", max_files_per_trigger=1), views, out)
     assert as_rows(got.collect()) == expected
+
+
+def test_statistics_stream_runs_before_the_ads_have_landed(spark, small_dir):
+    t = Inputs(spark, small_dir)
+    folder, _ = split_into_files(small_dir, "crm", 1, seed=7)
+    split_into_files(small_dir, "google_analytics", 1, seed=8, folder=folder)
+    out = run_folder(spark, "test-stat-late")
+
+    def run():
+        feeds = [stream_table(spark, folder, name) for name in ("crm", "google_analytics", "google_ads")]
+        return as_rows(stream_stats.stream_statistics(spark, *feeds, out).collect())
+
+    assert run() == as_rows(reconcile.reconcile(t.crm, t.google_analytics, t.google_ads.limit(0), mode="corrected").collect())
+    split_into_files(small_dir, "google_ads", 1, seed=9, folder=folder)
+    assert run() == as_rows(reconcile.reconcile(t.crm, t.google_analytics, t.google_ads, mode="corrected").collect())
+
+
+def test_stored_days_outside_a_batch_are_not_read(spark, tmp_path):
+    rows = spark.sql("SELECT id, date_add(date'2025-01-01', cast(id AS int)) AS date FROM range(9)")
+    rows.write.partitionBy("date").parquet(f"{tmp_path}/table")
+    found = in_partitions(spark.read.parquet(f"{tmp_path}/table"), "date", rows.where("id in (2, 5)"))
+    assert sorted(r.id for r in found.collect()) == [2, 5]
+    assert "PartitionFilters: [date" in found._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
