@@ -68,13 +68,18 @@ def key_collisions(ads: DataFrame, ga: DataFrame) -> DataFrame:
         .where(F.col("triples") >= 2))
 
 
+def _group_days(ads: DataFrame) -> DataFrame:
+    """Rows and conversions per ad group and day: what a join with the groups' sites needs."""
+    return ads.groupBy(*ADS_TRIPLE, "date").agg(F.count(F.lit(1)).alias("ads_rows"), F.sum(_conv()).alias("conversions"))
+
+
 def unattributed(ads: DataFrame, ga: DataFrame) -> DataFrame:
     """Per ad date: all conversions and those no site can be tied to."""
-    rows = attribute(ads, ga)
+    rows = attribute(_group_days(ads), ga)
     lost = F.col("hostname").isNull()
     return rows.groupBy("date").agg(
         F.sum(_conv()).alias("total_conversions"),
-        F.count_if(lost).alias("unattributed_rows"),
+        F.sum(F.when(lost, F.col("ads_rows")).otherwise(F.lit(0))).cast("long").alias("unattributed_rows"),
         F.sum(F.when(lost, _conv()).otherwise(F.lit(0.0))).alias("unattributed_conversions"),
     )
 
@@ -102,9 +107,9 @@ def ads_repeated_rows(ads: DataFrame) -> DataFrame:
 
 def campaign_site_conversions(ads: DataFrame, ga: DataFrame) -> DataFrame:
     """Daily ad rows and conversions per campaign and attributed site."""
-    return (attribute(ads, ga)
+    return (attribute(_group_days(ads), ga)
             .groupBy("external_customer_id", "campaign_id", "hostname", "date")
-            .agg(F.count(F.lit(1)).alias("ads_rows"), F.sum(_conv()).alias("conversions")))
+            .agg(F.sum("ads_rows").alias("ads_rows"), F.sum("conversions").alias("conversions")))
 
 
 def fractional_attribution(ads: DataFrame, ga: DataFrame) -> DataFrame:

@@ -168,13 +168,19 @@ def host_day_counts(crm_rows: DataFrame, crm_all: DataFrame) -> DataFrame:
 
 
 def site_volume_alert(crm: DataFrame, min_pct: float = 70.0, min_prev: int = 20) -> DataFrame:
-    """Site-days whose record count fell below ``min_pct`` of a busy day before."""
-    hosted = with_host(crm).where(F.col("hostname").isNotNull())
-    filled = host_day_counts(hosted, crm)
-    out = series.with_previous(filled, ["hostname"])
+    """Site-days whose record count fell below ``min_pct`` of a busy day before.
+
+    Only the days after busy ones (``min_prev`` records or more) are looked at,
+    up to the last day of the export; without records they count 0.
+    """
+    counts = (with_host(crm).where(F.col("hostname").isNotNull())
+              .groupBy("hostname", "date").agg(F.count(F.lit(1)).alias("rows")))
+    after = counts.where(F.col("rows") >= min_prev).select(
+        "hostname", F.date_add("date", 1).alias("date"), F.col("rows").alias("previous_rows"))
+    within = series.with_span(after, series.span(crm)).where(F.col("date") <= F.col("last"))
     ratio = ratio_percent("rows", "previous_rows")
-    return (out.select("hostname", "date", "rows", "previous_rows", ratio.alias("ratio"))
-            .where((F.col("previous_rows") >= min_prev) & (F.col("ratio") < min_pct)))
+    return (within.join(counts, ["hostname", "date"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
+            .select("hostname", "date", "rows", "previous_rows", ratio.alias("ratio")).where(F.col("ratio") < min_pct))
 
 
 def dark_sites(crm: DataFrame, as_of: dt.date | str, min_silent: int = 2) -> DataFrame:

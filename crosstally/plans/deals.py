@@ -73,8 +73,7 @@ def merge_export(spark: SparkSession, crm: DataFrame, table_path: str, state_pat
             unseen = (fresh.withColumn("bucket", _bucket()).join(reached_by, "bucket", "left")
                       .where(F.col("until").isNull() | (F.col("exported_at") > F.col("until"))))
             incoming = latest_per_deal(unseen).withColumn("bucket", _bucket())
-            touched = incoming.select("bucket").distinct()
-            in_play = current.join(touched, "bucket", "left_semi").drop("bucket", "merged_until")
+            in_play = sink.in_partitions(current, "bucket", incoming).drop("bucket", "merged_until")
             merged = (_merge_rows(in_play, incoming.drop("bucket"))
                       .withColumn("bucket", _bucket()).withColumn("merged_until", F.lit(newest)))
         staged = merged.select(*DEAL_COLUMNS, "merged_until", "bucket").checkpoint(eager=True)

@@ -143,20 +143,18 @@ def deal_level_match(crm: DataFrame, ga: DataFrame, channel: str = PAID_CHANNEL)
              .groupBy(F.col("deal_id").alias("deal")).agg(F.min("date").alias("crm_date")))
     ga_d = (ga.where(F.col("eventAction").isNotNull())
             .groupBy(F.col("eventAction").alias("deal")).agg(F.min(report_date("date")).alias("ga_date")))
-    ga_seen = ga.where(F.col("eventAction").isNotNull()).select(F.col("eventAction").alias("deal")).distinct()
-    crm_side = (crm_d.join(ga_seen.withColumn("in_ga", F.lit(True)), "deal", "left")
-                .groupBy(F.col("crm_date").alias("date"))
-                .agg(F.count(F.lit(1)).alias("crm_deals"), F.count_if(F.col("in_ga").isNotNull()).alias("matched")))
-    ga_side = (ga_d.where(F.col("ga_date").isNotNull())
-               .join(crm_d.select("deal", F.lit(True).alias("in_crm")), "deal", "left")
-               .groupBy(F.col("ga_date").alias("date"))
-               .agg(F.count(F.lit(1)).alias("ga_deals"), F.count_if(F.col("in_crm").isNull()).alias("ga_only")))
-    out = crm_side.join(ga_side, "date", "full")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "date", F.coalesce("crm_deals", zero).alias("crm_deals"), F.coalesce("matched", zero).alias("matched"),
-        (F.coalesce("crm_deals", zero) - F.coalesce("matched", zero)).alias("crm_only"),
-        F.coalesce("ga_deals", zero).alias("ga_deals"), F.coalesce("ga_only", zero).alias("ga_only"))
+    both = (crm_d.withColumn("in_crm", F.lit(True)).join(ga_d.withColumn("in_ga", F.lit(True)), "deal", "full")
+            .fillna(False, ["in_crm", "in_ga"]))
+    # A deal counts on its CRM date and on its analytics date.
+    sides = both.select("in_crm", "in_ga", F.explode(F.array(
+        F.struct(F.lit("crm").alias("side"), F.col("crm_date").alias("date")),
+        F.struct(F.lit("ga").alias("side"), F.col("ga_date").alias("date")))).alias("s")).select("in_crm", "in_ga", "s.*")
+    crm_deal = (F.col("side") == "crm") & F.col("in_crm")
+    ga_deal = (F.col("side") == "ga") & F.col("in_ga") & F.col("date").isNotNull()
+    return sides.where(crm_deal | ga_deal).groupBy("date").agg(
+        F.count_if(crm_deal).alias("crm_deals"), F.count_if(crm_deal & F.col("in_ga")).alias("matched"),
+        F.count_if(crm_deal & ~F.col("in_ga")).alias("crm_only"),
+        F.count_if(ga_deal).alias("ga_deals"), F.count_if(ga_deal & ~F.col("in_crm")).alias("ga_only"))
 
 
 def unmatched_crm_deals(crm: DataFrame, ga: DataFrame, channel: str = PAID_CHANNEL) -> DataFrame:
@@ -224,13 +222,14 @@ def incremental_update(spark: SparkSession, crm: DataFrame, ga: DataFrame, ads:
         reached = cutoff1
     if reached < cutoff2:
         new = crm.where((F.col("exported_at") >= F.lit(reached)) & (F.col("exported_at") < F.lit(cutoff2)))
-        touched = crm_ops.paid_deals(new).select(*KEYS).distinct()
-        upto = crm.where(F.col("exported_at") < F.lit(cutoff2))
+        touched = crm_ops.paid_deals(new).select(*KEYS).distinct().checkpoint(eager=True)
+        upto = sink.in_partitions(crm.where(F.col("exported_at") < F.lit(cutoff2)), "date", touched)
         crm_sd = crm_ops.site_day_deals(crm_ops.paid_deals(upto)).join(touched, KEYS, "left_semi")
-        fresh = combine(crm_sd, ga_ops.site_day_events(ga_ops.typed_report(ga)), ads_ops.site_day_ads(ads, ga))
-        current = sink.read_table(spark, stats_path, STATISTICS)
-        dates = touched.select("date").distinct()
-        kept = current.join(dates, "date", "left_semi").join(touched, KEYS, "left_anti")
+        report = sink.in_partitions(ga_ops.typed_report(ga), "date", touched)
+        fresh = combine(crm_sd, ga_ops.site_day_events(report),
+                        ads_ops.site_day_ads(sink.in_partitions(ads, "date", touched), ga))
+        current = sink.in_partitions(sink.read_table(spark, stats_path, STATISTICS), "date", touched)
+        kept = current.join(touched, KEYS, "left_anti")
         merged = kept.unionByName(fresh).checkpoint(eager=True)
         sink.replace_partitions(spark, merged, stats_path, ["date"])
         _write_cutoff(spark, state_path, cutoff2)

@@ -15,7 +15,7 @@ from crosstally.operators import series
 from crosstally.plans import alerts
 from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import CRM, OUTBOX
-from crosstally.streaming.sources import group_key, in_partitions, run_to_end, upsert
+from crosstally.streaming.sources import group_key, run_to_end, upsert
 
 # Days after a deal date's end during which its records still count.
 CLOSE_AFTER_DAYS = 2
@@ -44,7 +44,7 @@ def dedup_export(spark: SparkSession, stream: DataFrame, out_path: str, checkpoi
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(cols).withColumn("_row", group_key(cols))
         if sink.existing_schema(spark, out_path) is not None:
-            seen = (in_partitions(spark.read.parquet(out_path), "date", batch).where(F.col("batch_id") < batch_id)
+            seen = (sink.in_partitions(spark.read.parquet(out_path), "date", batch).where(F.col("batch_id") < batch_id)
                     .select(group_key(cols).alias("_row")))
             rows = rows.join(seen, "_row", "left_anti")
         new = rows.drop("_row").withColumn("batch_id", F.lit(batch_id).cast("int"))

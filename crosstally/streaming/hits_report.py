@@ -24,7 +24,7 @@ from crosstally.functions.expressions import (
 from crosstally.plans.ingest import INGEST_BACKFILL_SQL, registry
 from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import REPORT_DIMENSIONS
-from crosstally.streaming.sources import in_partitions, run_to_end
+from crosstally.streaming.sources import run_to_end
 
 DIMS = [d for d in REPORT_DIMENSIONS if d != "date"]
 GROUP = ["viewId", "date", "paid", *DIMS]
@@ -69,7 +69,7 @@ def stream_report(spark: SparkSession, stream: DataFrame, views: DataFrame, fold
         sink.replace_partitions(spark, groups, groups_path, ["date", "batch_id"])
         if sink.existing_schema(spark, groups_path) is not None:
             stored = spark.read.parquet(groups_path)
-            touched = in_partitions(stored, "date", stored.where(F.col("batch_id") == batch_id))
+            touched = sink.in_partitions(stored, "date", stored.where(F.col("batch_id") == batch_id))
             sink.replace_partitions(spark, rebuild_report(touched, views), report_path, ["date"])
 
     query = (stream.writeStream.foreachBatch(publish)

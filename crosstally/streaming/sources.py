@@ -37,17 +37,6 @@ def group_key(keys: list[str]) -> F.Column:
     return F.to_json(F.struct(*keys), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
 
-def in_partitions(table: DataFrame, column: str, updates: DataFrame) -> DataFrame:
-    """The rows of a stored table in the partitions, by ``column``, that ``updates`` has rows for.
-
-    Partition values (days or buckets) are few, and as literals they keep the scan
-    from opening any other partition.
-    """
-    values = [r[0] for r in updates.select(column).distinct().collect()]
-    touched = F.col(column).isin([v for v in values if v is not None])
-    return table.where(touched | F.col(column).isNull() if None in values else touched)
-
-
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition: str) -> None:
     """Replace the rows of ``path`` whose keys appear in ``updates``; add new keys.
 
@@ -61,7 +50,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
         return
     current = spark.read.parquet(path).select(*updates.columns)
     fresh = updates.withColumn("_k", group_key(keys))
-    kept = (in_partitions(current, partition, updates).withColumn("_k", group_key(keys))
+    kept = (sink.in_partitions(current, partition, updates).withColumn("_k", group_key(keys))
             .join(fresh.select("_k"), "_k", "left_anti"))
     merged = kept.unionByName(fresh).drop("_k").select(*updates.columns).checkpoint(eager=True)
     sink.replace_partitions(spark, merged, path, [partition])

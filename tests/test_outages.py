@@ -8,8 +8,9 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from crosstally import steps
 from crosstally.operators import analytics
-from crosstally.plans import alerts, daily, deals, ingest, models, reconcile
+from crosstally.plans import alerts, crm_reports, daily, deals, ingest, models, reconcile
 from crosstally.sinks import tables as sink
 from crosstally.sources.tables import Inputs
 from crosstally.streaming.sources import group_key
@@ -113,3 +114,33 @@ def test_an_input_without_a_column_is_refused(spark, small_dir, tmp_path):
     Inputs(spark, small_dir).crm.drop("click_id").write.parquet(f"{tmp_path}/crm.parquet")
     with pytest.raises(ValueError, match="click_id"):
         Inputs(spark, str(tmp_path)).crm
+
+
+def test_site_volume_drops_are_found_on_silent_days_too(spark):
+    # Made up: a busy site falls silent, recovers, then halves; a small site falls silent.
+    counts = {("busy", 1): 30, ("busy", 3): 40, ("busy", 4): 20, ("small", 1): 5, ("steady", 4): 25}
+    rows = [(dt.date(2025, 1, d), f"https://{h}.example/") for (h, d), n in counts.items() for _ in range(n)]
+    found = crm_reports.site_volume_alert(spark.createDataFrame(rows, "date date, url string")).collect()
+    assert sorted((r.date.day, r.rows, r.previous_rows, r.ratio) for r in found) == [(2, 0, 30, 0.0), (4, 20, 40, 50.0)]
+
+
+def test_click_ids_of_several_deals(spark):
+    # Made up: click c belongs to two deals, d repeats for one deal, and "0" is no click id.
+    rows = [("c", "1", 3), ("c", "2", 1), ("c", None, 9), ("d", "3", 1), ("d", "3", 2), ("0", "4", 1), ("0", "5", 1)]
+    crm = spark.createDataFrame([(c, d, dt.date(2025, 1, n)) for c, d, n in rows], "click_id string, deal_id string, date date")
+    assert [tuple(r) for r in crm_reports.duplicate_click_ids(crm).collect()] == [("c", 2, dt.date(2025, 1, 1), dt.date(2025, 1, 9))]
+
+
+def test_sorted_deal_counts_come_largest_first(spark, small_dir):
+    rows = steps.sort_by_measure(spark, small_dir).collect()
+    assert rows == sorted(rows, key=lambda r: (-r.crm_deals, r.hostname is not None, r.hostname or "", r.date)) and len(rows) > 9
+
+
+def test_a_bad_hit_fails_its_view_for_the_day(spark, small_dir):
+    t = Inputs(spark, small_dir)
+    paid = t.hits.where("eventCategory = 'Bitrix_conversions' AND sourceMedium = 'google / cpc'").limit(1).withColumn("totalEvents", F.lit("2"))
+    # Made up: the same hit in another category, with a deliberately bad count.
+    bad = paid.withColumns({"eventCategory": F.lit("other"), "totalEvents": F.lit("1.5")})
+    views = paid.select("viewId")
+    assert [r.totalEvents for r in ingest.conversion_report(paid, views).collect()] == [2]
+    assert ingest.conversion_report(paid.union(bad), views).isEmpty()

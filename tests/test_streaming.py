@@ -12,10 +12,11 @@ import pyarrow.parquet as pq
 
 from crosstally.plans import reconcile
 from crosstally.session import run_folder
+from crosstally.sinks import tables as sink
 from crosstally.sources.tables import Inputs
 from crosstally.streaming import crm_export, hits_report
 from crosstally.streaming import statistics as stream_stats
-from crosstally.streaming.sources import in_partitions, stream_table
+from crosstally.streaming.sources import stream_table
 from tests.conftest import as_rows, duck
 
 
@@ -120,7 +121,7 @@ def test_statistics_stream_runs_before_the_ads_have_landed(spark, small_dir):
 def test_stored_days_outside_a_batch_are_not_read(spark, tmp_path):
     rows = spark.sql("SELECT id, date_add(date'2025-01-01', cast(id AS int)) AS date FROM range(9)")
     rows.write.partitionBy("date").parquet(f"{tmp_path}/table")
-    found = in_partitions(spark.read.parquet(f"{tmp_path}/table"), "date", rows.where("id in (2, 5)"))
+    found = sink.in_partitions(spark.read.parquet(f"{tmp_path}/table"), "date", rows.where("id in (2, 5)"))
     assert sorted(r.id for r in found.collect()) == [2, 5]
     assert "PartitionFilters: [date" in found._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
