@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.blocks import NO_ID, in_blocks, pack_hashes, unfilled, unpack_hashes
+from crosstally.llm.blocks import NO_ID, filled, in_blocks, pack_hashes, unfilled, unpack_hashes
 from crosstally.llm.suffixes import common_prefixes, suffix_array
 
 # Bytes of a repeated string, and of the grams that bring equal strings together.
@@ -292,11 +292,12 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     column, is counted anew. Rows without a repeated string stay as they are.
     """
     cut = (remove_repeats(docs).where("n_removed > 0")
-           .select(F.col("doc_id").alias("cut_id"), F.xxhash64("text").alias("cut_hash"),
+           .select(filled("doc_id").alias("cut_id"), F.xxhash64("text").alias("cut_hash"),
                    F.make_valid_utf8(F.col("kept").cast("string")).alias("cut_text"))
            .dropDuplicates(["cut_id", "cut_hash"]))
-    same = docs["doc_id"].eqNullSafe(cut.cut_id) & (F.xxhash64(docs["text"]) == cut.cut_hash)
+    # Plain equality on the columns the repeats were dropped by, so the join needs no other shuffle of the cut texts.
+    same = (F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == cut.cut_id) & (F.xxhash64(docs["text"]) == cut.cut_hash)
     text = F.coalesce(cut.cut_text, docs["text"])
-    new = {"text": text, "n_chars": F.when(cut.cut_id.isNull() & cut.cut_hash.isNull(), docs["n_chars"])
+    new = {"text": text, "n_chars": F.when(cut.cut_id.isNull(), docs["n_chars"])
            .otherwise(F.length(text).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else None}
     return docs.join(cut, same, "left").select(*((new.get(c) if c in new else docs[c]).alias(c) for c in docs.columns))
