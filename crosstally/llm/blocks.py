@@ -25,16 +25,18 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, *carried: F.Column) -> tuple[DataFrame, int]:
     """The documents' ``doc_id`` and ``text`` with an int column ``block``, and the text bytes.
 
+    Columns ``carried`` along come between ``text`` and ``block``.
+
     A row's block follows from its content alone, so later passes over the
     documents meet the same blocks again, also after a lost executor. A null
     text becomes empty and a null id ``NO_ID``. A text longer than a block still has one block.
     """
     total = text_bytes(docs)
     blocks = max(1, -(-total // block_bytes))
-    rows = docs.select(filled("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(filled("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *carried)
     return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")), total
 
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from crosstally.llm.blocks import NO_ID, filled, in_blocks, pack_hashes, unfilled, unpack_hashes
+from crosstally.llm.blocks import BLOCK_BYTES, NO_ID, in_blocks, pack_hashes, unfilled, unpack_hashes
 from crosstally.llm.suffixes import common_prefixes, suffix_array
 
 # Bytes of a repeated string, and of the grams that bring equal strings together.
@@ -157,15 +160,8 @@ def _search(spans: np.ndarray, lead: np.ndarray, size: np.ndarray, docs: np.ndar
     return span, first - where[span], last - 1 + MATCH - where[span]
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Remove from each text every byte of a 50-byte string that also starts in a document of smaller id.
-
-    Strings are judged on the input, as UTF-8 bytes, and never cross documents.
-    Returns for every row of ``docs``: ``doc_id``, ``text`` as it was, ``n_bytes``,
-    ``n_removed``, ``n_spans`` (runs of removed bytes), ``spans`` (their first and
-    last byte + 1) and ``kept``, the other bytes. A null text counts as empty, and
-    a null ``doc_id`` as larger than any other. Rows that share an id leave each
-    other alone.
+def _covered(parts: DataFrame, total: int) -> DataFrame:
+    """For each block of ``parts`` the runs of bytes that a smaller document has too.
 
     1. Every block of documents hashes its anchor grams, and buckets of hashes
        tell it which of them other documents have.
@@ -175,7 +171,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     3. Each bucket sorts the suffixes of its different spans and finds common
        prefixes of 50 bytes.
     """
-    parts, total = in_blocks(docs)
     buckets = max(1, -(-total // BUCKET_BYTES))
     by_block = parts.groupBy("block")
 
@@ -263,25 +258,44 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pd.concat([done, _frame([_row(rows.bucket.iloc[0], b, 1, *(f[i:j] for f in found))
                                         for b, i, j in zip(blocks, cuts, [*cuts[1:], len(to)])])])
 
+    asked = by_block.applyInPandas(ask, RULES)
+    answers = asked.groupBy("bucket").applyInPandas(answer, RULES)
+    pieces = by_block.cogroup(answers.groupBy("block")).applyInPandas(cut_out, RULES)
+    return pieces.groupBy("bucket").applyInPandas(compare, RULES)
+
+
+def _removed(block: Block, found: pd.DataFrame) -> np.ndarray:
+    """Which bytes of a block lie in its runs."""
+    doc = _joined(found.a, "i4")
+    change = np.zeros(len(block.octets) + 1, "i4")
+    np.add.at(change, block.starts[doc] + _joined(found.b, "i4"), 1)
+    np.add.at(change, block.starts[doc] + _joined(found.c, "i4"), -1)
+    return change[:-1].cumsum(dtype="i4") > 0
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """Remove from each text every byte of a 50-byte string that also starts in a document of smaller id.
+
+    Strings are judged on the input, as UTF-8 bytes, and never cross documents.
+    Returns for every row of ``docs``: ``doc_id``, ``text`` as it was, ``n_bytes``,
+    ``n_removed``, ``n_spans`` (runs of removed bytes), ``spans`` (their first and
+    last byte + 1) and ``kept``, the other bytes. A null text counts as empty, and
+    a null ``doc_id`` as larger than any other. Rows that share an id leave each
+    other alone.
+    """
+    parts, total = in_blocks(docs)
+
     def remove(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         block = Block(rows)
-        doc = _joined(found.a, "i4")
-        change = np.zeros(len(block.octets) + 1, "i4")
-        np.add.at(change, block.starts[doc] + _joined(found.b, "i4"), 1)
-        np.add.at(change, block.starts[doc] + _joined(found.c, "i4"), -1)
-        gone = change[:-1].cumsum(dtype="i4") > 0
+        gone = _removed(block, found)
         out = []
-        for k, (a, b) in enumerate(zip(block.starts, block.ends)):
+        for a, b in zip(block.starts, block.ends):
             turns = np.diff(np.concatenate([[0], gone[a:b].view("i1"), [0]])).nonzero()[0].reshape(-1, 2)
             out.append((int(b - a), int(gone[a:b].sum()), len(turns), turns.tolist(), block.octets[a:b][~gone[a:b]].tobytes()))
         result = pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "spans", "kept"])
         return pd.concat([block.rows[["doc_id", "text"]], result], axis=1)
 
-    asked = by_block.applyInPandas(ask, RULES)
-    answers = asked.groupBy("bucket").applyInPandas(answer, RULES)
-    pieces = by_block.cogroup(answers.groupBy("block")).applyInPandas(cut_out, RULES)
-    found = pieces.groupBy("bucket").applyInPandas(compare, RULES)
-    return by_block.cogroup(found.groupBy("block")).applyInPandas(
+    return parts.groupBy("block").cogroup(_covered(parts, total).groupBy("block")).applyInPandas(
         remove, "doc_id long, text string, n_bytes long, n_removed long, n_spans long, spans array<array<long>>, kept binary").withColumn("doc_id", unfilled("doc_id"))
 
 
@@ -291,13 +305,26 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     A character cut in two becomes U+FFFD. ``n_chars``, if there is such a
     column, is counted anew. Rows without a repeated string stay as they are.
     """
-    cut = (remove_repeats(docs).where("n_removed > 0")
-           .select(filled("doc_id").alias("cut_id"), F.xxhash64("text").alias("cut_hash"),
-                   F.make_valid_utf8(F.col("kept").cast("string")).alias("cut_text"))
-           .dropDuplicates(["cut_id", "cut_hash"]))
-    # Plain equality on the columns the repeats were dropped by, so the join needs no other shuffle of the cut texts.
-    same = (F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == cut.cut_id) & (F.xxhash64(docs["text"]) == cut.cut_hash)
-    text = F.coalesce(cut.cut_text, docs["text"])
-    new = {"text": text, "n_chars": F.when(cut.cut_id.isNull(), docs["n_chars"])
-           .otherwise(F.length(text).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else None}
-    return docs.join(cut, same, "left").select(*((new.get(c) if c in new else docs[c]).alias(c) for c in docs.columns))
+    names, kinds = docs.columns, to_arrow_schema(docs.schema)
+    # The other columns travel with the texts, so the cut texts need no join with their rows.
+    others = F.struct(*(docs[c].alias(f"c{k}") for k, c in enumerate(names) if c != "text"), docs["text"].isNull().alias("no_text"))
+    parts, total = in_blocks(docs, BLOCK_BYTES, others.alias("others"))
+
+    def remove(rows: pa.Table, found: pa.Table) -> pa.Table:
+        texts = rows.select(["doc_id", "text"]).to_pandas()
+        block = Block(texts.assign(row=np.arange(len(texts))))
+        gone = _removed(block, found.select(["a", "b", "c"]).to_pandas())
+        *columns, no_text = rows["others"].flatten()
+        new = [None if empty else text for text, empty in zip(texts.text, no_text.to_pylist())]
+        cut = np.zeros(len(new), bool)
+        for row, a, b in zip(block.rows.row, block.starts, block.ends):
+            if gone[a:b].any():
+                new[row], cut[row] = block.octets[a:b][~gone[a:b]].tobytes().decode(errors="replace"), True
+        columns.insert(names.index("text"), pa.array(new, rows["text"].type))
+        if "n_chars" in names:
+            at = names.index("n_chars")
+            counted = pa.array([len(t) if c else None for t, c in zip(new, cut)], "int64").cast(columns[at].type)
+            columns[at] = pc.if_else(pa.array(cut), counted, columns[at])
+        return pa.table(columns, names).cast(kinds)  # times come in the session's zone and must go in UTC
+
+    return parts.groupBy("block").cogroup(_covered(parts, total).groupBy("block")).applyInArrow(remove, docs.schema)

@@ -64,8 +64,14 @@ def test_repeated_strings_match_a_plain_search(spark, docs):
     got = repeats.remove_repeats(docs).collect()
     assert len(got) == docs.count()
     assert all(r.kept == want[r.doc_id] for r in got)
-    left = repeats.drop_repeats(docs)
-    assert left.columns == docs.columns and left.count() == docs.count()
+    more = docs.selectExpr("*", "timestamp_seconds(doc_id) AS at", "array(map(0, doc_id)) AS c0")
+    left = repeats.drop_repeats(more)
+    assert left.schema == more.schema
+
+    def plain(r, text):
+        return repr(r.asDict() | {"text": text, "n_chars": r.n_chars if text == r.text else len(text)})
+
+    assert sorted(plain(r, r.text and want[r.doc_id].decode(errors="replace")) for r in more.collect()) == sorted(repr(r.asDict()) for r in left.collect())
 
 
 @pytest.mark.parametrize("kinds", [1, 2, 5])
