@@ -10,47 +10,29 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crosstally.functions.expressions import as_date, date_lit
 from crosstally.operators import crm as crm_ops
-from crosstally.operators.series import with_span
 from crosstally.operators.analytics import ADS_TRIPLE, GA_TRIPLE, typed_report
-from crosstally.plans.crm_reports import paid_host_day_counts
 from crosstally.session import materialize, run_folder
 
-# Weekday indicators of the forecast: Tuesday to Sunday, Monday being the base.
-# Spark numbers days 1 = Sunday ... 7 = Saturday.
-WEEKDAY_INDICATORS = [3, 4, 5, 6, 7, 1]
-N_FEATURES = 2 + len(WEEKDAY_INDICATORS)
 MIN_TRAINING_DAYS = 28
 
 
-def _features(t: F.Column, dow: F.Column) -> list[F.Column]:
-    return [F.lit(1.0), t.cast("double")] + [F.when(dow == k, 1.0).otherwise(0.0) for k in WEEKDAY_INDICATORS]
+def _forecast_weights(first: dt.date, target: dt.date) -> list[float]:
+    """Weights w of a day's features such that the forecast is the sum of count * (w . features).
 
-
-def _normal_equation_solver(size: int):
-    """A pandas UDF body solving per-host normal equations of ``size`` unknowns.
-
-    It is built inside a function so it is shipped to the workers by value:
-    executors then need numpy and pandas, not this package.
+    The features are 1, the days since ``target`` and six weekday indicators,
+    Monday being the base. Least squares predicts x0' (X'X)^-1 X'y, and all
+    sites share the training days X, so x0' (X'X)^-1 is the same for each.
     """
-    def solve(stats: pd.DataFrame) -> pd.Series:
-        out = []
-        for xtx, xty, x0 in zip(stats["xtx"], stats["xty"], stats["x0"]):
-            a = np.asarray(xtx, dtype=float).reshape(size, size)
-            b = np.asarray(xty, dtype=float)
-            if np.linalg.matrix_rank(a) < size:
-                out.append(np.nan)
-            else:
-                out.append(float(np.asarray(x0, dtype=float) @ np.linalg.solve(a, b)))
-        return pd.Series(out, dtype="float64")
-    return solve
+    days = np.arange((first - target).days, 1)
+    weekday = (target.weekday() + days) % 7
+    x = np.column_stack([np.ones(len(days)), days, *(weekday == k for k in range(1, 7))])
+    return np.linalg.solve(x[:-1].T @ x[:-1], x[-1]).tolist()
 
 
 def volume_forecast(spark: SparkSession, crm: DataFrame, as_of: dt.date | str,
@@ -58,34 +40,23 @@ def volume_forecast(spark: SparkSession, crm: DataFrame, as_of: dt.date | str,
     """Per site: yesterday's paid CRM count against an OLS trend-and-weekday forecast.
 
     The model is count = a + b*t + weekday effects, fitted on each site's
-    calendar days before yesterday. Spark sums the normal equations
-    (X'X and X'y) per site; only those 72 numbers per site reach Python, in
-    an Arrow-batched pandas UDF that solves them. Fewer than 28 training
-    days, or a singular X'X, gives no forecast.
+    calendar days before yesterday, from the export's first day on; days
+    without records count as 0. The forecast is a weighted sum of a site's
+    records, so one aggregate yields it. Fewer than 28 training days give no
+    forecast. Every site of the export has a row, also when yesterday has no records.
     """
     target = as_date(as_of) - dt.timedelta(days=1)
-    counts = paid_host_day_counts(crm)
-    first = counts.agg(F.min("date").alias("first"))
-    series = with_span(counts, first).withColumn("t", F.datediff("date", "first"))
-    train = series.where(F.col("date") < date_lit(target))
-    x = _features(F.col("t"), F.dayofweek("date"))
-    y = F.col("rows").cast("double")
-    sums = train.groupBy("hostname").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array(*[F.sum(xi * xj) for xi in x for xj in x]).alias("xtx"),
-        F.array(*[F.sum(xi * y) for xi in x]).alias("xty"))
-    # Every site has a row for yesterday, also when the export has none: then the actual count is 0.
-    actual = series.groupBy("hostname", "first").agg(
-        F.coalesce(F.sum(F.when(F.col("date") == date_lit(target), F.col("rows"))), F.lit(0)).alias("actual")).select(
-        "hostname", "actual",
-        F.array(*_features(F.datediff(date_lit(target), "first"), F.dayofweek(date_lit(target)))).alias("x0"))
-    solve = F.pandas_udf(_normal_equation_solver(N_FEATURES), T.DoubleType())
-    fitted = actual.join(sums, "hostname", "left")
-    predicted = F.when(F.col("n") >= MIN_TRAINING_DAYS,
-                       solve(F.struct("xtx", "xty", "x0")))
-    out = fitted.select("hostname", date_lit(target).alias("date"), F.col("actual").cast("long").alias("actual"),
-                        F.nanvl(predicted, F.lit(None).cast("double")).alias("predicted"))
-    return out.withColumn("alert", F.coalesce(F.col("actual") < factor * F.col("predicted"), F.lit(False)))
+    first = crm.agg(F.min("date")).first()[0]
+    predicted = F.lit(None).cast("double")
+    if first is not None and (target - first).days >= MIN_TRAINING_DAYS:
+        base, slope, *effects = _forecast_weights(first, target)
+        weight = (F.lit(base) + slope * F.datediff("date", date_lit(target))
+                  + F.get(F.array(*map(F.lit, [0.0, *effects])), F.weekday("date")))
+        predicted = F.coalesce(F.sum(F.when(F.col("date") < date_lit(target), weight)), F.lit(0.0))
+    out = crm_ops.paid_deals(crm).groupBy("hostname").agg(
+        F.count_if(F.col("date") == date_lit(target)).alias("actual"), predicted.alias("predicted"))
+    return out.select("hostname", date_lit(target).alias("date"), "actual", "predicted",
+                      F.coalesce(F.col("actual") < factor * F.col("predicted"), F.lit(False)).alias("alert"))
 
 
 def em_attribution(spark: SparkSession, crm: DataFrame, ga: DataFrame, ads: DataFrame,

@@ -122,8 +122,11 @@ def site_day_health(crm: DataFrame, ga: DataFrame, ads: DataFrame, tolerance: fl
     """Corrected comparison, breach flag, day-over-day CRM ratio and missing-click share."""
     stats = corrected(crm, ga, ads)
     clicks = missing_click_counts(crm_ops.paid_deals(crm))
-    prev = clicks.select("hostname", F.date_add("date", 1).alias("date"), F.col("rows").alias("prev_rows"))
-    return (stats.join(clicks, KEYS, "left").join(prev, KEYS, "left")
+    # The day before comes from a window over one row per site and day, not from another scan.
+    before = F.lag(F.struct("date", "rows")).over(W.partitionBy("hostname").orderBy("date"))
+    clicks = clicks.withColumn("before", before).withColumn(
+        "prev_rows", F.when(F.col("before.date") == F.date_sub("date", 1), F.col("before.rows")))
+    return (stats.join(clicks, KEYS, "left")
             .select(*KEYS, "crm_deals", "ads_vs_crm",
                     alerts.breach_flag(stats, tolerance).alias("breach"),
                     ratio_percent("rows", "prev_rows").alias("crm_ratio"), "share_missing"))

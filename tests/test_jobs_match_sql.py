@@ -132,7 +132,7 @@ CASES = [
 ODD = {"reconcile", "reconcile_corrected", "discrepancy_alert", "daily_ingest", "ingest_backfill",
        "crm_load_validate", "hits_load_validate", "channel_mix", "deal_repeat_counts", "ads_join_fanout",
        "fractional_ads_attribution", "crm_deal_upsert", "hits_stream_report", "crm_stream_dedup",
-       "reconcile_full_outer", "view_host_map", "host_variants", "missed_paid_deals"}
+       "reconcile_full_outer", "view_host_map", "host_variants", "missed_paid_deals", "site_day_health"}
 
 
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])

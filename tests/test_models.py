@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from crosstally.functions import sql
@@ -78,6 +79,25 @@ def test_forecast_matches_least_squares_by_brute_force(spark, small_dir):
             assert abs(predicted - expected) < 1e-6 * max(1.0, abs(expected))
 
 
+def test_forecast_counts_silent_days_as_zero(spark):
+    # Made-up export from Monday 6 January on: two records each Monday for six weeks, one on every Tuesday, none on other days.
+    monday = dt.date(2025, 1, 6)
+    days = [monday + dt.timedelta(weeks=k, days=d) for k in range(6) for d in (0, 0, 1)] + [None]
+    crm = spark.createDataFrame([("adwords", "https://a.example/x", d) for d in days] + [("adwords", "https://b.example/", None)],
+                                "utm_source string, url string, date date")
+    def forecast(target):
+        return {r.hostname: r for r in models.volume_forecast(spark, crm, target + dt.timedelta(days=1)).collect()}
+
+    last = monday + dt.timedelta(weeks=5)
+    got = forecast(last)
+    assert got["a.example"].predicted == pytest.approx(2) and got["a.example"].actual == 2 and not got["a.example"].alert
+    assert (got["b.example"].predicted, got["b.example"].actual, got["b.example"].alert) == (0, 0, False)
+    assert forecast(last + dt.timedelta(days=2))["a.example"].predicted == pytest.approx(0, abs=1e-9)
+    later = forecast(last + dt.timedelta(weeks=1))["a.example"]
+    assert later.predicted == pytest.approx(2) and later.actual == 0 and later.alert
+    assert forecast(monday + dt.timedelta(days=27))["a.example"].predicted is None
+
+
 def test_gap_anomaly_flags_a_break_from_a_steady_pattern(spark):
     # Made-up statistics: a site whose ads run steadily at half the CRM deals, then one day far off
     # and later two days in a row far off (a lasting fault).

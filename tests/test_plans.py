@@ -9,7 +9,7 @@ import datetime as dt
 import io
 import re
 
-from crosstally.plans import alerts, ingest, reconcile
+from crosstally.plans import alerts, ingest, models, reconcile, statistics_reports
 from crosstally.sources.tables import Inputs
 
 
@@ -47,3 +47,11 @@ def test_daily_ingest_reads_one_day_of_hits(spark, small_dir):
     text = plan(ingest.daily_report(t.hits, t.report_views, dt.date(2025, 5, 1)))
     assert "EqualTo(date,20250430)" in text
     assert "BroadcastHashJoin" in text
+
+
+def test_forecast_is_one_aggregate_and_site_health_reads_the_crm_twice(spark, small_dir):
+    t = Inputs(spark, small_dir)
+    text = plan(models.volume_forecast(spark, t.crm, dt.date(2025, 5, 1)))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1 and "Join" not in text and "Python" not in text
+    text = plan(statistics_reports.site_day_health(t.crm, t.google_analytics, t.google_ads))
+    assert len(re.findall(r"Location: .*crm\.parquet", text)) == 2
