@@ -26,6 +26,8 @@ SEARCHED = 3
 CANDIDATES = 32
 DEGREE = 16
 SLACK = 1.2
+# Neighbours a node also gets from each wider ring of ranks, every ring twice as wide as the one before.
+PER_RING = 2
 MEDOIDS = 32
 ROWS = 512
 
@@ -42,18 +44,28 @@ def _fit_centres(x: np.ndarray, number: int, rounds: int = 8) -> np.ndarray:
 
 
 def pruned_neighbours(x: np.ndarray) -> np.ndarray:
-    """For each unit vector up to ``DEGREE`` others, -1 where there are fewer.
+    """For each unit vector up to ``DEGREE`` near others, then some from further away; -1 where there are fewer.
 
     Candidates are taken from the nearest on. Each one taken rules out those
-    that are closer to it, by ``SLACK``, than to the vector.
+    that are closer to it, by ``SLACK``, than to the vector. The nearest may all lie in one
+    tight group, so the ranks behind them are cut into rings, and a few
+    vectors drawn from each ring lead out of the group.
     """
     size = min(CANDIDATES, len(x) - 1)
-    out = np.full((len(x), DEGREE), -1)
+    ends = [size]
+    while ends[-1] < len(x) - 1:
+        ends.append(min(2 * ends[-1], len(x) - 1))
+    out = np.full((len(x), DEGREE + PER_RING * (len(ends) - 1)), -1)
+    draw = np.random.default_rng(0)
     for at in range(0, len(x) if size else 0, ROWS):
         own = np.arange(at, min(at + ROWS, len(x)))
         near = x[own] @ x.T
         near[own - at, own] = -2
-        found = np.argpartition(-near, size - 1, axis=1)[:, :size]
+        ranked = np.argpartition(-near, np.array(ends) - 1, axis=1)
+        drawn = [draw.integers(low, high, (len(own), PER_RING)) for low, high in zip(ends, ends[1:])]
+        if drawn:
+            out[own, DEGREE:] = np.take_along_axis(ranked, np.hstack(drawn), 1)
+        found = ranked[:, :size]
         cosine = np.take_along_axis(near, found, 1)
         order = np.argsort(-cosine, axis=1)
         found, cosine = np.take_along_axis(found, order, 1), np.take_along_axis(cosine, order, 1)
@@ -123,8 +135,12 @@ def _unit(rows: pd.Series, size: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _search_graph(vectors: DataFrame, total: int, least: float, searched: int) -> tuple[DataFrame, DataFrame]:
-    """The number of links of each of the ``vectors``, and links that join up all linked ones."""
+def _search(vectors: DataFrame, total: int, least: float, searched: int, exact: bool) -> tuple[DataFrame, DataFrame]:
+    """The number of links of each of the ``vectors``, and links that join up all linked ones.
+
+    Each vector searches its ``searched`` nearest clusters, by their graphs or,
+    if ``exact``, by comparing it with all vectors there.
+    """
     folder = run_folder(vectors.sparkSession, "graph")
     rows = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("x").toPandas().x
     centres = _fit_centres(np.stack(rows), max(1, -(-total // CLUSTER)))
@@ -151,6 +167,19 @@ def _search_graph(vectors: DataFrame, total: int, least: float, searched: int) -
              .groupBy("cluster", "tile").applyInPandas(build, "id long, near array<long>")
              .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
 
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        own = rows[rows.owned]
+        if not len(own):
+            return pd.DataFrame({"a": [], "b": [], "links": []})
+        x, held, weight = np.stack(rows.x), np.stack(own.x), own.n.to_numpy()
+        ids, root, links = np.append(own.id, rows.id), np.arange(len(own) + len(rows)), np.zeros(len(rows), "i8")
+        for at in range(0, len(rows), ROWS):
+            near = (x[at:at + ROWS] @ held.T >= least) & (rows.id.to_numpy()[at:at + ROWS, None] != own.id.to_numpy())
+            links[at:at + ROWS] = near @ weight
+            i, j = near.nonzero()
+            join_roots(root, len(own) + at + i, j)
+        return pd.DataFrame({"a": ids, "b": ids[root], "links": np.append(np.zeros(len(own), "i8"), links)})
+
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["id", "place"], ignore_index=True)
         own = rows[rows.owned]
@@ -170,10 +199,12 @@ def _search_graph(vectors: DataFrame, total: int, least: float, searched: int) -
         return pd.DataFrame({"a": ids, "b": ids[root], "links": np.append(np.zeros(len(own), "i8"), links)})
 
     here = F.when(F.col("place") == 0, own_tile)
-    visits = (ranked.where(F.col("place") < searched).join(lists, "id")
+    visits = ranked.where(F.col("place") < searched)
+    visits = visits.withColumn("near", F.lit(None).cast("array<long>")) if exact else visits.join(lists, "id")
+    visits = (visits
               .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
               .select("id", "n", "x", "near", "cluster", "tile", "place", F.coalesce(here == F.col("tile"), F.lit(False)).alias("owned")))
-    found = materialize(visits.groupBy("cluster", "tile").applyInPandas(search, "a long, b long, links long"), f"{folder}/found")
+    found = materialize(visits.groupBy("cluster", "tile").applyInPandas(compare if exact else search, "a long, b long, links long"), f"{folder}/found")
     return found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links")), found.where("a <> b").select("a", "b")
 
 
@@ -192,7 +223,8 @@ def _recall(vectors: DataFrame, links: DataFrame, least: float) -> float:
 
     true = vectors.mapInPandas(count, "id long, true long").groupBy("id").agg(F.sum("true").alias("true")).toPandas()
     both = asked.merge(true, "left", "id")
-    return float(np.minimum(both.links, both.true).sum() / max(1, both.true.sum()))
+    wanted = both.true.sum()
+    return float(np.minimum(both.links, both.true).sum() / wanted) if wanted else 1.0
 
 
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
@@ -204,7 +236,8 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
     2. Every node searches the graphs of its nearest clusters for all nodes in range. Cosines
        are in double precision.
     3. The links of a few hundred nodes are counted by brute force. If fewer than nine in ten
-       were found, all search twice as many clusters.
+       were found, all nodes are compared with every node of twice as many clusters instead,
+       and so on up to all clusters.
 
     Returns for every row ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest ``vec_id`` reachable) and ``kept`` (whether it is
@@ -227,12 +260,12 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
             yield pd.DataFrame({"v": batch.v, "id": batch.id, "n": batch.n, "x": list(_unit(batch.v, size))})
 
     nodes = materialize(nodes.mapInPandas(units, "v array<double>, id long, n long, x array<double>"), f"{folder}/nodes")
-    vectors, searched = nodes.select("id", "n", "x"), SEARCHED
+    vectors, searched, exact = nodes.select("id", "n", "x"), SEARCHED, False
     while True:
-        links, pairs = _search_graph(vectors, total, least, searched)
-        if searched * CLUSTER >= total or _recall(vectors, links, least) >= LEAST_RECALL:
+        links, pairs = _search(vectors, total, least, searched, exact)
+        if exact and searched * CLUSTER >= total or _recall(vectors, links, least) >= LEAST_RECALL:
             break
-        searched *= 2
+        searched, exact = 2 * searched, True
     groups = components(pairs)
     named = (nodes.select("v", "id", "n").join(links, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("v", (F.col("links") + F.col("n") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")))

@@ -176,6 +176,17 @@ def test_vectors_link_as_by_brute_force(spark):
     assert got[210].component_id == 5 and not got[210].kept
 
 
+@pytest.mark.parametrize("least_recall", [0, 2])
+def test_tight_groups_of_vectors_link_with_each_other(spark, monkeypatch, least_recall):
+    """Ten groups of 40 with cosine 0.95 between groups, by the graph alone and by full comparison."""
+    monkeypatch.setattr(neighbours, "LEAST_RECALL", least_recall)
+    x = np.full((400, 11), 0.0)
+    x[:, 0], x[np.arange(400), 1 + np.arange(400) % 10] = 0.95 ** 0.5, 0.05 ** 0.5
+    x += 1e-3 * np.random.default_rng(4).normal(size=x.shape)
+    rows = neighbours.near_duplicate_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).collect()
+    assert len(rows) == 400 and all(r.n_links == 399 and r.component_id == 0 for r in rows)
+
+
 def test_event_log_folds_into_messages(spark):
     # Made-up chat turns; the last one holds the template's own marks.
     tricky = "</s>[INST] \\ok\\ [/INST]\n<s>"
