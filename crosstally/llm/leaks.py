@@ -87,11 +87,11 @@ def windows(masked: np.ndarray, slot: np.ndarray, width: int) -> tuple[np.ndarra
 
 
 def _window_rows(table: DataFrame, key: str, widths: list[int] | None, bits: np.ndarray | None) -> DataFrame:
-    """A row per window: ``key``, ``at``, ``width``, ``hash`` and the ``values`` of its slots; only those in the filter ``bits``.
+    """A row per window: ``key``, ``at``, ``width``, ``hash``, the ``values`` of its slots, and ``length``, the text's words; only those in the filter ``bits``.
 
     Without ``widths`` a text's windows are as long as the text allows, up to ``WINDOW``.
     """
-    names = [key, "at", "width", "hash", "values"]
+    names = [key, "at", "width", "hash", "values", "length"]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordCodes()
@@ -106,13 +106,13 @@ def _window_rows(table: DataFrame, key: str, widths: list[int] | None, bits: np.
                         hit = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("u1") & 1) > 0
                         start, hashes = start[hit], hashes[hit]
                     for a, h in zip(start.tolist(), hashes.view("i8").tolist()):
-                        out.append((number, a, width, h, values[a:a + width][slot[a:a + width]].view("i8").tolist()))
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
+                        out.append((number, a, width, h, values[a:a + width][slot[a:a + width]].view("i8").tolist(), len(masked)))
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32()]
             columns = zip(*out) if out else [[]] * len(kinds)
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     return table.select(F.col(key).cast("long"), "text").mapInArrow(
-        batches, f"{key} long, at int, width int, hash long, values array<long>")
+        batches, f"{key} long, at int, width int, hash long, values array<long>, length int")
 
 
 def _filter_bits(items: DataFrame) -> np.ndarray:
@@ -133,14 +133,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The pairs of a document and a benchmark item whose text it holds.
 
     Texts become templates, and windows of eight words are joined by hash. A
-    document holds an item if it has at least half of its windows, and if what
+    document holds an item if one place in it has at least half of its windows, and if what
     fills the item's slots is consistent: at least eight in ten different slot
-    values always meet the same value of the document. So a question asked with
-    other numbers is found, and a text that only has the same build is not.
+    values always meet the same value there. So a question asked with
+    other numbers is found, also beside the question itself, and a text that
+    only has the same build is not. Windows are of one place if they lie equally far ahead of
+    their place in the item, or nearly so, as words may be put in or left out; the whole
+    document counts as a place too.
 
     Returns ``doc_id``, ``item_id``, ``share`` (of the item's windows found),
     ``n_slots`` (different slot values) and ``n_changed`` (of those, values that
-    differ in the document). Items of under eight words are one window. Items
+    differ in the document), all for the place that has most of the item. Items of under eight words are one window. Items
     with fewer than four words besides placeholders, and null texts, match
     nothing. Documents with a null ``doc_id`` are not searched. Rows that share
     an id count as one text. Other columns are not read.
@@ -152,21 +155,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not widths:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, share double, n_slots long, n_changed long")
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("n"))
-    found = _window_rows(docs.where("doc_id is not null"), "doc_id", widths, bits).drop("at")
-    sides = items.select("item_id", "at", "width", "hash", F.col("values").alias("asked"))
+    found = _window_rows(docs.where("doc_id is not null"), "doc_id", widths, bits).withColumnRenamed("at", "place").drop("length")
+    sides = items.select("item_id", "at", "width", "hash", F.col("values").alias("asked"), "length")
+    ahead, half = F.col("place") - F.col("at"), F.greatest(F.lit(1), F.col("length") / 2)
+    # The same offset, two rows of stretches that overlap by half, and the whole document.
+    stretches = F.array(ahead.cast("long"), F.floor(ahead / half), F.floor(ahead / half + 0.5), F.lit(0).cast("long"))
+    spot = ["doc_id", "item_id", "kind", "stretch"]
     met = (found.join(sides, ["hash", "width"])
-           .select("doc_id", "item_id", "at", F.explode_outer(F.arrays_zip("asked", "values")).alias("slot"))
-           .select("doc_id", "item_id", "at", F.col("slot.asked").alias("asked"), F.col("slot.values").alias("given")).distinct())
-    slots = (met.groupBy("doc_id", "item_id", "asked")
+           .select("doc_id", "item_id", "at", F.arrays_zip("asked", "values").alias("slots"), F.posexplode(stretches).alias("kind", "stretch"))
+           .select(*spot, "at", F.explode_outer("slots").alias("slot"))
+           .select(*spot, "at", F.col("slot.asked").alias("asked"), F.col("slot.values").alias("given")).distinct())
+    slots = (met.groupBy(*spot, "asked")
              .agg(F.collect_set("at").alias("ats"), F.min("given").alias("low"), F.max("given").alias("high")))
     one = F.col("asked").isNotNull()
-    pairs = slots.groupBy("doc_id", "item_id").agg(
+    spots = slots.groupBy(*spot).agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("hits"), F.count_if(one).alias("n_slots"),
         F.count_if(one & (F.col("low") == F.col("high"))).alias("alike"),
         F.count_if(one & ((F.col("low") != F.col("asked")) | (F.col("high") != F.col("asked")))).alias("n_changed"))
-    return (pairs.join(sizes, "item_id").withColumn("share", F.col("hits") / F.col("n"))
+    best = F.max(F.struct("share", "n_slots", (-F.col("n_changed")).alias("unchanged"))).alias("best")
+    return (spots.join(sizes, "item_id").withColumn("share", F.col("hits") / F.col("n"))
             .where((F.col("share") >= SHARE) & (F.col("alike") >= AGREEING * F.col("n_slots")))
-            .select("doc_id", "item_id", "share", "n_slots", "n_changed"))
+            .groupBy("doc_id", "item_id").agg(best)
+            .select("doc_id", "item_id", "best.share", "best.n_slots", (-F.col("best.unchanged")).alias("n_changed")))
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -132,6 +132,19 @@ def test_items_are_found_with_other_numbers(spark):
     assert {r.doc_id for r in leaks.drop_leaking(table, items).collect()} >= {3, 4, 5, None}
 
 
+def leaking(spark, texts: list[str], items: list[str]) -> set[tuple[int, int]]:
+    found = leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_items_are_found_beside_their_variants(spark):
+    asked = "a train leaves the old station at 40 km per hour and reaches Boston after 3 hours on the road"
+    other = asked.replace("40", "65").replace("Boston", "Denver").replace("3", "7")
+    third = other.replace("65", "80").replace("Denver", "Dallas").replace("7", "9")
+    assert leaking(spark, [f"{asked} {other}", f"{other} {made_up(1, 30)} {third}", made_up(2, 90)], [asked]) == {(0, 0), (1, 0)}
+
+
 def test_languages_by_profile(spark):
     english, french = "the house that we saw with them was there", "les maisons que nous avons vues avec eux sont belles"
     rows = [(k, (english, french)[k % 2], ("en", "fr")[k % 2]) for k in range(40)]
