@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-# Words of a window, and how many of them at least must not be placeholders.
+# Words of a window, and how many of them at least must not be placeholders; else the window has none.
 WINDOW = 8
 LITERALS = 4
 # Share of an item's windows that a document must hold, and of its slots that must be used alike.
@@ -24,6 +25,9 @@ FILTER_BYTES = 1 << 20
 REMEMBERED = 500_000
 
 EDGES = ".,;:!?\"'()[]{}<>«»“”‘’…"
+# Letters of scripts written without spaces: each counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u0f00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 NUMBER = re.compile(r"[+-]?[$£€]?\d[\d.,:/]*(?:%|st|nd|rd|th)?")
 UNITS = {
     "mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "lb", "oz", "ml", "cl", "l", "ms", "s", "sec",
@@ -43,7 +47,7 @@ class WordCodes(dict):
 
     def __missing__(self, word: str) -> int:
         bare = word.strip(EDGES)
-        if not any(map(str.isalnum, bare)):
+        if not any(c.isalnum() or unicodedata.category(c)[0] == "M" for c in bare):
             kind = 0
         elif NUMBER.fullmatch(bare):
             kind = NUMERIC
@@ -63,7 +67,8 @@ def template(text: str | None, known: WordCodes) -> tuple[np.ndarray, np.ndarray
     Placeholders stand for numbers, for units after a number, and for words with
     a capital that do not begin a sentence.
     """
-    words = (text or "").split()
+    text = text or ""
+    words = (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
     codes = np.fromiter(map(known.__getitem__, words), "u8", len(words))
     codes = codes[codes > 0]
     kind = codes & np.uint64(7)
@@ -74,24 +79,33 @@ def template(text: str | None, known: WordCodes) -> tuple[np.ndarray, np.ndarray
     return values, np.where(slot, kind, values), slot
 
 
-def windows(masked: np.ndarray, slot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the windows that have enough words besides placeholders."""
-    size = max(0, len(masked) - width + 1)
-    total = np.full(size, width, "u8")
+def _hashes(codes: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
+    total = np.full(len(start), width, "u8")
     for k in range(width):
-        total = (total ^ masked[k:k + size]) * MIX
+        total = (total ^ codes[start + k]) * MIX
         total ^= total >> np.uint64(31)
+    return total
+
+
+def windows(values: np.ndarray, masked: np.ndarray, slot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and hashes of all windows, and whether each has enough words besides placeholders.
+
+    Those that have not are hashed by their real words.
+    """
+    start = np.arange(max(0, len(masked) - width + 1))
     literal = np.append(0, (~slot).cumsum())
-    start = (literal[width:width + size] - literal[:size] >= LITERALS).nonzero()[0]
-    return start, total[start]
+    loose = literal[start + width] - literal[start] >= LITERALS
+    hashes = _hashes(masked, start, width)
+    hashes[~loose] = _hashes(values, start[~loose], width)
+    return start, hashes, loose
 
 
 def _window_rows(table: DataFrame, key: str, widths: list[int] | None, bits: np.ndarray | None) -> DataFrame:
-    """A row per window: ``key``, ``at``, ``width``, ``hash``, the ``values`` of its slots, and ``length``, the text's words; only those in the filter ``bits``.
+    """A row per window: ``key``, ``at``, ``width``, ``hash``, its words as ``values``, the places of its ``slots`` among them, ``length``, the text's words, and whether it is ``loose``, that is, has placeholders; only those in the filter ``bits``.
 
     Without ``widths`` a text's windows are as long as the text allows, up to ``WINDOW``.
     """
-    names = [key, "at", "width", "hash", "values", "length"]
+    names = [key, "at", "width", "hash", "values", "slots", "length", "loose"]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordCodes()
@@ -99,20 +113,20 @@ def _window_rows(table: DataFrame, key: str, widths: list[int] | None, bits: np.
             out = []
             for number, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 values, masked, slot = template(text.as_py(), known)
-                for width in widths or [min(WINDOW, len(masked))]:
-                    start, hashes = windows(masked, slot, width)
+                for width in widths or [max(1, min(WINDOW, len(masked)))]:
+                    start, hashes, loose = windows(values, masked, slot, width)
                     if bits is not None:
                         bit = hashes % np.uint64(8 * FILTER_BYTES)
                         hit = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("u1") & 1) > 0
-                        start, hashes = start[hit], hashes[hit]
-                    for a, h in zip(start.tolist(), hashes.view("i8").tolist()):
-                        out.append((number, a, width, h, values[a:a + width][slot[a:a + width]].view("i8").tolist(), len(masked)))
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32()]
+                        start, hashes, loose = start[hit], hashes[hit], loose[hit]
+                    for a, h, free in zip(start.tolist(), hashes.view("i8").tolist(), loose.tolist()):
+                        out.append((number, a, width, h, values[a:a + width].view("i8").tolist(), slot[a:a + width].nonzero()[0].tolist(), len(masked), free))
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.bool_()]
             columns = zip(*out) if out else [[]] * len(kinds)
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     return table.select(F.col(key).cast("long"), "text").mapInArrow(
-        batches, f"{key} long, at int, width int, hash long, values array<long>, length int")
+        batches, f"{key} long, at int, width int, hash long, values array<long>, slots array<int>, length int, loose boolean")
 
 
 def _filter_bits(items: DataFrame) -> np.ndarray:
@@ -141,10 +155,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     their place in the item, or nearly so, as words may be put in or left out; the whole
     document counts as a place too.
 
+    Windows with fewer than four words besides placeholders must be met word for
+    word. As other numbers change them, half of the other windows is enough too.
+    Scripts without spaces are cut into letters. An item of a word or two is
+    found wherever these stand, so a benchmark should have whole questions.
+
     Returns ``doc_id``, ``item_id``, ``share`` (of the item's windows found),
     ``n_slots`` (different slot values) and ``n_changed`` (of those, values that
-    differ in the document), all for the place that has most of the item. Items of under eight words are one window. Items
-    with fewer than four words besides placeholders, and null texts, match
+    differ in the document), all for the place that has most of the item. Items
+    of under eight words are one window. Null texts and texts without a word match
     nothing. Documents with a null ``doc_id`` are not searched. Rows that share
     an id count as one text. Other columns are not read.
     """
@@ -154,26 +173,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     widths = sorted(r.width for r in items.select("width").distinct().collect())
     if not widths:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, share double, n_slots long, n_changed long")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("n"))
-    found = _window_rows(docs.where("doc_id is not null"), "doc_id", widths, bits).withColumnRenamed("at", "place").drop("length")
-    sides = items.select("item_id", "at", "width", "hash", F.col("values").alias("asked"), "length")
+    sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("n"), F.countDistinct(F.when(F.col("loose"), F.col("at"))).alias("n_loose"))
+    found = _window_rows(docs.where("doc_id is not null"), "doc_id", widths, bits).withColumnRenamed("at", "place").drop("slots", "length", "loose")
+    sides = items.select("item_id", "at", "width", "hash", F.col("values").alias("asked"), "slots", "length", "loose")
+    pair = lambda k: F.struct(F.col("asked")[k].alias("asked"), F.col("values")[k].alias("given"))
     ahead, half = F.col("place") - F.col("at"), F.greatest(F.lit(1), F.col("length") / 2)
     # The same offset, two rows of stretches that overlap by half, and the whole document.
     stretches = F.array(ahead.cast("long"), F.floor(ahead / half), F.floor(ahead / half + 0.5), F.lit(0).cast("long"))
     spot = ["doc_id", "item_id", "kind", "stretch"]
     met = (found.join(sides, ["hash", "width"])
-           .select("doc_id", "item_id", "at", F.arrays_zip("asked", "values").alias("slots"), F.posexplode(stretches).alias("kind", "stretch"))
+           .select("doc_id", "item_id", F.struct("at", "loose").alias("at"), F.transform("slots", pair).alias("slots"),
+                   F.posexplode(stretches).alias("kind", "stretch"))
            .select(*spot, "at", F.explode_outer("slots").alias("slot"))
-           .select(*spot, "at", F.col("slot.asked").alias("asked"), F.col("slot.values").alias("given")).distinct())
+           .select(*spot, "at", "slot.asked", "slot.given").distinct())
     slots = (met.groupBy(*spot, "asked")
              .agg(F.collect_set("at").alias("ats"), F.min("given").alias("low"), F.max("given").alias("high")))
     one = F.col("asked").isNotNull()
+    ats = F.flatten(F.collect_list("ats"))
+    number = lambda found: F.size(F.array_distinct(F.transform(found, lambda x: x["at"])))
     spots = slots.groupBy(*spot).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("hits"), F.count_if(one).alias("n_slots"),
+        number(ats).alias("hits"), number(F.filter(ats, lambda x: x["loose"])).alias("hits_loose"), F.count_if(one).alias("n_slots"),
         F.count_if(one & (F.col("low") == F.col("high"))).alias("alike"),
         F.count_if(one & ((F.col("low") != F.col("asked")) | (F.col("high") != F.col("asked")))).alias("n_changed"))
     best = F.max(F.struct("share", "n_slots", (-F.col("n_changed")).alias("unchanged"))).alias("best")
-    return (spots.join(sizes, "item_id").withColumn("share", F.col("hits") / F.col("n"))
+    return (spots.join(sizes, "item_id")
+            .withColumn("share", F.greatest(F.col("hits") / F.col("n"), F.try_divide("hits_loose", "n_loose")))
             .where((F.col("share") >= SHARE) & (F.col("alike") >= AGREEING * F.col("n_slots")))
             .groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", "best.share", "best.n_slots", (-F.col("best.unchanged")).alias("n_changed")))

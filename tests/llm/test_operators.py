@@ -145,6 +145,13 @@ def test_items_are_found_beside_their_variants(spark):
     assert leaking(spark, [f"{asked} {other}", f"{other} {made_up(1, 30)} {third}", made_up(2, 90)], [asked]) == {(0, 0), (1, 0)}
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    items = ["Compute 12 + 30 * 4", "Anna Boris Clara David Emma Felix Greta Hugo Irene", "法国的首都是哪一座城市？", "เมืองหลวงของไทยคืออะไร"]
+    texts = [f"{made_up(k, 20)} {item} {made_up(k + 9, 20)}" for k, item in enumerate(items)]
+    texts += ["Compute 12 + 31 * 4", "今天天气很好，我们去公园散步。"]
+    assert leaking(spark, texts, items) == {(k, k) for k in range(4)}
+
+
 def test_languages_by_profile(spark):
     english, french = "the house that we saw with them was there", "les maisons que nous avons vues avec eux sont belles"
     rows = [(k, (english, french)[k % 2], ("en", "fr")[k % 2]) for k in range(40)]
