@@ -62,10 +62,10 @@ class WordCodes(dict):
 
 
 def template(text: str | None, known: WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A text's words as codes, the same with placeholders, and where those are.
+    """A text's words as codes, the same with placeholders for quantities, and with placeholders for names as well.
 
-    Placeholders stand for numbers, for units after a number, and for words with
-    a capital that do not begin a sentence.
+    Quantities are numbers, and units after a number. Names are words with a
+    capital that do not begin a sentence.
     """
     text = text or ""
     words = (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
@@ -74,9 +74,9 @@ def template(text: str | None, known: WordCodes) -> tuple[np.ndarray, np.ndarray
     kind = codes & np.uint64(7)
     opens = np.append(True, (codes[:-1] & np.uint64(ENDS_SENTENCE)) > 0)[:len(codes)]
     number = kind == NUMERIC
-    slot = number | (kind == NAME) & ~opens | (kind == UNIT) & np.append(False, number[:-1])[:len(codes)]
+    quantity = number | (kind == UNIT) & np.append(False, number[:-1])[:len(codes)]
     values = codes >> np.uint64(4)
-    return values, np.where(slot, kind, values), slot
+    return values, np.where(quantity, kind, values), np.where(quantity | (kind == NAME) & ~opens, kind, values)
 
 
 def _hashes(codes: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
@@ -87,17 +87,24 @@ def _hashes(codes: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
-def windows(values: np.ndarray, masked: np.ndarray, slot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(values: np.ndarray, named: np.ndarray, masked: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and hashes of all windows, and whether each has enough words besides placeholders.
 
-    Those that have not are hashed by their real words.
+    A window with names has a hash with them, which is the same in capitals or
+    small letters, and one with placeholders for them. Windows left with too few words
+    are hashed by their real words.
     """
     start = np.arange(max(0, len(masked) - width + 1))
-    literal = np.append(0, (~slot).cumsum())
-    loose = literal[start + width] - literal[start] >= LITERALS
-    hashes = _hashes(masked, start, width)
-    hashes[~loose] = _hashes(values, start[~loose], width)
-    return start, hashes, loose
+
+    def count(flags: np.ndarray) -> np.ndarray:
+        total = np.append(0, flags.cumsum())
+        return total[start + width] - total[start]
+
+    loose, bare = count(masked == values) >= LITERALS, count(named == values) < LITERALS
+    hashes = _hashes(named, start, width)
+    hashes[bare] = _hashes(values, start[bare], width)
+    again = start[loose & (count(named != masked) > 0)]
+    return np.append(start, again), np.append(hashes, _hashes(masked, again, width)), np.append(loose, loose[again])
 
 
 def _window_rows(table: DataFrame, key: str, widths: list[int] | None, bits: np.ndarray | None) -> DataFrame:
@@ -112,9 +119,10 @@ def _window_rows(table: DataFrame, key: str, widths: list[int] | None, bits: np.
         for batch in rows:
             out = []
             for number, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                values, masked, slot = template(text.as_py(), known)
+                values, named, masked = template(text.as_py(), known)
+                slot = masked != values
                 for width in widths or [max(1, min(WINDOW, len(masked)))]:
-                    start, hashes, loose = windows(values, masked, slot, width)
+                    start, hashes, loose = windows(values, named, masked, width)
                     if bits is not None:
                         bit = hashes % np.uint64(8 * FILTER_BYTES)
                         hit = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("u1") & 1) > 0
@@ -157,6 +165,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Windows with fewer than four words besides placeholders must be met word for
     word. As other numbers change them, half of the other windows is enough too.
+    Capitals tell names, so a copy in other capitals is found by its real names.
     Scripts without spaces are cut into letters. An item of a word or two is
     found wherever these stand, so a benchmark should have whole questions.
 

@@ -127,7 +127,7 @@ def test_items_are_found_with_other_numbers(spark):
         [(1, f"first {other} then"), (2, asked.upper()), (3, made_up(9, 80)), (4, None), (5, ""), (6, mixed), (None, asked)], "doc_id long, text string")
     items = spark.createDataFrame([(10, asked), (11, None), (12, "of 3 and"), (10, asked)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.n_changed for r in leaks.find_leaks(table, items).collect()}
-    assert found.keys() >= {(1, 10)} and found[1, 10] == 3
+    assert found.keys() >= {(1, 10), (2, 10)} and found[1, 10] == 3 and found[2, 10] == 0
     assert not {3, 4, 5} & {d for d, _ in found}
     assert {r.doc_id for r in leaks.drop_leaking(table, items).collect()} >= {3, 4, 5, None}
 
@@ -145,6 +145,12 @@ def test_items_are_found_beside_their_variants(spark):
     assert leaking(spark, [f"{asked} {other}", f"{other} {made_up(1, 30)} {third}", made_up(2, 90)], [asked]) == {(0, 0), (1, 0)}
 
 
+def test_items_are_found_in_other_capitals(spark):
+    asked = "a train leaves the old station at 40 km per hour and reaches Boston after 3 hours on the road to Salem"
+    texts = [asked.upper(), asked.lower(), asked.title(), asked.replace("40", "65").lower()]
+    assert leaking(spark, texts, [asked]) == {(k, 0) for k in range(4)}
+
+
 def test_short_and_unspaced_items_are_found(spark):
     items = ["Compute 12 + 30 * 4", "Anna Boris Clara David Emma Felix Greta Hugo Irene", "法国的首都是哪一座城市？", "เมืองหลวงของไทยคืออะไร"]
     texts = [f"{made_up(k, 20)} {item} {made_up(k + 9, 20)}" for k, item in enumerate(items)]
