@@ -177,8 +177,8 @@ def join_ads_hostname(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_not_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ad-to-host join with '(not set)' for ad rows no report row matches."""
-    return join_ads_hostname(spark, data_dir).fillna(NOT_SET, subset=["hostname"])
+    """The ad-to-host join with '(not set)' for every missing text: ids, the glued key, and hosts that no report row gives."""
+    return join_ads_hostname(spark, data_dir).fillna(NOT_SET)
 
 
 def join_three_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,8 +357,10 @@ SELECT a.date, a.external_customer_id, a.campaign_id, a.ad_group_id, a.conversio
        g.n AS matches
 FROM a LEFT JOIN g ON a.ad_key IS NOT DISTINCT FROM g.k
 """
-FILL_NOT_SET_SQL = ("SELECT * REPLACE (coalesce(hostname, '(not set)') AS hostname) FROM (" +
-                    JOIN_ADS_HOSTNAME_SQL + ")")
+FILL_NOT_SET_SQL = ("SELECT * REPLACE (" + ", ".join(
+    f"coalesce({c}, '(not set)') AS {c}"
+    for c in ("external_customer_id", "campaign_id", "ad_group_id", "ad_key", "hostname")) +
+    ") FROM (" + JOIN_ADS_HOSTNAME_SQL + ")")
 SORT_BY_MEASURE_SQL = AGG_CRM_DEALS_SQL
 
 SINK_LOAD_SQL = rec.RECONCILE_SQL

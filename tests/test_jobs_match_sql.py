@@ -16,7 +16,7 @@ from crosstally.plans import (
     ads_reports, alerts, crm_reports, deals, ingest, reconcile, statistics_reports, validate,
 )
 from crosstally.streaming import crm_export, hits_report
-from tests.conftest import as_rows, duck
+from tests.conftest import TABLES, as_rows, duck
 
 CASES = [
     ("reconcile", jobs.reconcile_statistics, reconcile.RECONCILE_SQL),
@@ -148,6 +148,15 @@ def test_odd_rows(spark, odd_dir, name, job, query):
     assert got == as_rows(duck(odd_dir).execute(query).fetchall())
 
 
+def test_missing_ids_are_labelled(spark, small_dir, tmp_path):
+    for t in TABLES:
+        ids = " REPLACE (NULL::VARCHAR AS ad_group_id)" if t == "google_ads" else ""
+        duck(small_dir).execute(f"COPY (SELECT *{ids} FROM {t}) TO '{tmp_path}/{t}.parquet'")
+    rows = steps.fill_not_set(spark, str(tmp_path)).collect()
+    assert rows and all(r.ad_group_id == r.ad_key == "(not set)" for r in rows)
+    assert as_rows(rows) == as_rows(duck(str(tmp_path)).execute(steps.FILL_NOT_SET_SQL).fetchall())
+
+
 def test_every_result_column_is_named_and_typed(spark, small_dir):
     stats = jobs.reconcile_statistics(spark, small_dir)
     assert stats.dtypes == [
