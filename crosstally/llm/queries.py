@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.llm import language_model, languages, leaks, neighbours, packing, quality, repeats, simhash, warc
+from crosstally.llm import (
+    language_model, languages, leaks, neighbours, packing, quality, repeats, search, secret_scan, simhash, warc,
+)
 from crosstally.session import run_folder
 
 
@@ -60,3 +62,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return neighbours.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), least=0.9)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), most=10)
+
+
+def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document, with a digest of the kinds that have no checksum."""
+    found = secret_scan.scan_secrets(_table(spark, data_dir, "documents"))
+    plain = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(secret_scan.list_spans(plain), 256).alias("base_sha256"), secret_scan.list_spans(F.col("spans")).alias("spans"))
