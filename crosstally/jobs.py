@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.expressions import CONVERSION_CATEGORY
-from crosstally.plans import ads_reports, alerts, crm_reports, daily, deals, ingest, models, validate
+from crosstally.plans import (
+    ads_reports, alerts, crm_reports, daily, deal_history, deals, ingest, models, repair, uploads, validate, warehouse,
+)
 from crosstally.plans import statistics_reports as stat_reports
 from crosstally.plans import reconcile as rec
 from crosstally.plans.daily import Warehouse
@@ -96,7 +98,7 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     breaches = materialize(alerts.breaches(stats), run_folder(spark, "breaches") + "/discrepancy_breaches")
     messages = alerts.outbox(alerts.digest(breaches, as_of),
                              alerts.volume_check(crm, as_of), t.alert_recipients, as_of)
-    return alerts.write_outbox(spark, messages, run_folder(spark, "outbox") + "/outbox")
+    return alerts.write_outbox(spark, messages, run_folder(spark, "outbox") + "/outbox", as_of, alerts.RULES)
 
 
 def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -517,3 +519,51 @@ def gap_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site-days whose ads gap breaks from the site's own learned pattern."""
     t = _inputs(spark, data_dir)
     return models.gap_anomalies(stat_reports.corrected(t.crm, t.google_analytics, t.google_ads))
+
+
+def deal_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the CRM export into the stage history, twice; the second merge changes nothing."""
+    crm = _inputs(spark, data_dir).crm
+    history = deal_history.history_table(spark, run_folder(spark, "deal-history") + "/stages")
+    deal_history.merge_stages(crm, history)
+    return deal_history.merge_stages(crm, history)
+
+
+def conversion_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the paid deals that are still to be reported over to the ad platform; a rerun hands over none."""
+    crm = _inputs(spark, data_dir).crm
+    tables = uploads.upload_tables(spark, run_folder(spark, "upload"))
+    batch = uploads.hand_over(crm, *tables)
+    uploads.hand_over(crm, *tables)
+    return batch
+
+
+def report_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stored report with the hits and replace its wrong days; returns the comparison before."""
+    t = _inputs(spark, data_dir)
+    report = repair.report_table(spark, run_folder(spark, "repair") + "/google_analytics")
+    report.replace(validate.report_checked(t.google_analytics).where(F.col("reason").isNull()))
+    return repair.repair_report(report, t.hits, t.report_views)
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load the exports into named tables and rebuild statistics there, twice; returns the rows per table and day.
+
+    Without ``database`` a new one is made in this run's folder.
+    """
+    t = _inputs(spark, data_dir)
+    if database is None:
+        folder = run_folder(spark, "warehouse")
+        database = folder.rsplit("/", 1)[1].replace("-", "_")
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    exports = dict(zip(warehouse.SOURCES, (t.crm, t.google_ads, t.google_analytics, t.report_views)))
+    for _ in range(2):
+        warehouse.refresh(spark, exports, database, rec.default_as_of(t.crm))
+    return warehouse.rows_per_day(spark, database)
+
+
+def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events, hits and different actions of all registered views by event category."""
+    t = _inputs(spark, data_dir)
+    return ingest.conversion_report(t.hits, t.report_views, dimensions=["date", "eventCategory"],
+                                    metrics=["totalEvents", "hits", "actions"], filters=F.lit(True))

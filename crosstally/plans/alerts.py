@@ -19,6 +19,7 @@ from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import OUTBOX
 
 SUBJECT = "CRM & Ads Integration Alerting"
+RULES = ("discrepancy", "volume")
 DIGEST_HEADING = "Integration problems as of "
 VOLUME_TEMPLATE = ("Yesterday's CRM export holds %.1f%% of the previous day's rows; "
                    "check the integration.")
@@ -130,9 +131,17 @@ def outbox(digest_row: DataFrame, volume_row: DataFrame, recipients: DataFrame,
     )
 
 
-def write_outbox(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
-    """Replace the run date's messages of the same rules in the outbox and return all stored ones."""
+def write_outbox(spark: SparkSession, messages: DataFrame, path: str, as_of: dt.date | str | None = None,
+                 rules: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the run date's messages of the same rules in the outbox and return all stored ones.
+
+    ``rules`` are those that were evaluated for ``as_of``. One that has nothing to say any
+    more, as when late records lift the volume, loses the messages of an earlier run.
+    """
+    said = {r.rule for r in messages.select("rule").distinct().collect()} if rules else set()
     sink.replace_partitions(spark, messages.select(*OUTBOX.fieldNames()), path, ["as_of", "rule"])
+    for rule in set(rules) - said:
+        sink.clear_partition(spark, path, {"as_of": as_date(as_of).isoformat(), "rule": rule})
     return sink.read_table(spark, path, OUTBOX)
 
 

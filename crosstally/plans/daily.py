@@ -113,4 +113,4 @@ def run_day(spark: SparkSession, crm: DataFrame, ga_raw: DataFrame, ads: DataFra
     digest = alerts.digest(stored_breaches, as_of, max_rows)
     volume = alerts.volume_check(crm, as_of, min_pct)
     messages = alerts.outbox(digest, volume, recipients, as_of)
-    return alerts.write_outbox(spark, messages, wh.outbox).where(F.col("as_of") == date_lit(as_of))
+    return alerts.write_outbox(spark, messages, wh.outbox, as_of, alerts.RULES).where(F.col("as_of") == date_lit(as_of))

@@ -26,6 +26,9 @@ from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import ANALYTICS_REPORT, REPORT_DIMENSIONS
 
 PAID_FILTERS = {"eventCategory": CONVERSION_CATEGORY, "sourceMedium": PAID_MEDIUM}
+# Metrics that count hits, or the different values of a column. Any other metric is the sum of the column it names.
+HIT_COUNT = "hits"
+DISTINCT_METRICS = {"actions": "eventAction"}
 
 
 def filter_condition(filters: dict[str, str] | Column | None) -> Column:
@@ -71,31 +74,36 @@ def conversion_report(hits: DataFrame, views: DataFrame, first: dt.date | None =
                       last: dt.date | None = None, dimensions: str | list[str] | None = None,
                       filters: dict[str, str] | Column | None = None, keep_view: bool = False,
                       metrics: str | list[str] = "totalEvents") -> DataFrame:
-    """Summed metrics by dimensions (one name or a list of either), for registered views and a day range.
+    """Metrics by dimensions (one name or a list of either), for registered views and a day range.
 
-    A view listed k times in the registry contributes its rows k times;
-    unlisted views give nothing, nor do hits of impossible days. Repeated dimension names collapse. With
+    A metric is the sum of the column it names, ``hits`` or one of ``DISTINCT_METRICS``.
+    A view listed k times in the registry contributes its rows k times, which distinct counts don't show;
+    unlisted views give nothing, nor do hits of impossible days. Repeated names collapse. With
     ``keep_view`` the rows stay per view; otherwise views are dropped and
     equal rows of different views all stay (``dimensions`` defaults to the
     eight report dimensions) or are summed (an explicit dimension list).
     """
     dimensions, metrics = ([x] if isinstance(x, str) else x for x in (dimensions, metrics))
-    dims = list(dict.fromkeys(dimensions or REPORT_DIMENSIONS))
-    per_row = dimensions is None
+    dims, metrics = list(dict.fromkeys(dimensions or REPORT_DIMENSIONS)), list(dict.fromkeys(metrics))
+    per_row = dimensions is None or keep_view
+    sums = {m: F.lit(1) if m == HIT_COUNT else digits_to_long(m) for m in metrics if m not in DISTINCT_METRICS}
+    distinct = [m for m in metrics if m in DISTINCT_METRICS]
     scoped = hits_in_days(hits, first, last)
     wanted = scoped.where(filter_condition(PAID_FILTERS if filters is None else filters))
     group = ["viewId", "date"] + [d for d in dims if d != "date"]
-    partial = wanted.groupBy(*group).agg(*(F.sum(digits_to_long(m)).alias(m) for m in metrics))
+    # Rows that sum up several views keep the values to be counted until those meet.
+    apart = [] if per_row else [c for m in distinct if (c := DISTINCT_METRICS[m]) not in group]
+    counts = [F.count_distinct(DISTINCT_METRICS[m]).alias(m) for m in distinct]
+    partial = wanted.groupBy(*group, *apart).agg(
+        F.count(F.lit(1)).alias("_hits"), *(F.sum(c).alias(m) for m, c in sums.items()), *(counts if per_row else []))
     # The failed pairs are few (at most views x days); adaptive execution measures
     # them after their shuffle and broadcasts them, without a separate counting scan.
     usable = partial.join(failed_view_days(scoped), ["viewId", "date"], "left_anti")
     listed = usable.join(registry(views), "viewId")
     typed = listed.withColumn("date", compact_date("date")).where(F.col("date").isNotNull())
-    if keep_view:
-        return typed.select("viewId", *dims, *metrics)
     if per_row:
-        return typed.select(*dims, *metrics)
-    return typed.groupBy(*dims).agg(*(F.sum(m).alias(m) for m in metrics))
+        return typed.select(*(["viewId"] if keep_view else []), *dims, *metrics)
+    return typed.groupBy(*dims).agg(*(F.sum(m).alias(m) for m in sums), *counts).select(*dims, *metrics)
 
 
 def daily_report(hits: DataFrame, views: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -231,3 +239,15 @@ SELECT strptime(p.date, '%Y%m%d')::DATE AS date, hostname, sourceMedium, CAST(su
 FROM per_view p JOIN report_views v ON v.viewId = p.viewId
 GROUP BY ALL
 """
+
+# Daily traffic by event category with a sum, a count and a distinct count, as a DuckDB query.
+TRAFFIC_REPORT_SQL = """
+WITH h AS (SELECT *, try_strptime(date, '%Y%m%d')::DATE AS d FROM hits WHERE regexp_full_match(date, '[0-9]{8}')),
+bad AS (SELECT DISTINCT viewId, date FROM h
+        WHERE totalEvents IS NULL OR NOT regexp_full_match(totalEvents, '[0-9]+'))
+SELECT d AS date, eventCategory, CAST(sum(CAST(totalEvents AS BIGINT)) AS BIGINT) AS totalEvents, count(*) AS hits,
+       count(DISTINCT eventAction) AS actions
+FROM h JOIN report_views v ON v.viewId = h.viewId
+WHERE d IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bad b WHERE b.viewId = h.viewId AND b.date = h.date)
+GROUP BY ALL
+"""

@@ -108,6 +108,22 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
         spark.conf.set(setting, before)
 
 
+def clear_partition(spark: SparkSession, path: str, values: dict[str, str]) -> None:
+    """Empty one partition, given by the values of all partition columns, if it holds rows."""
+    if existing_schema(spark, path) is None:
+        return
+    stored = spark.table(path) if isinstance(path, TableName) else spark.read.parquet(path)
+    for column, value in values.items():
+        stored = stored.where(F.col(column) == value)
+    if stored.isEmpty():
+        return
+    if isinstance(path, TableName):
+        spark.sql(f"ALTER TABLE {path} DROP PARTITION ({', '.join(f'{c} = {v!r}' for c, v in values.items())})")
+    else:
+        folder = "/".join([path, *(f"{c}={v}" for c, v in values.items())])
+        empty(spark, stored.drop(*values).schema).write.mode("overwrite").parquet(folder)
+
+
 def in_partitions(table: DataFrame, column: str, updates: DataFrame) -> DataFrame:
     """The rows of a stored table in the partitions, by ``column``, that ``updates`` has rows for.
 

@@ -12,6 +12,7 @@ from crosstally import steps
 from crosstally.operators import analytics
 from crosstally.plans import alerts, crm_reports, daily, deals, ingest, models, reconcile
 from crosstally.sinks import tables as sink
+from crosstally.sources.schemas import ALERT_RECIPIENTS, STATISTICS
 from crosstally.sources.tables import Inputs
 from crosstally.streaming.sources import group_key
 
@@ -144,3 +145,20 @@ def test_a_bad_hit_fails_its_view_for_the_day(spark, small_dir):
     views = paid.select("viewId")
     assert [r.totalEvents for r in ingest.conversion_report(paid, views).collect()] == [2]
     assert ingest.conversion_report(paid.union(bad), views).isEmpty()
+
+
+@pytest.mark.parametrize("named", [False, True])
+def test_late_records_withdraw_a_volume_message(spark, tmp_path, named):
+    """A day at half the volume alerts; once its late records have come, a rerun leaves no message, in a folder or a named table."""
+    day = dt.date(2025, 3, 2)
+    people = spark.createDataFrame([("volume", "a@shop.example", True), ("discrepancy", "b@shop.example", True)], ALERT_RECIPIENTS)
+    digest = alerts.digest(spark.createDataFrame([], STATISTICS), day + dt.timedelta(days=1))
+    outbox = sink.TableName("late_outbox") if named else f"{tmp_path}/outbox"
+    for arrived, rules in ((5, {"volume", "discrepancy"}), (9, {"discrepancy"})):
+        crm = spark.createDataFrame([(day - dt.timedelta(days=1),)] * 10 + [(day,)] * arrived, "date date")
+        as_of = day + dt.timedelta(days=1)
+        messages = alerts.outbox(digest, alerts.volume_check(crm, as_of), people, as_of)
+        stored = alerts.write_outbox(spark, messages, outbox, as_of, alerts.RULES)
+        assert {r.rule for r in stored.collect()} == rules
+    if named:
+        spark.sql("DROP TABLE late_outbox")
