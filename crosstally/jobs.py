@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.expressions import CONVERSION_CATEGORY
 from crosstally.plans import (
-    ads_reports, alerts, crm_reports, daily, deal_history, deals, ingest, models, repair, uploads, validate, warehouse,
+    ads_reports, alerts, crm_reports, daily, deal_history, deal_reports, deals, ingest, models, outcomes, published, repair, uploads,
+    validate, visitors, warehouse, win_scores,
 )
 from crosstally.plans import statistics_reports as stat_reports
 from crosstally.plans import reconcile as rec
@@ -567,3 +568,74 @@ def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _inputs(spark, data_dir)
     return ingest.conversion_report(t.hits, t.report_views, dimensions=["date", "eventCategory"],
                                     metrics=["totalEvents", "hits", "actions"], filters=F.lit(True))
+
+
+def breach_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every breaching site-day, at which step its deals are lost."""
+    t = _inputs(spark, data_dir)
+    return outcomes.breach_breakdown(t.crm, t.google_analytics, t.google_ads)
+
+
+def campaign_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign and month, credited conversions against deals tracked, found, won and lost."""
+    t = _inputs(spark, data_dir)
+    return outcomes.campaign_outcomes(t.google_ads, t.google_analytics, t.crm)
+
+
+def statistics_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the corrected statistics as known at each month's start; returns the rows of all versions."""
+    t = _inputs(spark, data_dir)
+    table = published.published_table(spark, run_folder(spark, "statistics-versions") + "/statistics")
+    return published.publish_months(t.crm, t.google_analytics, t.google_ads, table)
+
+
+def active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated visitors per site over a day, a week, 30 days and the month so far, from stored daily summaries."""
+    crm = _inputs(spark, data_dir).crm
+    summaries = visitors.summary_table(spark, run_folder(spark, "visitors") + "/summaries")
+    visitors.merge_visits(crm, summaries)
+    return visitors.active_visitors(summaries.read())
+
+
+def crm_recovery_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the deals that analytics recorded and the CRM export lacks."""
+    t = _inputs(spark, data_dir)
+    return materialize(deal_reports.recovery_list(t.hits, t.crm), run_folder(spark, "recovery") + "/crm_recovery_list")
+
+
+def deal_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return one row per deal number, with its CRM record and first conversion."""
+    t = _inputs(spark, data_dir)
+    return materialize(deal_reports.deal_journey(t.crm, t.hits), run_folder(spark, "journey") + "/deals")
+
+
+def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deal with its customer and its place among the customer's deals."""
+    return deal_reports.repeat_customers(_inputs(spark, data_dir).crm)
+
+
+def late_deal_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site-day, deals so far and those expected once late records are in."""
+    crm = _inputs(spark, data_dir).crm
+    return deal_reports.late_deal_projection(crm, rec.default_as_of(crm))
+
+
+def volume_drop_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each volume alert, the sites, channels, sources, properties and stages whose records are missing."""
+    return deal_reports.volume_drop_drivers(_inputs(spark, data_dir).crm)
+
+
+def digest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site-days that began or stopped breaching since the day before, and messages about them."""
+    t = _inputs(spark, data_dir)
+    as_of = rec.default_as_of(t.crm)
+    before, now = (rec.as_known_on(t.crm, t.google_analytics, t.google_ads, day) for day in (as_of - dt.timedelta(days=1), as_of))
+    folder = run_folder(spark, "digest-changes")
+    changes = materialize(alerts.digest_changes(before, now), f"{folder}/changes")
+    alerts.write_outbox(spark, alerts.change_messages(changes, t.alert_recipients, as_of), f"{folder}/outbox", as_of, (alerts.CHANGES_RULE,))
+    return changes
+
+
+def deal_win_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated chance of every open deal, and of held-out closed ones, to be won."""
+    return win_scores.win_scores(_inputs(spark, data_dir).crm)

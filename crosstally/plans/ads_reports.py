@@ -18,7 +18,7 @@ from crosstally.functions.expressions import (
 from crosstally.operators.ads import attribute
 from crosstally.operators.analytics import ADS_TRIPLE, GA_TRIPLE, typed_report
 from crosstally.operators.crm import with_host
-from crosstally.operators.graph import connected_components
+from crosstally.operators.graph import joined_by_keys
 from crosstally.operators.series import with_span
 from crosstally.sources.schemas import GOOGLE_ADS, GOOGLE_ANALYTICS_RAW
 
@@ -267,7 +267,7 @@ def site_clusters(spark: SparkSession, ga: DataFrame) -> DataFrame:
         valid = valid & F.col(c).isNotNull() & (F.col(c) != NOT_SET)
     edges = (ga.where(F.col("hostname").isNotNull() & valid)
              .select("hostname", F.to_json(F.array(*GA_TRIPLE)).alias("ad_group")).distinct())
-    labels = connected_components(spark, hosts, edges)
+    labels = joined_by_keys(hosts.select(F.col("hostname").alias("node")), edges.toDF("node", "key")).toDF("hostname", "cluster")
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("hosts"))
     groups = (edges.join(labels, "hostname").select("cluster", "ad_group").distinct()
               .groupBy("cluster").agg(F.count(F.lit(1)).alias("ad_groups")))

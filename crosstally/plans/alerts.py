@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from crosstally.functions.expressions import (
     as_date, date_lit, parse_percent, ratio_percent, strip_ws,
 )
-from crosstally.plans.reconcile import RECONCILE_SQL, STAT_COLUMNS
+from crosstally.plans.reconcile import RECONCILE_CORRECTED_SQL, RECONCILE_SQL, STAT_COLUMNS
 from crosstally.sinks import tables as sink
 from crosstally.sources.schemas import OUTBOX
 
 SUBJECT = "CRM & Ads Integration Alerting"
 RULES = ("discrepancy", "volume")
 DIGEST_HEADING = "Integration problems as of "
+CHANGES_RULE = "discrepancy_changes"
+CHANGES_HEADING = "Integration problems that began or ended by "
 VOLUME_TEMPLATE = ("Yesterday's CRM export holds %.1f%% of the previous day's rows; "
                    "check the integration.")
 
@@ -145,6 +147,26 @@ def write_outbox(spark: SparkSession, messages: DataFrame, path: str, as_of: dt.
     return sink.read_table(spark, path, OUTBOX)
 
 
+def digest_changes(before: DataFrame, now: DataFrame, tolerance: float = 10.0) -> DataFrame:
+    """Site-days that breach the band in one of two states of statistics but not in the other."""
+    keys = ["hostname", "date"]
+    state = lambda stats, name: stats.select(*keys, F.col("ads_vs_crm").alias(f"gap_{name}"), breach_flag(stats, tolerance).alias(name))
+    both = state(before, "before").join(state(now, "now"), keys, "full")
+    was, breaching = (F.coalesce(c, F.lit(False)) for c in ("before", "now"))
+    return both.where(was != breaching).select(*keys, F.when(breaching, "new").otherwise("resolved").alias("change"), "gap_before", "gap_now")
+
+
+def change_messages(changes: DataFrame, recipients: DataFrame, as_of: dt.date | str, max_rows: int = 100) -> DataFrame:
+    """One message per active discrepancy recipient that lists the changes, ``max_rows`` at most; none without changes."""
+    line = F.concat_ws(" | ", "change", *(F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in ("hostname", "date", "gap_before", "gap_now")))
+    listed = changes.select("hostname", "date", line.alias("line")).orderBy("hostname", "date").limit(max_rows)
+    lines = listed.agg(F.sort_array(F.collect_list(F.struct("hostname", "date", "line"))).alias("lines")).where(F.size("lines") > 0)
+    body = F.concat_ws("\n", F.lit(f"{CHANGES_HEADING}{as_of}"), F.transform("lines", lambda r: r["line"]))
+    people = active_recipients(recipients).where(F.col("rule") == "discrepancy").withColumn("rule", F.lit(CHANGES_RULE))
+    return lines.select(F.lit(CHANGES_RULE).alias("rule"), body.alias("body")).join(people, "rule").select(
+        date_lit(as_date(as_of)).alias("as_of"), "rule", "recipient", F.lit(SUBJECT).alias("subject"), "body")
+
+
 _BREACH_WHERE = """
 WHERE (NOT isnan(TRY_CAST(regexp_extract(ads_vs_crm, '^([^%]*)', 1) AS DOUBLE))
        AND abs(TRY_CAST(regexp_extract(ads_vs_crm, '^([^%]*)', 1) AS DOUBLE)) > 10)
@@ -205,3 +227,21 @@ SELECT (SELECT max(date) + 1 FROM crm) AS as_of, m.rule, p.recipient,
        'CRM & Ads Integration Alerting' AS subject, m.body
 FROM messages m JOIN people p ON p.rule = m.rule AND p.recipient <> ''
 """
+
+
+def _breaches_known_sql(day: str) -> str:
+    """Corrected statistics as known on a day of the CRM export, with the breach flag ``b``."""
+    known = RECONCILE_CORRECTED_SQL.replace(
+        "FROM crm WHERE utm_source", f"FROM (SELECT * FROM crm WHERE CAST(timezone('UTC', exported_at) AS DATE) <= {day}) WHERE utm_source").replace(
+        "FROM google_ads a", f"FROM (SELECT * FROM google_ads WHERE date < {day}) a")
+    return f"(SELECT hostname, date, ads_vs_crm AS gap, hostname IN (SELECT s.hostname {_BREACH_WHERE}) AS b FROM ({known}) s)"
+
+
+# Changes of the default run, as a DuckDB query.
+DIGEST_CHANGES_SQL = f"""
+SELECT coalesce(n.hostname, o.hostname) AS hostname, coalesce(n.date, o.date) AS date,
+       CASE WHEN coalesce(n.b, false) THEN 'new' ELSE 'resolved' END AS change, o.gap AS gap_before, n.gap AS gap_now
+FROM {_breaches_known_sql("(SELECT max(date) + 1 FROM crm)")} n
+FULL JOIN {_breaches_known_sql("(SELECT max(date) FROM crm)")} o ON o.hostname = n.hostname AND o.date = n.date
+WHERE coalesce(n.b, false) <> coalesce(o.b, false)
+"""

@@ -83,6 +83,12 @@ def reconcile(crm: DataFrame, ga: DataFrame, ads: DataFrame, as_of: dt.date | st
     return combine(crm_sd, ga_sd, ads_sd)
 
 
+def as_known_on(crm: DataFrame, ga: DataFrame, ads: DataFrame, day: dt.date) -> DataFrame:
+    """Corrected statistics from the CRM records exported by the end of ``day`` (UTC) and the ads of earlier days."""
+    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return reconcile(crm.where(F.col("exported_at") < F.lit(end)), ga, ads.where(F.col("date") < date_lit(day)), mode="corrected")
+
+
 def write_statistics(spark: SparkSession, stats: DataFrame, path: str,
                      partition_by_date: bool = False) -> DataFrame:
     """Replace the statistics table as a whole and return it as stored."""

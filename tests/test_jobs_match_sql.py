@@ -13,7 +13,8 @@ import pytest
 
 from crosstally import jobs, steps
 from crosstally.plans import (
-    ads_reports, alerts, crm_reports, deals, ingest, reconcile, statistics_reports, validate,
+    ads_reports, alerts, crm_reports, deal_history, deal_reports, deals, ingest, outcomes, reconcile, repair, statistics_reports, uploads,
+    validate, warehouse,
 )
 from crosstally.streaming import crm_export, hits_report
 from tests.conftest import TABLES, as_rows, duck
@@ -86,6 +87,19 @@ CASES = [
     ("missed_paid_deals", jobs.missed_paid_deals, crm_reports.MISSED_PAID_DEALS_SQL),
     ("view_freshness", jobs.view_freshness, ads_reports.VIEW_FRESHNESS_SQL),
     ("ad_host_drift", jobs.ad_host_drift, ads_reports.AD_HOST_DRIFT_SQL),
+    ("deal_stage_history", jobs.deal_stage_history, deal_history.DEAL_STAGE_HISTORY_SQL),
+    ("conversion_upload", jobs.conversion_upload, uploads.CONVERSION_UPLOAD_SQL),
+    ("report_repair", jobs.report_repair, repair.REPORT_REPAIR_SQL),
+    ("warehouse_refresh", jobs.warehouse_refresh, warehouse.WAREHOUSE_REFRESH_SQL),
+    ("traffic_report", jobs.traffic_report, ingest.TRAFFIC_REPORT_SQL),
+    ("breach_breakdown", jobs.breach_breakdown, outcomes.BREACH_BREAKDOWN_SQL),
+    ("campaign_outcomes", jobs.campaign_outcomes, outcomes.CAMPAIGN_OUTCOMES_SQL),
+    ("crm_recovery_list", jobs.crm_recovery_list, deal_reports.CRM_RECOVERY_LIST_SQL),
+    ("deal_journey", jobs.deal_journey, deal_reports.DEAL_JOURNEY_SQL),
+    ("repeat_customers", jobs.repeat_customers, deal_reports.REPEAT_CUSTOMERS_SQL),
+    ("late_deal_projection", jobs.late_deal_projection, deal_reports.LATE_DEAL_PROJECTION_SQL),
+    ("volume_drop_drivers", jobs.volume_drop_drivers, deal_reports.VOLUME_DROP_DRIVERS_SQL),
+    ("digest_changes", jobs.digest_changes, alerts.DIGEST_CHANGES_SQL),
     ("scan_table", steps.scan_table, steps.SCAN_TABLE_SQL),
     ("view_registry", steps.view_registry, steps.VIEW_REGISTRY_SQL),
     ("sink_load", steps.sink_load, steps.SINK_LOAD_SQL),
@@ -132,7 +146,8 @@ CASES = [
 ODD = {"reconcile", "reconcile_corrected", "discrepancy_alert", "daily_ingest", "ingest_backfill",
        "crm_load_validate", "hits_load_validate", "channel_mix", "deal_repeat_counts", "ads_join_fanout",
        "fractional_ads_attribution", "crm_deal_upsert", "hits_stream_report", "crm_stream_dedup",
-       "reconcile_full_outer", "view_host_map", "host_variants", "missed_paid_deals", "site_day_health"}
+       "reconcile_full_outer", "view_host_map", "host_variants", "missed_paid_deals", "site_day_health",
+       "deal_stage_history", "conversion_upload", "report_repair", "breach_breakdown", "campaign_outcomes", "deal_journey", "repeat_customers"}
 
 
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
