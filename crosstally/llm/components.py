@@ -1,12 +1,8 @@
-"""Connected components of a link table, and of links inside one task."""
+"""Connected components of links inside one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from crosstally.session import materialize, run_folder
 
 
 def join_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
@@ -23,43 +19,3 @@ def join_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
             if (up == root).all():
                 break
             root[:] = up
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component_id`` (smallest node reachable) for every node of a link.
-
-    ``links`` has two long columns, ``a`` and ``b``. In each round every node
-    merges into its neighbour of least hash, and links between merged nodes are
-    joined up. Hashing anew each round shrinks any shape of graph, chains
-    included, by a constant share, so the rounds grow with the logarithm of its
-    size. Each round is written to the shared folder and read back.
-    """
-    spark = links.sparkSession
-    folder = run_folder(spark, "links")
-    links = materialize(
-        links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-        f"{folder}/links-0")
-    labels, k = None, 0
-    while not links.isEmpty():
-        k += 1
-        both = links.union(links.select("b", "a"))
-        order = lambda c: F.struct(F.xxhash64(F.lit(k), c).alias("h"), F.col(c).alias("to"))
-        parents = materialize(
-            both.groupBy("a").agg(F.min(order("b")).alias("near"))
-            .select(F.col("a").alias("node"), F.least(order("a").alias("own"), "near").getField("to").alias("parent")),
-            f"{folder}/parents-{k}")
-        up = lambda c: parents.select(F.col("node").alias(c), F.col("parent").alias(f"{c}_up"))
-        links = materialize(
-            links.join(up("a"), "a").join(up("b"), "b").where("a_up <> b_up")
-            .select(F.least("a_up", "b_up").alias("a"), F.greatest("a_up", "b_up").alias("b")).distinct(),
-            f"{folder}/links-{k}")
-        if labels is None:
-            labels = parents.withColumnRenamed("parent", "label")
-        else:
-            labels = materialize(
-                labels.join(up("label"), "label", "left").select("node", F.coalesce("label_up", "label").alias("label")),
-                f"{folder}/labels-{k}")
-    if labels is None:
-        return links.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
-    least = labels.groupBy("label").agg(F.min("node").alias("component_id"))
-    return labels.join(least, "label").select("node", "component_id")

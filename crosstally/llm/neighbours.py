@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.components import components, join_roots
+from crosstally.llm.components import join_roots
+from crosstally.operators.graph import components
 from crosstally.session import materialize, run_folder
 
 # Vectors the cluster centres are fitted on, at most, and vectors audited by brute force.

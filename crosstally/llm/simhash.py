@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from crosstally.llm.components import components, join_roots
+from crosstally.llm.components import join_roots
+from crosstally.operators.graph import components
 from crosstally.session import materialize, run_folder
 
 SEED = 42

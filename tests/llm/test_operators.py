@@ -12,6 +12,7 @@ import pytest
 from crosstally.llm import (
     chat, language_model, languages, leaks, neighbours, packing, quality, repeats, simhash, suffixes, warc,
 )
+from crosstally.operators import graph
 
 WORDS = "the of and to in river stone cloud paper light house green".split()
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, block int, component_id string"
@@ -47,7 +48,7 @@ def test_links_within_radius_join_up(spark):
     base = rng.integers(0, 1 << 63, 40, dtype="u8")
     found = np.concatenate([base, base ^ np.uint64(0b101), base ^ np.uint64(0b1010101), rng.integers(0, 1 << 63, 100, dtype="u8")])
     fps = spark.createDataFrame([(k, int(f.astype("i8"))) for k, f in enumerate(found)], "id long, fp long")
-    groups = {r.node: r.component_id for r in simhash.components(simhash._linked(fps, 3)).collect()}
+    groups = {r.node: r.component_id for r in graph.components(simhash._linked(fps, 3)).collect()}
     assert all(groups[k] == groups[k + 40] == groups[k + 80] == k for k in range(40))
 
 
