@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,18 +10,29 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.llm.blocks import NO_ID
 from crosstally.llm.components import join_roots
 from crosstally.operators.graph import components
 from crosstally.session import materialize, run_folder
 
-# Vectors the cluster centres are fitted on, at most, and vectors audited by brute force.
+LOG = logging.getLogger(__name__)
+# Vectors that groups of clusters are fitted on, at most, and vectors for each centre within a group.
 SAMPLE = 20_000
+PER_CENTRE = 32
+# Vectors whose links are counted by brute force, those that get a made-up partner, and the share that must be found.
 AUDITED = 256
-LEAST_RECALL = 0.9
+PLANTED = 1_024
+LEAST_RECALL = 0.95
+# Links that the brute-force count must see to weigh; where there are fewer, the partners alone decide.
+LEAST_LINKS = 64
 # Vectors a cluster owns on average, and the most in a tile, into which larger clusters are cut.
 CLUSTER = 2_048
 TILE = 8_192
-# Clusters in which a vector is indexed and searched.
+# Clusters in all, those that are fitted as one group, and the groups in which a vector looks for its clusters.
+CLUSTERS = 1 << 16
+GROUPED = 256
+GROUPS = 4
+# Clusters in which a vector is indexed, and searched at least.
 INDEXED = 2
 SEARCHED = 3
 # Candidates and neighbours of a node, and how much closer a neighbour must be to replace a candidate.
@@ -44,6 +56,74 @@ def _fit_centres(x: np.ndarray, number: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+class Centres:
+    """The centres of all clusters, in groups around few centres of their own."""
+
+    def __init__(self, top: np.ndarray, groups: list[np.ndarray]):
+        self.top, self.groups = top, groups
+        self.first = np.append(0, np.cumsum([len(g) for g in groups]))
+
+    def nearest(self, x: np.ndarray, most: int) -> np.ndarray:
+        """For each row the numbers of its nearest clusters, the best first, out of its nearest groups."""
+        most, wide = min(most, self.first[-1]), min(len(self.groups), max(GROUPS, -(-2 * most // min(map(len, self.groups)))))
+        near = np.argsort(-(x @ self.top.T), axis=1)[:, :wide]
+        cosine = np.full((len(x), wide, most), -2.0)
+        number = np.zeros((len(x), wide, most), "i8")
+        for g in np.unique(near):
+            row, place = (near == g).nonzero()
+            found = x[row] @ self.groups[g].T
+            best = np.argsort(-found, axis=1)[:, :most]
+            cosine[row, place, :best.shape[1]] = np.take_along_axis(found, best, 1)
+            number[row, place, :best.shape[1]] = self.first[g] + best
+        order = np.argsort(-cosine.reshape(len(x), -1), axis=1, kind="stable")[:, :most]
+        return np.take_along_axis(number.reshape(len(x), -1), order, 1)
+
+
+def fit_clusters(vectors: DataFrame, sample: np.ndarray, total: int) -> Centres:
+    """One centre for each ``CLUSTER`` vectors, ``CLUSTERS`` at most.
+
+    If they are many, the sample only yields centres of groups. Each group then fits its clusters in
+    a task of its own, on ``PER_CENTRE`` vectors for each.
+    """
+    number = min(CLUSTERS, -(-total // CLUSTER))
+    if number <= GROUPED:
+        return Centres(_fit_centres(sample, 1), [_fit_centres(sample, number)])
+    top = _fit_centres(sample, -(-number // GROUPED))
+
+    def deal(found: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in found:
+            if len(batch):
+                yield pd.DataFrame({"x": batch.x, "g": (np.stack(batch.x) @ top.T).argmax(1)})
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack(rows.x)
+        return pd.DataFrame({"g": rows.g[0], "centre": list(_fit_centres(x[np.lexsort(x.T)], max(1, len(x) // PER_CENTRE)))})
+
+    share = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(max(1, total // (number * PER_CENTRE)))) == 0
+    fitted = (vectors.where(share).select("x").mapInPandas(deal, "x array<double>, g int").groupBy("g")
+              .applyInPandas(fit, "g int, centre array<double>").toPandas())
+    groups = {g: np.stack(own.centre) for g, own in fitted.groupby("g")}
+    return Centres(top[sorted(groups)], [groups[g] for g in sorted(groups)])
+
+
+def plant_partners(x: np.ndarray, least: float) -> np.ndarray:
+    """For each unit vector another one with a cosine from ``least`` to half way to 1, in a random direction."""
+    draw = np.random.default_rng(0)
+    aside = draw.normal(size=x.shape)
+    aside -= (aside * x).sum(1, keepdims=True) * x
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    cosine = draw.uniform(least, (1 + least) / 2, (len(x), 1))
+    return cosine * x + np.sqrt(1 - cosine ** 2) * aside
+
+
+def clusters_to_search(centres: Centres, x: np.ndarray, partners: np.ndarray) -> int:
+    """How many of its nearest clusters a vector must search, so that nearly all partners are in one."""
+    home, number = centres.nearest(x, 1), SEARCHED
+    while number < centres.first[-1] and (centres.nearest(partners, number) == home).any(1).mean() < (1 + LEAST_RECALL) / 2:
+        number += -(-number // 3)
+    return number
+
+
 def pruned_neighbours(x: np.ndarray) -> np.ndarray:
     """For each unit vector up to ``DEGREE`` near others, then some from further away; -1 where there are fewer.
 
@@ -136,25 +216,25 @@ def _unit(rows: pd.Series, size: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _search(vectors: DataFrame, total: int, least: float, searched: int, exact: bool) -> tuple[DataFrame, DataFrame]:
+def _search(vectors: DataFrame, planted: DataFrame, centres: Centres, least: float, searched: int, exact: bool) -> tuple[DataFrame, DataFrame]:
     """The number of links of each of the ``vectors``, and links that join up all linked ones.
 
     Each vector searches its ``searched`` nearest clusters, by their graphs or,
-    if ``exact``, by comparing it with all vectors there.
+    if ``exact``, by comparing it with all vectors there. The ``planted`` ones are indexed and search too, but nobody finds them: they
+    have a link if they find their ``target``.
     """
     folder = run_folder(vectors.sparkSession, "graph")
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("x").toPandas().x
-    centres = _fit_centres(np.stack(rows), max(1, -(-total // CLUSTER)))
 
     def place(found: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in found:
             if len(batch):
-                close = np.argsort(-(np.stack(batch.x) @ centres.T), axis=1)[:, :max(searched, INDEXED)]
-                yield batch.assign(clusters=close.tolist())
+                yield batch.assign(clusters=centres.nearest(np.stack(batch.x), max(searched, INDEXED)).tolist())
 
-    placed = materialize(vectors.mapInPandas(place, "id long, n long, x array<double>, clusters array<int>"), f"{folder}/placed")
+    both = vectors.withColumn("target", F.lit(0).cast("long"))
+    both = both if exact else both.unionByName(planted)
+    placed = materialize(both.mapInPandas(place, "id long, n long, x array<double>, target long, clusters array<int>"), f"{folder}/placed")
     # One row per cluster.
-    tiles = (placed.groupBy(F.col("clusters")[0].alias("cluster")).count()
+    tiles = (placed.where("n > 0").groupBy(F.col("clusters")[0].alias("cluster")).count()
              .select("cluster", F.ceil(F.col("count") / TILE).cast("int").alias("tiles")))
     ranked = placed.select("*", F.posexplode("clusters").alias("place", "cluster")).drop("clusters").join(tiles, "cluster")
     own_tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
@@ -190,27 +270,31 @@ def _search(vectors: DataFrame, total: int, least: float, searched: int, exact:
         weight = own.n.to_numpy()[np.argsort(own.id.to_numpy(), kind="stable")]
         # Owned vectors come first in the forest, then those that only search here.
         ids, root, links = np.append(graph.ids, rows.id), np.arange(len(own) + len(rows)), np.zeros(len(rows), "i8")
-        for k, (number, x, near) in enumerate(zip(rows.id, rows.x, rows.near)):
+        for k, (number, x, near, n, target) in enumerate(zip(rows.id, rows.x, rows.near, rows.n, rows.target)):
             at, here = graph.find(np.asarray(near, "i8"))
             found = graph.search(x, at[here], least)
+            if n == 0:
+                links[k] = (graph.ids[found] == target).sum()
+                continue
             found = found[graph.ids[found] != number]
             links[k] = weight[found].sum()
             if len(found):
                 join_roots(root, np.full(len(found), len(own) + k), found)
         return pd.DataFrame({"a": ids, "b": ids[root], "links": np.append(np.zeros(len(own), "i8"), links)})
 
-    here = F.when(F.col("place") == 0, own_tile)
+    here = F.when((F.col("place") == 0) & (F.col("n") > 0), own_tile)
     visits = ranked.where(F.col("place") < searched)
     visits = visits.withColumn("near", F.lit(None).cast("array<long>")) if exact else visits.join(lists, "id")
     visits = (visits
               .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-              .select("id", "n", "x", "near", "cluster", "tile", "place", F.coalesce(here == F.col("tile"), F.lit(False)).alias("owned")))
+              .select("id", "n", "x", "target", "near", "cluster", "tile", "place", F.coalesce(here == F.col("tile"), F.lit(False)).alias("owned")))
     found = materialize(visits.groupBy("cluster", "tile").applyInPandas(compare if exact else search, "a long, b long, links long"), f"{folder}/found")
     return found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links")), found.where("a <> b").select("a", "b")
 
 
-def _recall(vectors: DataFrame, links: DataFrame, least: float) -> float:
-    """The share of links found of those that ``AUDITED`` vectors have, by brute force over all."""
+def _recall(vectors: DataFrame, planted: DataFrame, links: DataFrame, least: float, exact: bool) -> float:
+    """The share of links found of those that ``AUDITED`` vectors have, by brute force over all, or of planted ones if that is less."""
+    made, met = planted.join(links, "id", "left").agg(F.count("*"), F.count_if(F.col("links") > 0)).first()
     asked = vectors.join(links, "id").orderBy(F.xxhash64("id", F.lit(1)), "id").limit(AUDITED).select("id", "x", "links").toPandas()
     ids, x = asked.id.to_numpy(), np.stack(asked.x)
 
@@ -225,20 +309,24 @@ def _recall(vectors: DataFrame, links: DataFrame, least: float) -> float:
     true = vectors.mapInPandas(count, "id long, true long").groupBy("id").agg(F.sum("true").alias("true")).toPandas()
     both = asked.merge(true, "left", "id")
     wanted = both.true.sum()
-    return float(np.minimum(both.links, both.true).sum() / wanted) if wanted else 1.0
+    had = np.minimum(both.links, both.true).sum()
+    LOG.info("found %d of %d links and %s of %d planted partners", had, wanted, "-" if exact else met, made)
+    return min(had / wanted if wanted >= LEAST_LINKS else 1.0, 1.0 if exact else met / made)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
     """Link vectors with a cosine of at least ``least``, and group what links join.
 
-    1. Equal vectors become one node. Centres fitted on a sample cut the space into clusters, and
+    1. Equal vectors become one node. Centres fitted on samples cut the space into clusters, and
        every node is indexed in its two nearest: there it gets a pruned list of
        neighbours. Its lists are united.
     2. Every node searches the graphs of its nearest clusters for all nodes in range. Cosines
-       are in double precision.
-    3. The links of a few hundred nodes are counted by brute force. If fewer than nine in ten
-       were found, all nodes are compared with every node of twice as many clusters instead,
-       and so on up to all clusters.
+       are in double precision. How many clusters it takes is measured with made-up partners
+       of ``PLANTED`` nodes, just in range.
+    3. These partners search as all nodes do, and the links of a few hundred nodes are counted by brute
+       force. So the audit has links to look for even where duplicates are rare. If fewer than ``LEAST_RECALL``
+       of either were found, all nodes are compared with every node of their clusters instead, then of twice as many,
+       and so on up to all clusters. The log tells how many were found.
 
     Returns for every row ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest ``vec_id`` reachable) and ``kept`` (whether it is
@@ -261,12 +349,20 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
             yield pd.DataFrame({"v": batch.v, "id": batch.id, "n": batch.n, "x": list(_unit(batch.v, size))})
 
     nodes = materialize(nodes.mapInPandas(units, "v array<double>, id long, n long, x array<double>"), f"{folder}/nodes")
-    vectors, searched, exact = nodes.select("id", "n", "x"), SEARCHED, False
+    vectors = nodes.select("id", "n", "x")
+    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "x").toPandas()
+    sample = np.stack(drawn.x)
+    centres = fit_clusters(vectors, sample, total)
+    partners = plant_partners(sample[:PLANTED], least)
+    # Their ids only have to differ from each other: nobody finds them.
+    planted = pd.DataFrame({"id": NO_ID - np.arange(len(partners)), "n": 0, "x": list(partners), "target": drawn.id[:PLANTED]})
+    planted = embeddings.sparkSession.createDataFrame(planted, "id long, n long, x array<double>, target long")
+    searched, exact = clusters_to_search(centres, sample[:PLANTED], partners), False
     while True:
-        links, pairs = _search(vectors, total, least, searched, exact)
-        if exact and searched * CLUSTER >= total or _recall(vectors, links, least) >= LEAST_RECALL:
+        links, pairs = _search(vectors, planted, centres, least, searched, exact)
+        if exact and searched >= centres.first[-1] or _recall(vectors, planted, links, least, exact) >= LEAST_RECALL:
             break
-        searched, exact = 2 * searched, True
+        searched, exact = searched * 2 if exact else searched, True
     groups = components(pairs)
     named = (nodes.select("v", "id", "n").join(links, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("v", (F.col("links") + F.col("n") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")))

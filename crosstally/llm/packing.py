@@ -13,6 +13,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from crosstally.llm.blocks import filled, unfilled
 from crosstally.session import materialize, run_folder
@@ -25,14 +26,13 @@ GROUP = 16_384
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
-    """Ids of byte strings and of special tokens in a tokenizer's JSON file.
+def read_vocabulary(source: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of byte strings and of special tokens in a tokenizer's JSON text.
 
     The file writes bytes that print as themselves, and the others, in order,
     as the characters from 256 on.
     """
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
+    spec = json.loads(source)
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     octet = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - {*plain}))}
@@ -45,14 +45,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and
     ``ids_crc32`` per piece. All pieces of a cut document but the first are full.
     """
-    ranks, special = read_vocabulary(tokenizer)
+    with open(tokenizer, encoding="utf-8") as file:
+        source = file.read()
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks, special = read_vocabulary(source)
         encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+        def encode(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:  # its patterns fail on very long runs of white space
+                return Tokenizer.from_str(source).encode(text, add_special_tokens=False).ids
+
         for batch in rows:
             out = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), END], "<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
                 out += [(doc, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
@@ -85,18 +94,20 @@ class _Shelf:
             self.mask &= ~(1 << length)
 
 
-def pack(lengths: list[int], capacity: int = CAPACITY) -> list[int]:
-    """The bin of each piece, by best fit and then local search.
+def deal(lengths: list[int], capacity: int = CAPACITY) -> list[int]:
+    """The bin of each piece if pieces are dealt in order, each into the last bin or, where they don't fit, a new one."""
+    home, last, free = [], -1, 0
+    for need in lengths:
+        if need > free:
+            last, free = last + 1, capacity
+        free -= need
+        home.append(last)
+    return home
 
-    The search takes underfull bins from the fullest on. It fills a bin's gap
-    from the other underfull bins by moving a piece in, by exchanging one piece
-    for a longer one, or one for two. Each step moves length into a fuller bin, so the
-    sum of squared fills grows, until bins run empty or no step is left. It
-    ends early when the free space left is less than a bin.
-    """
-    bins: list[set[int]] = []
-    free: list[int] = []
-    home = [0] * len(lengths)
+
+def best_fit(lengths: list[int], capacity: int = CAPACITY) -> list[int]:
+    """The bin of each piece if the longest go first, each into the fullest bin that has room."""
+    home, bins = [0] * len(lengths), 0
     spaces: list[list[int]] = [[] for _ in range(capacity + 1)]
     mask = 0
     for piece in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
@@ -104,19 +115,44 @@ def pack(lengths: list[int], capacity: int = CAPACITY) -> list[int]:
         fits = mask >> need
         if fits:
             space = need + (fits & -fits).bit_length() - 1
-            b = spaces[space].pop()
+            home[piece] = spaces[space].pop()
             if not spaces[space]:
                 mask ^= 1 << space
         else:
-            b, space = len(bins), capacity
-            bins.append(set())
-            free.append(capacity)
+            home[piece], space, bins = bins, capacity, bins + 1
+        if space > need:
+            spaces[space - need].append(home[piece])
+            mask |= 1 << (space - need)
+    return home
+
+
+def pack(lengths: list[int], capacity: int = CAPACITY) -> list[int]:
+    """The bin of each piece, by local search from a plain deal.
+
+    Where that leaves more bins than the lengths need, as with many long pieces, the
+    search also starts from best fit, and the fewer bins win.
+    """
+    found = search(lengths, deal(lengths, capacity), capacity)
+    if len(set(found)) * capacity >= sum(lengths) + capacity:
+        found = min(found, search(lengths, best_fit(lengths, capacity), capacity), key=lambda home: len(set(home)))
+    return found
+
+
+def search(lengths: list[int], home: list[int], capacity: int = CAPACITY) -> list[int]:
+    """Better bins than those in ``home``.
+
+    The search takes underfull bins from the fullest on. It fills a bin's gap
+    from the other underfull bins by moving a piece in, by exchanging one piece
+    for a longer one, or one for two. Each step moves length into a fuller bin, so the
+    sum of squared fills grows, until bins run empty or no step is left. It
+    ends early when the free space left is less than a bin.
+    """
+    home = list(home)
+    bins: list[set[int]] = [set() for _ in range(max(home, default=-1) + 1)]
+    free = [capacity] * len(bins)
+    for piece, b in enumerate(home):
         bins[b].add(piece)
-        home[piece] = b
-        free[b] = space - need
-        if free[b]:
-            spaces[free[b]].append(b)
-            mask |= 1 << free[b]
+        free[b] -= lengths[piece]
 
     def improve() -> bool:
         shelf, moved = _Shelf(capacity), False

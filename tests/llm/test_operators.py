@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -102,12 +103,37 @@ def test_packing_fills_sequences(spark, docs):
     assert len(by_place) <= -(-sum(r.length for r in rows) // 64) + 1
 
 
-def test_local_search_beats_its_start():
+def test_local_search_does_the_packing():
+    """From a plain deal, which needs a quarter more bins, to as few as the lengths allow."""
+    rng = random.Random(4)
+    lengths = [min(2048, int(rng.lognormvariate(5.8, 1.1)) + 1) for _ in range(4000)]
+    least = -(-sum(lengths) // 2048)
+    dealt = packing.deal(lengths)
+    packed = packing.search(lengths, dealt)
+    assert len(set(dealt)) > 1.2 * least and len(set(packed)) <= least + 1
+    assert max(np.bincount(packed, lengths)) <= 2048
+
+
+def test_long_pieces_pack_as_well_as_by_best_fit():
     rng = random.Random(4)
     lengths = [rng.choice([700, 690, 650, 333, 1349]) for _ in range(600)]
-    home = packing.pack(lengths)
-    fill = np.bincount(home, lengths)
-    assert fill.max() <= 2048 and np.count_nonzero(fill) <= 1.06 * sum(lengths) / 2048
+    packed = packing.pack(lengths)
+    assert max(np.bincount(packed, lengths)) <= 2048 and len(set(packed)) <= len(set(packing.best_fit(lengths)))
+
+
+def test_pieces_hold_the_tokenizer_ids(spark, docs):
+    """Of odd texts too: very long white space, control strings and broken words."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [" " * 2_000_000 + "a", "\n" * 1_000_000, "<|endoftext|> x", "naïve\u3000\x85 don't 12\t\t 3", "\ud7ff\U0001f600" * 40, None]
+    rows = packing.token_pieces(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), path, 64).collect()
+    tokenizer = Tokenizer.from_file(path)
+    for k, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        own = sorted((r for r in rows if r.doc_id == k), key=lambda r: r.piece)
+        assert sum(r.length for r in own) == len(ids) and all(r.length == 64 for r in own[1:])
+        assert all(r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length]) for r in own)
 
 
 def test_quality_learns_from_labels(spark):
@@ -169,8 +195,6 @@ def test_languages_by_profile(spark):
 
 
 def test_language_model_counts_and_improves(spark, docs):
-    import zlib
-
     rows = language_model.score_texts(docs).collect()
     counts: dict = {}
     for r in docs.collect():
@@ -203,6 +227,18 @@ def test_vectors_link_as_by_brute_force(spark):
     assert got[210].component_id == 5 and not got[210].kept
 
 
+@pytest.mark.parametrize("grouped", [256, 2])
+def test_rare_links_are_found(spark, monkeypatch, grouped):
+    """100 pairs among 12,000 vectors in random directions, with clusters in one group and in several."""
+    monkeypatch.setattr(neighbours, "GROUPED", grouped)
+    x = np.random.default_rng(5).normal(size=(12_000, 48))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[-100:] = neighbours.plant_partners(x[:100], 0.9)
+    rows = neighbours.near_duplicate_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).where("n_links > 0").collect()
+    linked = {r.vec_id: r.component_id for r in rows}
+    assert sum(linked.get(k, -1) == linked.get(11_900 + k) == k for k in range(100)) >= 90
+
+
 @pytest.mark.parametrize("least_recall", [0, 2])
 def test_tight_groups_of_vectors_link_with_each_other(spark, monkeypatch, least_recall):
     """Ten groups of 40 with cosine 0.95 between groups, by the graph alone and by full comparison."""
