@@ -20,6 +20,11 @@ def unfilled(name: str) -> F.Column:
     return F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
 
 
+def row_key() -> F.Column:
+    """What a filter knows a document by: its ``doc_id`` or, without one, a hash of its text that comes after all usual ids."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61)))
+
+
 def text_bytes(docs: DataFrame) -> int:
     """UTF-8 bytes of all texts."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -11,6 +11,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from crosstally.llm.blocks import row_key
 from xxhash import xxh64_intdigest
 
 # Words of a window, and how many of them at least must not be placeholders; else the window has none.
@@ -213,5 +215,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns are returned."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without the documents that hold a benchmark item, those without a ``doc_id`` too; all columns are returned."""
+    keyed = docs.withColumn("_key", row_key())
+    found = find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark)
+    return keyed.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.blocks import filled, unfilled
+from crosstally.llm.blocks import filled, row_key, unfilled
 from crosstally.session import materialize, run_folder
 
 # About how many labelled rows the model is fitted on at most, chosen by a hash of their id.
@@ -193,9 +193,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents the model rejects; all columns are returned.
 
-    Rows that share a ``doc_id`` go together, if the model rejects all of them.
-    Rows with a null ``doc_id`` stay.
+    Rows that share a ``doc_id`` go together, if the model rejects all of them. Rows without one are judged by their text.
     """
-    scores = score_quality(docs, labels)
-    rejected = scores.groupBy("doc_id").agg(F.max("predicted").alias("best")).where("best = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    keyed = docs.withColumn("_key", row_key())
+    scores = score_quality(keyed.select(F.col("_key").alias("doc_id"), "text"), labels)
+    rejected = scores.groupBy(F.col("doc_id").alias("_key")).agg(F.max("predicted").alias("best")).where("best = 0")
+    return keyed.join(rejected, "_key", "left_anti").select(*docs.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from crosstally.llm.blocks import row_key
 from crosstally.llm.components import join_roots
 from crosstally.operators.graph import components
 from crosstally.session import materialize, run_folder
@@ -41,13 +42,13 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed long, for every row."""
+    """``doc_id``, ``digest`` (a hash of the text) and ``fp``, the fingerprint as a signed long, for every row."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             found = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(np.array(found, "u8").view("i8"))], ["doc_id", "fp"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(np.array(found, "u8").view("i8"))], ["doc_id", "digest", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(batches, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("digest")).mapInArrow(batches, "doc_id long, digest long, fp long")
 
 
 def _links(a: np.ndarray, b: np.ndarray, ids: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +111,15 @@ def _linked(fps: DataFrame, max_distance: int) -> DataFrame:
     return pairs.mapInPandas(compare, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The columns of ``fingerprints`` with ``part``, a fingerprint that stands for all that are linked to it."""
+    folder = run_folder(docs.sparkSession, "fingerprints")
+    found = materialize(fingerprints(docs, shingle_words), f"{folder}/all")
+    fps = materialize(found.where("doc_id is not null").select("fp", F.col("fp").alias("id")).distinct(), f"{folder}/distinct")
+    parts = components(_linked(fps, max_distance)).select(F.col("node").alias("fp"), F.col("component_id").alias("part"))
+    return found.join(parts, "fp", "left").withColumn("part", F.coalesce("part", "fp"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of few differing bits.
 
@@ -123,24 +133,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Equal fingerprints count as one in the comparison, so copies cost nothing.
     """
-    spark = docs.sparkSession
-    found = materialize(fingerprints(docs, shingle_words), f"{run_folder(spark, 'fingerprints')}/all")
-    fps = materialize(found.groupBy("fp").agg(F.min("doc_id").alias("id")).where("id is not null"),
-                      f"{run_folder(spark, 'fingerprints')}/distinct")
-    groups = components(_linked(fps, max_distance))
-    named = (fps.join(groups, fps.id == groups.node, "left")
-             .select("fp", F.coalesce("component_id", "id").alias("component_id")))
-    return (found.join(named, "fp", "left")
+    found = _grouped(docs, shingle_words, max_distance)
+    least = found.groupBy("part").agg(F.min("doc_id").alias("component_id"))
+    return (found.join(least, "part")
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """``docs`` without near duplicates: of each group the document with the smallest ``doc_id`` stays.
 
-    Of repeated rows of that document one stays. Rows with a null ``doc_id``
-    stay, as nothing tells them apart. All columns are returned.
+    Of repeated rows of that document one stays. Different texts that share a ``doc_id`` are judged each. Rows without one
+    stay if no other row of their group has one, and then one of them does. All columns are returned.
     """
-    first = (near_duplicates(docs, shingle_words, max_distance)
-             .where("doc_id = component_id").select("doc_id").distinct())
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    keyed = docs.withColumns({"_key": row_key(), "_digest": F.xxhash64("text")})
+    found = _grouped(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, max_distance)
+    first = found.groupBy("part").agg(F.min(F.struct(F.col("doc_id").alias("_key"), F.col("digest").alias("_digest"))).alias("first")).select("first.*")
+    same = ["_key", "_digest"]
+    return keyed.join(first, same, "left_semi").dropDuplicates(same).select(*docs.columns)

@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -48,6 +49,8 @@ class _Counted:
 
 
 def _place(folder: str) -> tuple[fs.FileSystem, str]:
+    """The store and path of a folder as Spark names it."""
+    folder = re.sub("^s3[an]://", "s3://", folder)
     return fs.FileSystem.from_uri(folder if "://" in folder else folder.removeprefix("file:"))
 
 
@@ -104,9 +107,10 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0) -> Dat
         records = (record(None if r.page_id == NO_ID else r.page_id, r.url, (r.html or "").encode(), r.size,
                           base64.b32encode(bytes.fromhex(r.sha1)).decode(), None if r.first is None else int(r.first))
                    for batch in found for r in batch.itertuples())
-        number, following = 0, next(records, None)
+        task, number, following = TaskContext.get(), 0, next(records, None)
         while following:
-            name = f"{TaskContext.get().partitionId():06}-{number:04}.warc.gz"
+            # Another attempt of the task, which may get its rows in another order, writes other files.
+            name = f"{task.partitionId():06}-{task.taskAttemptId()}-{number:04}.warc.gz"
             with _Safely(store, f"{path}/{name}") as file, gzip.GzipFile("", "wb", LEVEL, file, 0) as packed:
                 size = 0
                 while following and size < ARCHIVE_BYTES:

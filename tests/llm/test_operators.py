@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from crosstally.llm import (
     chat, language_model, languages, leaks, neighbours, packing, quality, repeats, simhash, suffixes, warc,
@@ -44,6 +45,22 @@ def test_fingerprint_groups(spark, docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted({g for d, g in group.items() if d is not None})
 
 
+def test_filters_judge_rows_without_an_id_of_their_own(spark):
+    """Ids that are null, or that two texts share: each text stays or goes for what it is."""
+    texts = [(1, made_up(1, 90)), (7, made_up(2, 90)), (7, made_up(3, 90)), (7, made_up(1, 90)), (None, made_up(2, 90)), (None, made_up(4, 90)), (None, made_up(4, 90))]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted(map(repr, simhash.keep_one_of_each(table).collect())) == sorted(repr(Row(doc_id=d, text=t)) for d, t in [*texts[:3], texts[5]])
+    rows = [(k if k % 5 else None, made_up(k, 60) if k % 3 else " | ".join(made_up(k, 40).split())) for k in range(1, 300)]
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(1, 300) if k % 5], "doc_id long, quality int")
+    assert not any(" | " in r.text for r in quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect())
+
+
+@pytest.mark.parametrize("folder", ["s3a://bucket/a?region=eu-west-1", "s3://bucket/a?region=eu-west-1", "file:/tmp/a", "file:///tmp/a", "/tmp/a"])
+def test_archive_folders_as_spark_names_them(folder):
+    store, path = warc._place(folder)
+    assert (store.type_name, path) == (("s3", "bucket/a") if "s3" in folder else ("local", "/tmp/a"))
+
+
 def test_links_within_radius_join_up(spark):
     rng = np.random.default_rng(0)
     base = rng.integers(0, 1 << 63, 40, dtype="u8")
@@ -156,7 +173,7 @@ def test_items_are_found_with_other_numbers(spark):
     found = {(r.doc_id, r.item_id): r.n_changed for r in leaks.find_leaks(table, items).collect()}
     assert found.keys() >= {(1, 10), (2, 10)} and found[1, 10] == 3 and found[2, 10] == 0
     assert not {3, 4, 5} & {d for d, _ in found}
-    assert {r.doc_id for r in leaks.drop_leaking(table, items).collect()} >= {3, 4, 5, None}
+    assert {3, 4, 5} <= {r.doc_id for r in leaks.drop_leaking(table, items).collect()} <= {3, 4, 5, 6}
 
 
 def leaking(spark, texts: list[str], items: list[str]) -> set[tuple[int, int]]:
