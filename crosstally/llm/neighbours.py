@@ -355,8 +355,9 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
     centres = fit_clusters(vectors, sample, total)
     partners = plant_partners(sample[:PLANTED], least)
     # Their ids only have to differ from each other: nobody finds them.
-    planted = pd.DataFrame({"id": NO_ID - np.arange(len(partners)), "n": 0, "x": list(partners), "target": drawn.id[:PLANTED]})
-    planted = embeddings.sparkSession.createDataFrame(planted, "id long, n long, x array<double>, target long")
+    planted = embeddings.sparkSession.createDataFrame(
+        [(NO_ID - k, 0, partner, target) for k, (partner, target) in enumerate(zip(partners.tolist(), drawn.id.tolist()))],
+        "id long, n long, x array<double>, target long")
     searched, exact = clusters_to_search(centres, sample[:PLANTED], partners), False
     while True:
         links, pairs = _search(vectors, planted, centres, least, searched, exact)

@@ -112,12 +112,14 @@ def _linked(fps: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """The columns of ``fingerprints`` with ``part``, a fingerprint that stands for all that are linked to it."""
+    """The columns of ``fingerprints`` with ``part``, a fingerprint that stands for all that are linked to it, and ``component_id``."""
     folder = run_folder(docs.sparkSession, "fingerprints")
     found = materialize(fingerprints(docs, shingle_words), f"{folder}/all")
-    fps = materialize(found.where("doc_id is not null").select("fp", F.col("fp").alias("id")).distinct(), f"{folder}/distinct")
-    parts = components(_linked(fps, max_distance)).select(F.col("node").alias("fp"), F.col("component_id").alias("part"))
-    return found.join(parts, "fp", "left").withColumn("part", F.coalesce("part", "fp"))
+    fps = materialize(found.groupBy("fp").agg(F.min("doc_id").alias("least")).where("least is not null"), f"{folder}/distinct")
+    parts = components(_linked(fps.select("fp", F.col("fp").alias("id")), max_distance)).select(F.col("node").alias("fp"), F.col("component_id").alias("part"))
+    named = fps.join(parts, "fp", "left").withColumn("part", F.coalesce("part", "fp"))
+    ids = named.groupBy("part").agg(F.min("least").alias("component_id"))
+    return found.join(named.join(ids, "part").select("fp", "part", "component_id"), "fp", "left")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -134,9 +136,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Equal fingerprints count as one in the comparison, so copies cost nothing.
     """
     found = _grouped(docs, shingle_words, max_distance)
-    least = found.groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    return (found.join(least, "part")
-            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
