@@ -1,4 +1,4 @@
-"""Score texts with a backoff automaton over word pairs."""
+"""Score texts with a backoff automaton over words, word pairs and word triples."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -14,13 +15,13 @@ from xxhash import xxh64_intdigest
 from crosstally.llm.blocks import in_blocks, pack_hashes, unfilled, unpack_hashes
 from crosstally.llm.quality import in_training
 
-# What every word's count is raised by, and how many times the root's estimate counts in a state.
+# What every word's count is raised by, and how many times the shorter state's estimate counts in a state of one and of two words.
 ADDED = 0.1
-PRIOR = 500.0
-# Text bytes for each bucket of word and pair hashes, and bytes of text counted at a time.
+PRIORS = (500.0, 3.0)
+# Text bytes for each bucket of hashes, and bytes of text counted at a time.
 BUCKET_BYTES = 12 << 20
 SLICE = 1 << 23
-ASKED = "bucket int, block int, pairs boolean, keys binary, counts binary"
+ASKED = "bucket int, block int, words int, keys binary, counts binary"
 
 
 class _Numbers(dict):
@@ -49,21 +50,62 @@ def _cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted((keys >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24), np.arange(buckets + 1))
 
 
-def _asked(keys: np.ndarray, counts: np.ndarray, buckets: int, block: int, pairs: bool) -> list[tuple]:
-    """A row for each bucket: its range of the sorted hashes, with counts."""
+def _asked(keys: np.ndarray, counts: np.ndarray, buckets: int, block: int, words: int) -> list[tuple]:
+    """A row for each bucket: its range of the hashes in order, with counts."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
     cuts = _cuts(keys, buckets)
-    return [(k, block, pairs, pack_hashes(keys[a:b]), counts[a:b].astype("i4").tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    return [(k, block, words, pack_hashes(keys[a:b]), _pack_counts(counts[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["bucket", "block", "pairs", "keys", "counts"])
+    return pd.DataFrame(rows, columns=["bucket", "block", "words", "keys", "counts"])
 
 
 def _summed(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """For each hash in ``rows`` the number of its sum, and the sums."""
     keys = np.concatenate([unpack_hashes(k) for k in rows["keys"]])
     where = np.unique(keys, return_inverse=True)[1]
-    return where, np.bincount(where, np.frombuffer(b"".join(rows.counts), "i4")).astype("i8")
+    return where, np.bincount(where, np.concatenate([_unpack_counts(c) for c in rows.counts])).astype("i8")
+
+
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Counts by byte place, as most are small."""
+    return zstandard.compress(counts.astype("<i8").view("u1").reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack_counts(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), "u1").reshape(8, -1).T).view("<i8").ravel()
+
+
+def _grams(tokens: Tokens) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For one, two and three tokens in a row: the hash of each different run, and the number of the run that ends at each token."""
+    size = len(tokens.hashes)
+    found = [(tokens.hashes, tokens.words)]
+    for _ in PRIORS:
+        hashes, ids = found[-1]
+        # The last token is an end, as is the one before every text.
+        runs, ids = np.unique(np.roll(ids, 1).astype("i8") * size + tokens.words, return_inverse=True)
+        mixed = hashes[runs // size] * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ mixed >> np.uint64(32) ^ tokens.hashes[runs % size]) * np.uint64(0xC2B2AE3D27D4EB4F)
+        found.append((mixed ^ mixed >> np.uint64(29), ids))
+    return found
+
+
+def _walk(words: np.ndarray, learned: list[np.ndarray], root: np.ndarray) -> np.ndarray:
+    """The probability of each token on the way through the automaton.
+
+    ``learned`` says for one, two and three tokens how often the run that ends at each token was learned, and
+    ``root`` has the weights of the root's arcs. The two tokens before a token fix the state it is read in, so numpy
+    takes all steps of the walk at once, from the arcs of the root to those of the longest state.
+    """
+    weight = root
+    for prior, state, arc in zip(PRIORS, learned, learned[1:]):
+        times = np.roll(state, 1)
+        if arc is learned[2]:
+            times[np.roll(words, 1) == 0] = 0  # a text begins in the state of the end token alone
+        weight = np.where(times > 0, (arc + prior * weight) / (times + prior), weight)
+    return weight
 
 
 def vocabulary(docs: DataFrame, buckets: int) -> tuple[int, int]:
@@ -71,8 +113,7 @@ def vocabulary(docs: DataFrame, buckets: int) -> tuple[int, int]:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         def counted(texts: list[str]) -> pd.DataFrame:
             tokens = Tokens(texts)
-            order = np.argsort(tokens.hashes)
-            return _frame(_asked(tokens.hashes[order], np.bincount(tokens.words, minlength=len(order))[order], buckets, 0, False))
+            return _frame(_asked(tokens.hashes, np.bincount(tokens.words), buckets, 0, 1))
 
         held, size = [], 0
         for batch in rows:
@@ -97,19 +138,19 @@ def vocabulary(docs: DataFrame, buckets: int) -> tuple[int, int]:
 def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFrame:
     """The log10 probability of every text under a model learned from the other folds.
 
-    Each known word is a state of the automaton. It has an arc for every word
+    Each learned word and each learned pair of words is a state of the automaton. It has an arc for every word
     that followed it in the learned texts, with weight
-    ``log10((pair count + PRIOR * root weight) / (state count + PRIOR))``, and a failure
-    arc of weight ``log10(PRIOR / (state count + PRIOR))`` to the root, which has an arc for
-    every word. So all arcs of a state sum to 1. A text is read once from left to
-    right, beginning in the state of the end token.
+    ``log10((run count + prior * shorter state's weight) / (state count + prior))``, and a failure
+    arc of weight ``log10(prior / (state count + prior))`` to the state without its first word. A word's
+    state fails to the root, which has an arc for every word. So all ways on from a state sum to 1. A text is
+    read once from left to right, beginning in the state of the end token.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
     ``n_known`` (of those in learned texts), ``train_tokens``,
     ``base_score`` (the root's weights alone) and ``score`` for every row. A null text is empty.
     Rows of the held-out fold and those with a null ``doc_id`` are not learned from.
 
-    Blocks of documents ask for the counts of their own words and pairs, and
+    Blocks of documents ask for the counts of their own words, pairs and triples, and
     buckets of hashes sum and answer them, so no task holds the whole model.
     """
     parts, total = in_blocks(docs)
@@ -118,46 +159,31 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
     room = train_tokens + ADDED * (different + 1)
     by_block = parts.withColumn("learned", in_training(unfilled("doc_id"), folds, held_out)).groupBy("block")
 
-    def read(rows: pd.DataFrame) -> tuple[pd.DataFrame, Tokens, np.ndarray, np.ndarray, np.ndarray]:
-        """The block's rows and tokens, the hash order of its words, and its pairs: hashes, and each token's."""
-        tokens = Tokens(list(rows.text))
-        pairs = np.append(0, tokens.words[:-1]).astype("i8") * len(tokens.hashes) + tokens.words
-        pairs, pair = np.unique(pairs, return_inverse=True)
-        mixed = tokens.hashes[pairs // len(tokens.hashes)] * np.uint64(0x9E3779B97F4A7C15)
-        mixed = (mixed ^ mixed >> np.uint64(32) ^ tokens.hashes[pairs % len(tokens.hashes)]) * np.uint64(0xC2B2AE3D27D4EB4F)
-        return rows, tokens, np.argsort(tokens.hashes), mixed ^ mixed >> np.uint64(29), pair
-
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        rows, tokens, order, mixed, pair = read(rows)
+        tokens, block = Tokens(list(rows.text)), int(rows.block.iloc[0])
         from_learned = np.repeat(rows.learned.to_numpy(bool), np.diff(tokens.ends, prepend=0))
-        words = np.bincount(tokens.words[from_learned], minlength=len(order))
-        pairs = np.bincount(pair[from_learned], minlength=len(mixed))
-        by_hash, block = np.argsort(mixed), int(rows.block.iloc[0])
-        return _frame(_asked(tokens.hashes[order], words[order], buckets, block, False)
-                      + _asked(mixed[by_hash], pairs[by_hash], buckets, block, True))
+        return _frame([row for words, (hashes, ids) in enumerate(_grams(tokens), 1)
+                       for row in _asked(hashes, np.bincount(ids[from_learned], minlength=len(hashes)), buckets, block, words)])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         where, sums = _summed(rows)
         cuts = np.cumsum([0, *(len(k) // 8 for k in rows["keys"])])
-        return rows.assign(keys=b"", counts=[sums[where[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])])
+        return rows.assign(keys=b"", counts=[_pack_counts(sums[where[a:b]]) for a, b in zip(cuts, cuts[1:])])
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        rows, tokens, order, mixed, pair = read(rows)
-        answers = answers.sort_values("bucket")
-        counts = [np.frombuffer(b"".join(answers.counts[answers.pairs == p]), "i8") for p in (False, True)]
-        words, pairs = np.empty(len(order)), np.empty(len(mixed))
-        words[order], pairs[np.argsort(mixed)] = counts
-        root = (words + ADDED) / room
-        state = words[np.append(0, tokens.words[:-1])]
-        arc, least = pairs[pair], PRIOR * root[tokens.words]
-        weight = np.log10(np.where(arc > 0, arc + least, least) / (state + PRIOR))
+        tokens, answers, learned = Tokens(list(rows.text)), answers.sort_values("bucket"), []
+        for words, (hashes, ids) in enumerate(_grams(tokens), 1):
+            counts = np.empty(len(hashes), "i8")
+            counts[np.argsort(hashes)] = np.concatenate([_unpack_counts(c) for c in answers.counts[answers.words == words]])
+            learned.append(counts[ids])
+        root = (learned[0] + ADDED) / room
         starts = np.append(0, tokens.ends[:-1])
         added = lambda x: np.add.reduceat(x, starts)
         return pd.DataFrame({
             "doc_id": rows.doc_id, "held_out": ~rows.learned.to_numpy(bool), "n_tokens": tokens.ends - starts,
-            "n_known": added((words[tokens.words] > 0).astype("i8")), "train_tokens": train_tokens,
-            "base_score": added(np.log10(root[tokens.words])), "score": added(weight)})
+            "n_known": added((learned[0] > 0).astype("i8")), "train_tokens": train_tokens,
+            "base_score": added(np.log10(root)), "score": added(np.log10(_walk(tokens.words, learned, root)))})
 
-    answers = by_block.applyInPandas(ask, ASKED).groupBy("bucket").applyInPandas(answer, ASKED)
+    answers = by_block.applyInPandas(ask, ASKED).groupBy("bucket", "words").applyInPandas(answer, ASKED)
     return by_block.cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumn("doc_id", unfilled("doc_id"))

@@ -227,6 +227,40 @@ def test_language_model_counts_and_improves(spark, docs):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_language_model_walks_its_automaton(spark, docs):
+    """Scores equal those of an automaton with a table of arcs, walked token by token."""
+    runs: dict = {}
+    texts = [(r.doc_id, [*(r.text or "").split(), None]) for r in docs.collect()]
+    for doc_id, words in texts:
+        if doc_id is not None and zlib.crc32(str(doc_id).encode()) % 10:
+            for k in range(len(words)):
+                start = [None, *words[:k]]
+                for run in [(), tuple(start[-1:]), tuple(start[-2:]) if k else None]:
+                    if run is not None:
+                        arcs = runs.setdefault(run, {})
+                        arcs[words[k]] = arcs.get(words[k], 0) + 1
+    room = sum(runs[()].values()) + 0.1 * (len(runs[()]) + 1)
+
+    def chance(state, word):
+        if not state:
+            return (runs[()].get(word, 0) + 0.1) / room
+        shorter, arcs = chance(state[1:], word), runs.get(state, {})
+        prior = language_model.PRIORS[len(state) - 1]
+        return (arcs.get(word, 0) + prior * shorter) / (sum(arcs.values()) + prior)
+
+    def walked(words):
+        state, total = (None,), 0.0
+        for word in words:
+            total += np.log10(chance(state, word))
+            state = (*state, word)[-2:]
+        return total
+
+    got = sorted((r.doc_id if r.doc_id is not None else -1, r.score) for r in language_model.score_texts(docs).collect())
+    want = sorted((d if d is not None else -1, walked(words)) for d, words in texts)
+    assert [d for d, _ in got] == [d for d, _ in want]
+    assert [x for _, x in got] == pytest.approx([x for _, x in want])
+
+
 def test_vectors_link_as_by_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 16))
