@@ -79,13 +79,17 @@ def _unpack_counts(packed: bytes) -> np.ndarray:
 
 
 def _grams(tokens: Tokens) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For one, two and three tokens in a row: the hash of each different run, and the number of the run that ends at each token."""
+    """For one, two and three tokens in a row: the hash of each different run, and the number of the run that ends at each token.
+
+    What would lie before a text has the hash 0, so a block's runs are the same in whatever order its texts come.
+    """
     size = len(tokens.hashes)
     found = [(tokens.hashes, tokens.words)]
     for _ in PRIORS:
         hashes, ids = found[-1]
-        # The last token is an end, as is the one before every text.
-        runs, ids = np.unique(np.roll(ids, 1).astype("i8") * size + tokens.words, return_inverse=True)
+        before = np.where(np.roll(tokens.words, 1) == 0, len(hashes), np.roll(ids, 1))
+        hashes = np.append(hashes, np.uint64(0))
+        runs, ids = np.unique(before.astype("i8") * size + tokens.words, return_inverse=True)
         mixed = hashes[runs // size] * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ mixed >> np.uint64(32) ^ tokens.hashes[runs % size]) * np.uint64(0xC2B2AE3D27D4EB4F)
         found.append((mixed ^ mixed >> np.uint64(29), ids))

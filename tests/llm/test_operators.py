@@ -261,6 +261,12 @@ def test_language_model_walks_its_automaton(spark, docs):
     assert [x for _, x in got] == pytest.approx([x for _, x in want])
 
 
+def test_runs_of_words_do_not_depend_on_the_order_of_texts():
+    texts = [made_up(k, k) for k in range(1, 30)] + [""]
+    for one, other in zip(*(language_model._grams(language_model.Tokens(t)) for t in (texts, texts[::-1]))):
+        assert sorted(one[0]) == sorted(other[0])
+
+
 def test_vectors_link_as_by_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 16))
