@@ -18,6 +18,8 @@ from crosstally.llm.quality import in_training
 # What every word's count is raised by, and how many times the shorter state's estimate counts in a state of one and of two words.
 ADDED = 0.1
 PRIORS = (500.0, 3.0)
+# Bits of a run's hash beyond those that number all bytes of text: fewer than one run in 2 ** SPARE_BITS shares its hash.
+SPARE_BITS = 16
 # Text bytes for each bucket of hashes, and bytes of text counted at a time.
 BUCKET_BYTES = 12 << 20
 SLICE = 1 << 23
@@ -55,7 +57,7 @@ def _asked(keys: np.ndarray, counts: np.ndarray, buckets: int, block: int, words
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     cuts = _cuts(keys, buckets)
-    return [(k, block, words, pack_hashes(keys[a:b]), _pack_counts(counts[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    return [(k, block, words, zstandard.compress(pack_hashes(keys[a:b]), 1), _pack_counts(counts[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
@@ -64,7 +66,7 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
 
 def _summed(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """For each hash in ``rows`` the number of its sum, and the sums."""
-    keys = np.concatenate([unpack_hashes(k) for k in rows["keys"]])
+    keys = np.concatenate([unpack_hashes(zstandard.decompress(k)) for k in rows["keys"]])
     where = np.unique(keys, return_inverse=True)[1]
     return where, np.bincount(where, np.concatenate([_unpack_counts(c) for c in rows.counts])).astype("i8")
 
@@ -78,21 +80,22 @@ def _unpack_counts(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), "u1").reshape(8, -1).T).view("<i8").ravel()
 
 
-def _grams(tokens: Tokens) -> list[tuple[np.ndarray, np.ndarray]]:
+def _grams(tokens: Tokens, bits: int = 64) -> list[tuple[np.ndarray, np.ndarray]]:
     """For one, two and three tokens in a row: the hash of each different run, and the number of the run that ends at each token.
 
-    What would lie before a text has the hash 0, so a block's runs are the same in whatever order its texts come.
+    Only the first ``bits`` of a longer run's hash are kept. What would lie before a text has the hash 0, so a
+    block's runs are the same in whatever order its texts come.
     """
-    size = len(tokens.hashes)
-    found = [(tokens.hashes, tokens.words)]
+    size, unkept = len(tokens.hashes), np.uint64(max(0, 64 - bits))
+    hashes, ids = tokens.hashes, tokens.words
+    found = [(hashes, ids)]
     for _ in PRIORS:
-        hashes, ids = found[-1]
         before = np.where(np.roll(tokens.words, 1) == 0, len(hashes), np.roll(ids, 1))
-        hashes = np.append(hashes, np.uint64(0))
         runs, ids = np.unique(before.astype("i8") * size + tokens.words, return_inverse=True)
-        mixed = hashes[runs // size] * np.uint64(0x9E3779B97F4A7C15)
+        mixed = np.append(hashes, np.uint64(0))[runs // size] * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ mixed >> np.uint64(32) ^ tokens.hashes[runs % size]) * np.uint64(0xC2B2AE3D27D4EB4F)
-        found.append((mixed ^ mixed >> np.uint64(29), ids))
+        hashes = mixed ^ mixed >> np.uint64(29)
+        found.append((hashes >> unkept << unkept, ids))
     return found
 
 
@@ -158,7 +161,7 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
     buckets of hashes sum and answer them, so no task holds the whole model.
     """
     parts, total = in_blocks(docs)
-    buckets = max(1, -(-total // BUCKET_BYTES))
+    buckets, bits = max(1, -(-total // BUCKET_BYTES)), total.bit_length() + SPARE_BITS
     train_tokens, different = vocabulary(docs.where(in_training(F.col("doc_id"), folds, held_out)), buckets)
     room = train_tokens + ADDED * (different + 1)
     by_block = parts.withColumn("learned", in_training(unfilled("doc_id"), folds, held_out)).groupBy("block")
@@ -166,17 +169,17 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
         tokens, block = Tokens(list(rows.text)), int(rows.block.iloc[0])
         from_learned = np.repeat(rows.learned.to_numpy(bool), np.diff(tokens.ends, prepend=0))
-        return _frame([row for words, (hashes, ids) in enumerate(_grams(tokens), 1)
+        return _frame([row for words, (hashes, ids) in enumerate(_grams(tokens, bits), 1)
                        for row in _asked(hashes, np.bincount(ids[from_learned], minlength=len(hashes)), buckets, block, words)])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         where, sums = _summed(rows)
-        cuts = np.cumsum([0, *(len(k) // 8 for k in rows["keys"])])
+        cuts = np.cumsum([0, *(len(_unpack_counts(c)) for c in rows.counts)])
         return rows.assign(keys=b"", counts=[_pack_counts(sums[where[a:b]]) for a, b in zip(cuts, cuts[1:])])
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         tokens, answers, learned = Tokens(list(rows.text)), answers.sort_values("bucket"), []
-        for words, (hashes, ids) in enumerate(_grams(tokens), 1):
+        for words, (hashes, ids) in enumerate(_grams(tokens, bits), 1):
             counts = np.empty(len(hashes), "i8")
             counts[np.argsort(hashes)] = np.concatenate([_unpack_counts(c) for c in answers.counts[answers.words == words]])
             learned.append(counts[ids])
