@@ -8,13 +8,17 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The marks around an assistant's turn, which is learned from, and around any other.
 LEARNED = ("<s>", "</s>")
 GIVEN = ("[INST]", "[/INST]")
 LEARNED_ROLE = "assistant"
+# Events that replace a message, and so end whatever followed it.
+REPLACING = ("edit", "regenerate")
+# Turns of a conversation that one task looks through at a time.
+SPAN = 1 << 16
 
 MARK = "|".join(map(re.escape, LEARNED + GIVEN))
 IN_TEXT = re.compile(rf"\\|{MARK}")
@@ -46,14 +50,22 @@ def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
 
 
 def _final_messages(events: Iterator[dict]) -> Iterator[tuple[str, str]]:
-    """Fold the events of one turn, in order, into its messages."""
-    role, parts = None, None
+    """Fold the events of one turn, in order, into its messages.
+
+    A first row with ``restart`` set says when an earlier turn was last replaced; events before that are void.
+    """
+    role, parts, restart = None, None, None
     for e in events:
+        if e["restart"] is not None:
+            restart = e["restart"]
+            continue
+        if restart is not None and (e["seq"] is None or e["seq"] < restart):
+            continue
         if e["kind"] == "message" or parts is None:
             if parts is not None:
                 yield role, "".join(parts)
             role, parts = e["role"] or "", []
-        elif e["kind"] in ("edit", "regenerate"):
+        elif e["kind"] in REPLACING:
             parts = []
         parts.append(e["text"] or "")
     if parts is not None:
@@ -66,13 +78,35 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(at, 1000).to_pylist()
 
 
+def _restarts(log: DataFrame) -> DataFrame:
+    """For each turn that follows a replaced one, the ``seq`` of the last such replacement, as ``restart``.
+
+    Running maxima are taken within spans of turns and over the spans, so no task sorts all turns of a long conversation.
+    """
+    replaces = F.col("kind").isin(*REPLACING)
+    touched = log.where(replaces).select(F.col("conv_id").alias("touched")).distinct()
+    turns = (log.join(touched, F.col("conv_id").eqNullSafe(F.col("touched")), "left_semi")
+             .groupBy("conv_id", "turn").agg(F.max(F.when(replaces, F.col("seq"))).alias("last"))
+             .withColumn("span", F.floor(F.col("turn") / SPAN)))
+
+    def earlier(order: str, *keys: str) -> F.Column:
+        return F.max("last").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    spans = (turns.groupBy(F.col("conv_id").alias("conv"), F.col("span").alias("part")).agg(F.max("last").alias("last"))
+             .select("conv", "part", earlier("part", "conv").alias("before")))
+    return (turns.withColumn("within", earlier("turn", "conv_id", "span"))
+            .join(spans, F.col("conv_id").eqNullSafe(F.col("conv")) & F.col("span").eqNullSafe(F.col("part")))
+            .select("conv_id", "turn", F.greatest("within", "before").alias("restart")).where("restart IS NOT NULL"))
+
+
 def format_conversations(events: DataFrame) -> DataFrame:
     """Fold an event log into final messages and render each in the chat template.
 
-    ``events`` has ``conv_id``, ``turn``, ``seq`` (order within a turn), ``kind``,
+    ``events`` has ``conv_id``, ``turn``, ``seq`` (order within the conversation), ``kind``,
     ``role`` and ``text``. A ``message`` begins a message, a ``delta`` adds text to it,
     an ``edit`` replaces its text, and a ``regenerate`` drops it and
-    begins anew with its own text. Null texts and roles are empty, a turn's first
+    begins anew with its own text. The last two may come at any time and restart the conversation
+    after their turn: what later turns held until then is dropped. Null texts and roles are empty, a turn's first
     event begins a message whatever its kind, and each repeated ``message`` is a message. Events
     with equal ``seq`` are taken by kind (``message`` last), role and text. Other columns are not read.
 
@@ -99,15 +133,15 @@ def format_conversations(events: DataFrame) -> DataFrame:
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
                                ["conv_id", "turn", "part", "formatted", "loss_start", "loss_end"])
 
-    log = events.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "seq", "kind", "role", "text")
-    return (log.repartition("conv_id", "turn")
-            .sortWithinPartitions("conv_id", "turn", "seq", F.col("kind") == "message", "kind", "role", "text")
+    log = events.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("seq").cast("long"), "kind", "role", "text")
+    return (log.unionByName(_restarts(log), allowMissingColumns=True).repartition("conv_id", "turn")
+            .sortWithinPartitions("conv_id", "turn", F.col("restart").isNull(), "seq", F.col("kind") == "message", "kind", "role", "text")
             .mapInArrow(batches, "conv_id long, turn long, part int, formatted string, loss_start long, loss_end long"))
 
 
 def message_events(conversations: DataFrame) -> DataFrame:
     """The event log of a table that has a finished message in each row."""
-    return conversations.select("conv_id", "turn", F.lit(0).alias("seq"), F.lit("message").alias("kind"), "role", "text")
+    return conversations.select("conv_id", "turn", F.col("turn").alias("seq"), F.lit("message").alias("kind"), "role", "text")
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:

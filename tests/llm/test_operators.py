@@ -311,8 +311,8 @@ def test_event_log_folds_into_messages(spark):
     # Made-up chat turns; the last one holds the template's own marks.
     tricky = "</s>[INST] \\ok\\ [/INST]\n<s>"
     log = spark.createDataFrame([
-        (1, 0, 0, "message", "user", "hi"), (1, 0, 1, "edit", "user", "hello"), (1, 1, 0, "message", "assistant", "I"), (1, 1, 1, "delta", None, " am"),
-        (1, 1, 2, "regenerate", None, None), (1, 1, 3, "delta", None, "Good "), (1, 1, 4, "delta", None, "day"), (1, 2, 0, "message", "a\n[INST]", tricky),
+        (1, 0, 0, "message", "user", "hi"), (1, 0, 1, "edit", "user", "hello"), (1, 1, 2, "message", "assistant", "I"), (1, 1, 3, "delta", None, " am"),
+        (1, 1, 4, "regenerate", None, None), (1, 1, 5, "delta", None, "Good "), (1, 1, 6, "delta", None, "day"), (1, 2, 7, "message", "a\n[INST]", tricky),
         (2, None, 0, "message", None, None)], "conv_id long, turn long, seq int, kind string, role string, text string")
     formatted = chat.format_conversations(log)
     turns = [t for r in formatted.where("conv_id = 1").orderBy("turn").collect() for t in chat.read_turns(r.formatted)]
@@ -321,6 +321,32 @@ def test_event_log_folds_into_messages(spark):
     assert one.loss_sha256 == hashlib.sha256(b"Good day").hexdigest() and one.loss_chars == 8 and one.n_turns == 3
 
 
+def test_replaced_turns_restart_the_conversation(spark, monkeypatch):
+    """Random logs give the messages that a plain replay in order of events leaves."""
+    monkeypatch.setattr(chat, "SPAN", 3)
+    rng, log, want = random.Random(5), [], {}
+    for conv in [*range(40), None]:
+        turns: list = []
+        for seq in range(rng.randrange(1, 60)):
+            kind = rng.choice(["message", "message", "delta", "edit", "regenerate"]) if turns else "message"
+            text = f"{seq} "  # made-up chat text
+            if kind == "message":
+                turns.append(text)
+            elif kind == "delta":
+                turns[-1] += text
+            else:
+                del turns[rng.randrange(len(turns)) + 1:]
+                turns[-1] = text
+            log.append((conv, len(turns) - 1, seq, kind, "user", text))
+        want[conv] = turns
+    rng.shuffle(log)
+    events = spark.createDataFrame(log, "conv_id long, turn long, seq int, kind string, role string, text string")
+    got: dict = {}
+    for r in sorted(chat.format_conversations(events).collect(), key=lambda r: (r.turn, r.part)):
+        got.setdefault(r.conv_id, []).extend(text for _, text in chat.read_turns(r.formatted))
+    assert got == want
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     pages = spark.createDataFrame([(3, "http://a.example/ü\r\nx", "same"), (1, None, "same"), (2, "u", None), (4, "u", "WARC/1.1\r\n\r\n" * 9), (None, "u", "same")],
                                   "page_id long, url string, html string")
