@@ -433,8 +433,8 @@ def crm_deal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the CRM export into a current deal table, twice; the second merge changes nothing."""
     wh = Warehouse(run_folder(spark, "deals"))
     crm = _inputs(spark, data_dir).crm
-    deals.merge_export(spark, crm, wh.deals, wh.deals_state)
-    return deals.merge_export(spark, crm, wh.deals, wh.deals_state)
+    deals.merge_export(spark, crm, wh.deals)
+    return deals.merge_export(spark, crm, wh.deals)
 
 
 def reconcile_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,91 +1,61 @@
 """A current deal table kept from the repeated CRM export.
 
-The export repeats a deal once per stage change. The deal table keeps one
+The export repeats a deal once per stage change. The deal table shows one
 row per deal: its latest exported record, and how many records it has.
-Merges are incremental: each takes only records exported after the last
-merged export time, which is stored beside the table after the data, so a
-rerun of the same export, or a restart after a crash, merges nothing twice.
+Each merge takes only records exported after the last merged export time and adds
+its deals as one small part, so it writes no more than what is new. Readers
+combine the parts, and now and then a merge rewrites them as one. A part and
+its export time are published together, so a rerun of the same export, or a
+restart after a crash, merges nothing twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from crosstally.sinks import tables as sink
+from crosstally.sinks.versions import VersionedTable
+from crosstally.sources.schemas import CRM
 
 DEAL_COLUMNS = ["deal_id", "date", "utm_source", "click_id", "url", "current_stage", "exported_at", "records"]
 # Newer record wins; among equal export times the greater text values, NULL lowest.
 PRECEDENCE = ["exported_at", "current_stage", "url", "click_id", "utm_source", "date"]
-BUCKETS = 64
+SHOWN = [c for c in DEAL_COLUMNS if c not in ("deal_id", "records")]
+SCHEMA = T.StructType([T.StructField(c, T.LongType() if c == "records" else CRM[c].dataType) for c in DEAL_COLUMNS])
+# Parts that a reader combines at most.
+MOST_PARTS = 32
 
 
-def latest_per_deal(records: DataFrame) -> DataFrame:
-    """One row per non-NULL deal id: the winning record and the record count.
+def latest_per_deal(rows: DataFrame, records: F.Column = None) -> DataFrame:
+    """One row per non-NULL deal id: the winning record and the sum of ``records``, by default 1 for each row.
 
     ``max_by`` over a struct key is order-independent, so the winner does
     not depend on how rows are read or merged; the aggregate is partial, so
     a deal with very many records is combined map-side first.
     """
-    shown = [c for c in DEAL_COLUMNS if c not in ("deal_id", "records")]
-    best = F.max_by(F.struct(*shown), F.struct(*PRECEDENCE))
-    return (records.where(F.col("deal_id").isNotNull())
-            .groupBy("deal_id").agg(best.alias("r"), F.count(F.lit(1)).alias("records"))
-            .select("deal_id", *[F.col("r")[c].alias(c) for c in shown], "records"))
-
-
-def _merge_rows(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = current.unionByName(incoming)
-    shown = [c for c in DEAL_COLUMNS if c not in ("deal_id", "records")]
-    best = F.max_by(F.struct(*shown), F.struct(*PRECEDENCE))
-    return (both.groupBy("deal_id").agg(best.alias("r"), F.sum("records").alias("records"))
-            .select("deal_id", *[F.col("r")[c].alias(c) for c in shown],
-                    F.col("records").cast("long").alias("records")))
-
+    best = F.max_by(F.struct(*SHOWN), F.struct(*PRECEDENCE))
+    return (rows.where(F.col("deal_id").isNotNull())
+            .groupBy("deal_id").agg(best.alias("r"), F.sum(F.lit(1) if records is None else records).alias("records"))
+            .select("deal_id", *[F.col("r")[c].alias(c) for c in SHOWN], "records"))
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("deal_id"), F.lit(BUCKETS)).cast("int")
 
+def current_deals(table: VersionedTable) -> DataFrame:
+    """The deal table as merged so far, one row per deal."""
+    return latest_per_deal(table.read(), F.col("records"))
 
-def merge_export(spark: SparkSession, crm: DataFrame, table_path: str, state_path: str) -> DataFrame:
-    """Merge records exported after the last merge into the deal table.
 
-    Only hash buckets holding changed deals are rewritten (dynamic partition
-    overwrite); the merged rows are staged in a checkpoint first, because a
-    table cannot be read and overwritten in one job. Each rewritten deal row
-    carries the export time of the merge that wrote it (``merged_until``),
-    and the state file is written last: if a run dies after rewriting some
-    buckets, the next run merges into each bucket only what was exported after
-    the bucket's own last merge, so no record is counted twice.
-    """
-    reached = last_merged(spark, state_path)
-    fresh = crm if reached is None else crm.where(F.col("exported_at") > F.lit(reached))
-    newest = fresh.agg(F.max("exported_at")).first()[0]
+def merge_export(spark: SparkSession, crm: DataFrame, table_path: str) -> DataFrame:
+    """Merge records exported after the last merge into the deal table; return the current deals."""
+    table = VersionedTable(spark, table_path, SCHEMA)
+    reached = table.log().agg(F.max(F.col("label").cast("long"))).first()[0]
+    fresh = crm if reached is None else crm.where(F.col("exported_at") > F.timestamp_micros(F.lit(reached)))
+    newest = fresh.agg(F.unix_micros(F.max("exported_at"))).first()[0]
     if newest is not None:
-        incoming = latest_per_deal(fresh).withColumn("bucket", _bucket())
-        if sink.existing_schema(spark, table_path) is None:
-            merged = incoming.withColumn("merged_until", F.lit(newest))
-        else:
-            current = spark.read.parquet(table_path).select(*DEAL_COLUMNS, "merged_until", "bucket")
-            reached_by = current.groupBy("bucket").agg(F.max("merged_until").alias("until"))
-            unseen = (fresh.withColumn("bucket", _bucket()).join(reached_by, "bucket", "left")
-                      .where(F.col("until").isNull() | (F.col("exported_at") > F.col("until"))))
-            incoming = latest_per_deal(unseen).withColumn("bucket", _bucket())
-            in_play = sink.in_partitions(current, "bucket", incoming).drop("bucket", "merged_until")
-            merged = (_merge_rows(in_play, incoming.drop("bucket"))
-                      .withColumn("bucket", _bucket()).withColumn("merged_until", F.lit(newest)))
-        staged = merged.select(*DEAL_COLUMNS, "merged_until", "bucket").checkpoint(eager=True)
-        sink.replace_partitions(spark, staged, table_path, ["bucket"])
-        spark.createDataFrame([(newest,)], "merged_until timestamp").write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(table_path).select(*DEAL_COLUMNS)
-
-
-def last_merged(spark: SparkSession, state_path: str) -> dt.datetime | None:
-    if sink.existing_schema(spark, state_path) is None:
-        return None
-    return spark.read.parquet(state_path).agg(F.max("merged_until")).first()[0]
+        table.append(latest_per_deal(fresh), label=str(newest))
+        if table.folders().count() > MOST_PARTS:
+            table.replace(current_deals(table))
+    return current_deals(table)
 
 
 CRM_DEAL_UPSERT_SQL = """

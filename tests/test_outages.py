@@ -50,12 +50,12 @@ def test_forecast_has_every_site_after_a_full_outage(spark, small_dir):
     assert len(silent) == usual > 0 and {r.actual for r in silent} == {0}
 
 
-def test_deal_merge_counts_once_after_a_lost_state(spark, small_dir, tmp_path):
+def test_deal_merge_counts_each_record_once(spark, small_dir, tmp_path):
     crm = Inputs(spark, small_dir).crm.where("exported_at is not null")
     cut = crm.select(F.percentile_approx("exported_at", 0.5)).first()[0]
     table = f"{tmp_path}/deals"
-    deals.merge_export(spark, crm.where(F.col("exported_at") <= F.lit(cut)), table, f"{tmp_path}/lost")
-    merged = deals.merge_export(spark, crm, table, f"{tmp_path}/state")
+    deals.merge_export(spark, crm.where(F.col("exported_at") <= F.lit(cut)), table)
+    merged = deals.merge_export(spark, crm, table)
     assert merged.agg(F.sum("records")).first()[0] == crm.where("deal_id is not null").count()
 
 

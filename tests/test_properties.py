@@ -103,10 +103,10 @@ def test_deal_merges_in_parts_equal_one_merge(spark, odd_dir):
     middle = crm.agg(F.percentile_approx("exported_at", 0.5)).first()[0]
     whole = run_folder(spark, "test-deals-whole")
     parts = run_folder(spark, "test-deals-parts")
-    expected = as_rows(deals.merge_export(spark, crm, whole + "/t", whole + "/s").collect())
-    deals.merge_export(spark, crm.where(F.col("exported_at") <= F.lit(middle)), parts + "/t", parts + "/s")
-    merged = as_rows(deals.merge_export(spark, crm, parts + "/t", parts + "/s").collect())
-    again = as_rows(deals.merge_export(spark, crm, parts + "/t", parts + "/s").collect())
+    expected = as_rows(deals.merge_export(spark, crm, whole + "/t").collect())
+    deals.merge_export(spark, crm.where(F.col("exported_at") <= F.lit(middle)), parts + "/t")
+    merged = as_rows(deals.merge_export(spark, crm, parts + "/t").collect())
+    again = as_rows(deals.merge_export(spark, crm, parts + "/t").collect())
     assert merged == expected == again
 
 
@@ -140,11 +140,33 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_deal_merge_rerun_after_a_crash_counts_nothing_twice(spark, odd_dir):
+def test_deal_merge_rerun_after_a_crash_counts_nothing_twice(spark, odd_dir, monkeypatch):
     crm = Inputs(spark, odd_dir).crm
     folder = run_folder(spark, "test-deals-crash")
-    expected = as_rows(deals.merge_export(spark, crm, folder + "/t", folder + "/s").collect())
-    # A crash between the table write and the state write: the state is gone, the table is written.
-    crashed = run_folder(spark, "test-deals-crash-state")
-    again = as_rows(deals.merge_export(spark, crm.where(F.lit(True)), folder + "/t", crashed + "/s").collect())
-    assert again == expected
+    expected = as_rows(deals.merge_export(spark, crm, folder + "/whole").collect())
+
+    def stop(*_):
+        raise InterruptedError
+
+    # The part is written, but the merge stops before publishing it.
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(deals.VersionedTable, "_publish", stop)
+        deals.merge_export(spark, crm, folder + "/t")
+    assert as_rows(deals.merge_export(spark, crm, folder + "/t").collect()) == expected
+    assert as_rows(deals.merge_export(spark, crm, folder + "/t").collect()) == expected
+
+
+def test_deal_merge_writes_only_new_deals_and_combines_parts(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(deals, "MOST_PARTS", 3)
+    crm = Inputs(spark, small_dir).crm
+    folder = run_folder(spark, "test-deals-daily")
+    table = deals.VersionedTable(spark, folder + "/t", deals.SCHEMA)
+    cuts = crm.agg(F.percentile_approx("exported_at", [0.9, 0.92, 0.94, 0.96, 1.0])).first()[0]
+    for k, cut in enumerate(cuts):
+        merged = deals.merge_export(spark, crm.where(F.col("exported_at") <= F.lit(cut)), folder + "/t")
+        if k == 1:
+            new = crm.where((F.col("exported_at") > F.lit(cuts[0])) & (F.col("exported_at") <= F.lit(cut)))
+            assert min(r.rows for r in table.folders().collect()) == new.where("deal_id is not null").select("deal_id").distinct().count()
+    assert table.folders().count() == 2  # the fourth merge made one part of all
+    assert as_rows(merged.collect()) == as_rows(deals.merge_export(spark, crm, folder + "/whole").collect())
+
