@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
+from crosstally.session import discard, materialize
 from crosstally.sinks.versions import VersionedTable
 
 SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("n", T.LongType()), T.StructField("part", T.StringType())])
@@ -94,3 +95,10 @@ def test_a_table_without_partitions(spark, tmp_path):
     assert held(table.read()) == [(0, 1), (0, 2)] and [r.files for r in table.folders().collect()] == [1]
     table.replace_partitions(rows(table, (3, 3)))
     assert held(table.read()) == [(3, 3)]
+
+
+def test_discarded_folder_is_gone_and_its_neighbour_stays(spark, tmp_path):
+    for name in ("old", "new"):
+        materialize(spark.range(3), f"{tmp_path}/{name}")
+    discard(spark, f"{tmp_path}/old")
+    assert [p.name for p in tmp_path.iterdir()] == ["new"] and spark.read.parquet(f"{tmp_path}/new").count() == 3
