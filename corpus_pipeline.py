@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
 Each stage is written to the session's shared folder and read back, so a lost
-executor repeats one stage at most. All stages but the last keep the columns of
+executor repeats one stage at most; what a stage wrote is removed once the next
+one is written. All stages but the last keep the columns of
 ``documents``.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.llm import leaks, packing, quality, repeats, simhash
-from crosstally.session import materialize, run_folder
+from crosstally.session import discard, materialize, run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,4 +58,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     for k, (_, stage) in enumerate(STAGES):
         docs = materialize(stage(spark, docs, data_dir), f"{folder}/{k}")
+        if k:
+            discard(spark, f"{folder}/{k - 1}")
     return docs
