@@ -15,11 +15,15 @@ def stream_table(spark: SparkSession, folder: str, name: str, files: str | None
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed read as a stream of the Parquet files landing in ``folder``.
 
-    ``files`` is a glob of file names to pick up (default ``<name>.parquet``
-    and ``<name>-*.parquet``); new matching files become new micro-batches.
+    The feed is ``<name>.parquet`` and every ``<name>-*.parquet``, each a file or a
+    folder of part files; ``files`` is a glob of file names to pick up instead.
+    New matching files become new micro-batches.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", files or f"{{{name}.parquet,{name}-*.parquet}}"))
+    reader = spark.readStream.schema(TABLES[name])
+    if files:
+        reader = reader.option("pathGlobFilter", files)
+    else:
+        folder = f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return conform(reader.parquet(folder), TABLES[name])

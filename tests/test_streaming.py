@@ -54,6 +54,18 @@ def test_volume_stream_is_order_free_and_resumes(spark, odd_dir):
     assert as_rows(again.collect()) == expected
 
 
+def test_streams_read_tables_kept_as_folders_of_part_files(spark, odd_dir):
+    expected = as_rows(duck(odd_dir).execute(crm_export.CRM_STREAM_VOLUME_SQL).fetchall())
+    landing = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    os.mkdir(f"{landing}/crm.parquet")
+    _, chunks = split_into_files(odd_dir, "crm", 4, seed=10, folder=f"{landing}/crm.parquet", first=3)
+    pq.write_table(chunks[3], f"{landing}/crm-later.parquet")
+    pq.write_table(chunks[3], f"{landing}/crm_other.parquet")
+    out = run_folder(spark, "test-part-files")
+    got = crm_export.daily_volume_stream(spark, stream_table(spark, landing, "crm"), f"{out}/counts", f"{out}/closed", f"{out}/ck")
+    assert as_rows(got.collect()) == expected
+
+
 def test_dedup_stream_writes_each_record_once(spark, odd_dir):
     expected = as_rows(duck(odd_dir).execute(crm_export.CRM_STREAM_DEDUP_SQL).fetchall())
     folder, chunks = split_into_files(odd_dir, "crm", 4, seed=2, first=1)
