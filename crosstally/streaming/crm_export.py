@@ -100,6 +100,8 @@ def daily_volume_stream(spark: SparkSession, stream: DataFrame, counts_path: str
     query = (agg.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
+    if sink.existing_schema(spark, counts_path) is None:
+        return spark.createDataFrame([], "date date, rows long")
     return spark.read.parquet(counts_path).select("date", F.col("rows").cast("long").alias("rows"))
 
 

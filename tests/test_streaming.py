@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -66,6 +67,17 @@ def test_streams_read_tables_kept_as_folders_of_part_files(spark, odd_dir):
     assert as_rows(got.collect()) == expected
 
 
+def test_volume_alert_of_an_export_without_records_on_time_is_empty(spark, small_dir):
+    table = pq.read_table(os.path.join(small_dir, "crm.parquet"))
+    late = pa.array([datetime(2100, 1, 1)] * table.num_rows, table.schema.field("exported_at").type)
+    landing = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    os.mkdir(f"{landing}/crm.parquet")
+    pq.write_table(table.set_column(table.schema.get_field_index("exported_at"), "exported_at", late), f"{landing}/crm.parquet/part-0.parquet")
+    people = Inputs(spark, small_dir).alert_recipients
+    got = crm_export.volume_alert_stream(spark, stream_table(spark, landing, "crm"), people, run_folder(spark, "test-late-export"))
+    assert got.columns == ["date", "rows", "previous_rows", "ratio"] and got.collect() == []
+
+
 def test_dedup_stream_writes_each_record_once(spark, odd_dir):
     expected = as_rows(duck(odd_dir).execute(crm_export.CRM_STREAM_DEDUP_SQL).fetchall())
     folder, chunks = split_into_files(odd_dir, "crm", 4, seed=2, first=1)
