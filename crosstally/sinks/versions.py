@@ -103,7 +103,9 @@ class VersionedTable:
                 most = F.lit(1)
                 for text, room in rooms.items():
                     most = F.when(F.col(self.partition) == F.lit(text.partition("=")[2]).cast(self.schema[self.partition].dataType), room).otherwise(most)
-                dealt = rows.repartition(self.partition, F.pmod(F.xxhash64(*rows.columns), most))
+                # By range, neighbouring small files share a task and full ones do not, however large the table is.
+                files = crowded.agg(F.sum("room")).first()[0]
+                dealt = rows.repartitionByRange(files, self.partition, F.pmod(F.xxhash64(*rows.columns), most))
             else:
                 dealt = rows.repartition(max(merged.values()))
             self._publish(self._write(dealt, dealt=True), lambda folder: folder in merged, None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crosstally.session import discard, materialize
@@ -87,6 +88,18 @@ def test_small_files_merge(table, monkeypatch):
     assert table.version() == version
 
 
+def test_merging_deals_many_days_to_as_many_tasks(table):
+    """However few partitions a shuffle has by default, no task takes more than two files' worth of rows."""
+    days = [(DAY[0] + dt.timedelta(days=k), k, "x") for k in range(16)]
+    for _ in range(2):
+        table.append(table.spark.createDataFrame(days, SCHEMA))
+    table.merge_files()
+    task = F.regexp_extract(F.col("_metadata.file_name"), "part-([0-9]+)", 1)
+    folders = [f"{table.path}/data/{r.folder}" for r in table.folders().collect()]
+    files = table.spark.read.parquet(*folders).select(task.alias("task"), "_metadata.file_path").distinct()
+    assert len(folders) == 16 and max(r["count"] for r in files.groupBy("task").count().collect()) <= 2
+
+
 def test_a_table_without_partitions(spark, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/t", SCHEMA)
     table.append(rows(table, (0, 1)))
